@@ -180,17 +180,7 @@ def batch_grade(spark: SparkSession, data_dir: str) -> tuple[int, int, str | Non
         F.sum("valid").alias("valid"), F.sum("lost").alias("lost")
     ).first()
     valid, lost = int(row["valid"] or 0), int(row["lost"] or 0)
-    if valid == 0:
-        return valid, lost, None
-    if lost * 2 > valid:
-        grade = config.SEVERITY_CRITICAL
-    elif lost * 5 > valid:
-        grade = config.SEVERITY_ERROR
-    elif lost > 0:
-        grade = config.SEVERITY_WARNING
-    else:
-        grade = config.SEVERITY_INFO
-    return valid, lost, grade
+    return valid, lost, accounting.grade(valid, lost)
 
 
 def transform_events(spark: SparkSession, data_dir: str) -> DataFrame:
