@@ -36,22 +36,26 @@ class StoreDimensions:
 
 
 def ingest_records(store: MuseumStore, records: DataFrame, as_of=config.DEFAULT_AS_OF,
-                   dims=None, after_append=None, label: str = "batch") -> DataFrame:
+                   dims=None, after_append=None, label: str = "batch", marks: dict | None = None,
+                   report=None) -> DataFrame:
     """Validate, transform, grade and load one batch of raw records.
 
     Returns the facts appended (fact_kind, time_at, exhibition_id, button_id,
     surrogate_id). A batch without valid records appends nothing and gets no
     grade. The validated batch and its facts are computed once and kept
-    (memory, then disk) for the grading and both appends.
+    (memory, then disk) for the grading and both appends. ``report``, if
+    given, receives the batch's counts: received, valid, lost and severity.
     """
     dims = dims or StoreDimensions(store)
     typed = accounting.typed_records(records, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         totals = accounting.accounting_of(typed, dims.exhibitions, dims.rating_levels, dims.request_types).agg(
-            F.sum("valid").alias("valid"), F.sum("lost").alias("lost")
+            F.sum("received").alias("received"), F.sum("valid").alias("valid"), F.sum("lost").alias("lost")
         ).first()
         valid, lost = int(totals["valid"] or 0), int(totals["lost"] or 0)
         severity = accounting.grade(valid, lost)
+        if report is not None:
+            report({"received": int(totals["received"] or 0), "valid": valid, "lost": lost, "severity": severity})
         if severity is None:
             log.info("%s: no valid record, nothing to load", label)
             return store.spark.createDataFrame([], APPENDED_SCHEMA)
@@ -61,7 +65,7 @@ def ingest_records(store: MuseumStore, records: DataFrame, as_of=config.DEFAULT_
         facts = transform.transform_events(events, dims.exhibitions, dims.rating_levels, dims.request_types)
         facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return store_jobs.load_facts(store, facts, after_append=after_append)
+            return store_jobs.load_facts(store, facts, after_append=after_append, marks=marks)
         finally:
             facts.unpersist()
     finally:

@@ -197,7 +197,7 @@ def batch_days(facts: DataFrame, limit: int = MAX_PRUNED_DAYS):
     return [r["d"] for r in rows]
 
 
-def load_kind(store: MuseumStore, facts: DataFrame, kind: str) -> DataFrame:
+def load_kind(store: MuseumStore, facts: DataFrame, kind: str, marks: dict | None = None) -> DataFrame:
     """Append one kind's new facts; return the rows appended with their new ids.
 
     ``facts`` has time_at, exhibition_id and button_id (distinct). Facts with a
@@ -206,6 +206,9 @@ def load_kind(store: MuseumStore, facts: DataFrame, kind: str) -> DataFrame:
     The numbered rows are checkpointed before the append, so the append (and
     any retry of it) writes exactly the rows computed against the table as it
     was, and the returned rows do not change once the table has grown.
+
+    ``marks`` (fact kind -> largest stored id) lets a long-running writer that
+    is the table's only writer skip re-reading the maximum; it is updated.
     """
     table, id_col, button_col = FACT_TABLES[kind]
     refused = facts.where(F.col("time_at").isNull()).count()
@@ -214,13 +217,18 @@ def load_kind(store: MuseumStore, facts: DataFrame, kind: str) -> DataFrame:
     timed = facts.where(F.col("time_at").isNotNull())
     days = batch_days(timed)
     stored = store.read_partitioned(table)
-    start = keys.max_id(stored, id_col)
+    if marks is not None and kind in marks:
+        start = marks[kind]
+    else:
+        start = keys.max_id(stored, id_col)
     fresh = keys.new_rows_only(timed, only_days(stored, days), "button_id", button_col)
     numbered = keys.assign_surrogate_keys(
         fresh.select("time_at", "exhibition_id", F.col("button_id").alias(button_col)),
         ["time_at", "exhibition_id", button_col], id_col, start,
     ).checkpoint()
     store.append_facts(table, numbered)
+    if marks is not None:
+        marks[kind] = start + numbered.count()
     return numbered
 
 
@@ -242,7 +250,7 @@ def appended_as_facts(appended: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def load_facts(store: MuseumStore, facts: DataFrame, after_append=None) -> DataFrame:
+def load_facts(store: MuseumStore, facts: DataFrame, after_append=None, marks: dict | None = None) -> DataFrame:
     """Load a batch's facts (fact_kind, time_at, exhibition_id, button_id): ratings, then requests.
 
     Returns the appended rows with fact_kind and surrogate_id. ``after_append``,
@@ -251,7 +259,7 @@ def load_facts(store: MuseumStore, facts: DataFrame, after_append=None) -> DataF
     out = []
     for kind in config.FACT_KINDS:
         part = facts.where(F.col("fact_kind") == kind).select("time_at", "exhibition_id", "button_id")
-        appended = load_kind(store, part, kind)
+        appended = load_kind(store, part, kind, marks)
         out.append(appended_as_facts(appended, kind))
         if after_append is not None:
             after_append(kind)

@@ -59,30 +59,26 @@ class KioskIngest:
         self.as_of = as_of
         self.after_append = after_append
         self.batch_log = batch_log
+        # Largest id per fact kind, read from the tables by the first batch of
+        # this run and advanced by each append (this query is the only writer).
+        self.marks = {}
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         after = None
         if self.after_append is not None:
             def after(kind):
                 self.after_append(batch_id, kind)
-        appended = ingest_records(
-            self.store, batch_df, as_of=self.as_of, dims=self.dims, after_append=after, label=f"batch {batch_id}"
+        stats = {}
+        ingest_records(
+            self.store, batch_df, as_of=self.as_of, dims=self.dims, after_append=after,
+            label=f"batch {batch_id}", marks=self.marks, report=stats.update,
         )
-        if self.batch_log is not None:
-            self._log_batch(batch_df, batch_id, appended)
-
-    def _log_batch(self, batch_df: DataFrame, batch_id: int, appended: DataFrame) -> None:
-        acc = accounting.accounting_of(
-            accounting.typed_records(batch_df, self.as_of),
-            self.dims.exhibitions, self.dims.rating_levels, self.dims.request_types,
-        ).agg(F.sum("received").alias("received"), F.sum("valid").alias("valid"), F.sum("lost").alias("lost"))
-        row = acc.first()
-        valid, lost = int(row["valid"] or 0), int(row["lost"] or 0)
-        entry = self.store.spark.createDataFrame(
-            [(batch_id, int(row["received"] or 0), valid, lost, accounting.grade(valid, lost))], BATCH_LOG_SCHEMA
-        )
-        # Keyed by batch id: a replayed batch rewrites its own entry only.
-        entry.write.mode("overwrite").parquet(f"{self.batch_log}/batch_id={batch_id}")
+        if self.batch_log is not None and stats:
+            entry = self.store.spark.createDataFrame(
+                [(batch_id, stats["received"], stats["valid"], stats["lost"], stats["severity"])], BATCH_LOG_SCHEMA
+            )
+            # Keyed by batch id: a replayed batch rewrites its own entry only.
+            entry.write.mode("overwrite").parquet(f"{self.batch_log}/batch_id={batch_id}")
 
 
 def start_ingest(records: DataFrame, store: MuseumStore, checkpoint: str, trigger: dict | None = None,
