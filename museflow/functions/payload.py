@@ -14,8 +14,6 @@ payload is adjusted before parsing:
   number that every field rule treats exactly as it treats a non-finite one.
 """
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +28,17 @@ NON_FINITE_STAND_IN = "0.5"
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
-@contextmanager
-def last_key_wins(spark: SparkSession):
-    """Let the VARIANT parser keep the last of repeated object keys.
+def use_last_key_wins(spark: SparkSession) -> None:
+    """Make the session's JSON-to-VARIANT parser keep the last of repeated keys.
 
-    The setting is read when a DataFrame is analysed, so it only has to be in
-    force while the parsing DataFrame is built; the session value is restored.
+    The setting is read whenever a plan holding the parser is analysed, and
+    Spark re-analyses plans when it combines them (unions, self-joins), so it
+    must stay on for the whole session rather than only while one DataFrame
+    is built. It only changes how payloads with repeated keys parse (they
+    parse, last key winning, instead of failing).
     """
-    previous = spark.conf.get(DUPLICATE_KEYS_CONF, None)
-    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(DUPLICATE_KEYS_CONF)
-        else:
-            spark.conf.set(DUPLICATE_KEYS_CONF, previous)
+    if spark.conf.get(DUPLICATE_KEYS_CONF, "false") != "true":
+        spark.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
 def utf8_text(value: Column) -> Column:
@@ -66,7 +59,7 @@ def with_document(df: DataFrame, value: str = "value", out: str = "_doc") -> Dat
     JSON document (a VARIANT), or null when they are not exactly one value.
 
     Built in separate projections so that every intermediate result is
-    computed once per row. Must run inside ``last_key_wins``.
+    computed once per row. Needs ``use_last_key_wins`` on the session.
     """
     texted = df.withColumn("_text", utf8_text(F.col(value)))
     sealed = texted.withColumns({
