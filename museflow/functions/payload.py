@@ -87,8 +87,9 @@ def json_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_object(kind: Column) -> Column:
-    return kind.startswith("OBJECT")
+def starts_object(text: Column) -> Column:
+    """For text known to hold one JSON value: is that value an object?"""
+    return F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
 
 
 def is_json_integer(kind: Column) -> Column:

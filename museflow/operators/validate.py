@@ -35,15 +35,21 @@ def annotate_records(
     opens: time = config.OPENS,
     closes: time = config.CLOSES,
     tolerance: timedelta = config.FUTURE_TOLERANCE,
+    keep_document: bool = False,
 ) -> DataFrame:
     """Add every validation column to raw records (one row in, one row out).
 
-    ``as_of`` is the reference time of the future check; None means now.
+    Besides ``CHECK_COLUMNS`` the result has ``_is_object``, ``_has_at`` and
+    ``_has_val`` (shape of the payload) and, with ``keep_document``, the
+    parsed payload ``_doc``. ``as_of`` is the reference time of the future
+    check; None means now.
     """
     payload.use_last_key_wins(records.sparkSession)
     parsed = payload.with_document(records)
     fields = parsed.withColumns({
-        "_kind": payload.json_kind(F.col("_doc")),
+        "_is_object": F.coalesce(
+            F.col("_doc").isNotNull() & payload.starts_object(F.col("_text")), F.lit(False)
+        ),
         "_at": payload.field(F.col("_doc"), "at"),
         "_site": payload.field(F.col("_doc"), "site"),
         "_val": payload.field(F.col("_doc"), "val"),
@@ -67,7 +73,13 @@ def annotate_records(
     timed = event_time.with_event_time(scalars, "_at_text", "_t").withColumn(
         "_site_digits", F.regexp_replace("_site_text", r"^0+", "")
     )
-    return _reasons(timed, _as_of_column(as_of), opens, closes, tolerance)
+    checked = _reasons(timed, _as_of_column(as_of), opens, closes, tolerance)
+    extra = ["_is_object", "_has_at", "_has_val"] + (["_doc"] if keep_document else [])
+    keep = [c for c in records.columns] + list(CHECK_COLUMNS) + extra
+    return _settle(checked.withColumns({
+        "_has_at": F.col("_at_kind").isNotNull(),
+        "_has_val": F.col("_val_kind").isNotNull(),
+    }).select(*keep))
 
 
 def _reasons(df: DataFrame, as_of: Column, opens: time, closes: time, tolerance: timedelta) -> DataFrame:
@@ -77,7 +89,7 @@ def _reasons(df: DataFrame, as_of: Column, opens: time, closes: time, tolerance:
         .when(c("_doc").isNull(), "undecodable")
     )
     structure_status = F.when(c("_doc").isNull(), None).when(
-        ~payload.is_object(c("_kind")), "not_object"
+        ~c("_is_object"), "not_object"
     ).when(
         c("_at_kind").isNull() | c("_site_kind").isNull() | c("_val_kind").isNull(), "missing_field"
     )
@@ -144,7 +156,7 @@ def _reasons(df: DataFrame, as_of: Column, opens: time, closes: time, tolerance:
         .when(~F.coalesce(c("type_ok"), F.lit(True)), "bad_type")
         .when(c("site_status").isNotNull(), c("site_status"))
     )
-    return _settle(checked.withColumn("reject_reason", reason))
+    return checked.withColumn("reject_reason", reason)
 
 
 def _settle(df: DataFrame) -> DataFrame:

@@ -20,11 +20,7 @@ log = logging.getLogger(__name__)
 def _checked(spark: SparkSession, data_dir: str, *columns: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Annotated records, one row per msg_id, with the requested check columns."""
     records = read_records(spark, data_dir).select("msg_id", "value")
-    annotated = validate.annotate_records(records, as_of=as_of).withColumns({
-        "_is_object": F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False)),
-        "_has_at": F.col("_at_kind").isNotNull(),
-        "_has_val": F.col("_val_kind").isNotNull(),
-    })
+    annotated = validate.annotate_records(records, as_of=as_of)
     keep = ["msg_id", *columns]
     return validate.distinct_records(annotated.select(*keep), *keep)
 

@@ -261,7 +261,7 @@ def kiosk_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per top-level payload key: how many records carry it."""
     records = read_records(spark, data_dir).select("msg_id", "value")
-    checked = validate.annotate_records(records).where(F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False)))
+    checked = validate.annotate_records(records, keep_document=True).where(F.col("_is_object"))
     keyed = checked.select("msg_id", F.json_object_keys(F.to_json("_doc")).alias("keys"))
     distinct = validate.distinct_records(keyed, "msg_id", "keys")
     return distinct.select(F.explode("keys").alias("key_name")).groupBy("key_name").agg(
@@ -318,9 +318,7 @@ def top_kiosks_by_day(spark: SparkSession, data_dir: str, top: int = 3) -> DataF
 def kiosk_clock_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kiosk key: how its parsable event times are written, and how many fall outside opening hours."""
     records = read_records(spark, data_dir).select("msg_id", "msg_key", "value")
-    checked = validate.annotate_records(records).where(
-        F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False)) & F.col("at_ok")
-    )
+    checked = validate.annotate_records(records).where(F.col("_is_object") & F.col("at_ok"))
     styled = validate.distinct_records(
         checked.select("msg_id", "msg_key", "offset_kind", "in_hours"), "msg_id", "msg_key", "offset_kind", "in_hours"
     )
