@@ -172,13 +172,14 @@ def _settle(df: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
-    """One row per msg_id, keeping ``columns``.
+    """One row per msg_id, keeping ``columns`` (which must include msg_id).
 
-    Copies of a record are equal in every column, so any copy may stand for
-    the record; partial aggregation removes most copies before the shuffle.
+    Copies of a record are equal in every column, so distinct rows over the
+    kept columns are distinct records. Grouping on all the columns keeps the
+    aggregation hash-based (no sort) and combines copies on the map side.
     """
-    cols = [c for c in columns if c != "msg_id"]
-    return records.groupBy("msg_id").agg(*[F.first(c).alias(c) for c in cols])
+    keep = list(columns) if "msg_id" in columns else ["msg_id", *columns]
+    return records.select(*keep).distinct()
 
 
 def validate_messages(records: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:

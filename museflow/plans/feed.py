@@ -180,12 +180,23 @@ def batch_grade(spark: SparkSession, data_dir: str) -> tuple[int, int, str | Non
 
 
 def transform_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All valid events as distinct rating and request facts; the batch's loss is graded and logged."""
-    valid, lost, grade = batch_grade(spark, data_dir)
+    """All valid events as distinct rating and request facts; the batch's loss is graded and logged.
+
+    The records are validated once: the typed records are checkpointed, then
+    graded and transformed from the checkpoint.
+    """
+    dims = Dimensions(spark, data_dir)
+    typed = accounting.typed_records(read_records(spark, data_dir)).checkpoint()
+    totals = accounting.accounting_of(typed, dims.exhibitions, dims.rating_levels, dims.request_types).agg(
+        F.sum("valid").alias("valid"), F.sum("lost").alias("lost")
+    ).first()
+    valid, lost = int(totals["valid"] or 0), int(totals["lost"] or 0)
+    grade = accounting.grade(valid, lost)
     if grade is not None:
         log.log(logging.INFO if grade == config.SEVERITY_INFO else logging.WARNING,
                 "feed batch: %d of %d valid records produced no fact (%s)", lost, valid, grade)
-    return feed_facts(spark, data_dir)
+    events = typed.where(F.col("reject_reason").isNull()).select("msg_id", "at", "site", "val", "type")
+    return transform.transform_events(events, dims.exhibitions, dims.rating_levels, dims.request_types)
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
