@@ -147,17 +147,22 @@ def check_foreign_keys(tables: dict) -> DataFrame:
 
 
 def check_unique(tables: dict) -> DataFrame:
-    """Rows sharing a non-null primary or unique key with another row of their table."""
+    """Rows sharing a non-null primary or unique key with another row of their table.
+
+    Keys are counted with a hash aggregation that combines on the map side, so
+    a key repeated millions of times costs no more than a rare one; only the
+    repeated keys are joined back to their rows.
+    """
     parts = []
     for table, name, keys in UNIQUE_KEYS:
         t = tables[table]
-        key_cols = [F.col(k) for k in keys]
-        filled = t.where(reduce(lambda a, b: a & b, [k.isNotNull() for k in key_cols]))
-        sized = filled.select(
-            _row_key(t).alias("row_key"),
-            F.count(F.lit(1)).over(Window.partitionBy(*key_cols)).alias("group_size"),
+        key_cols = list(keys)
+        filled = t.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key_cols]))
+        repeated = filled.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("group_size")).where(
+            F.col("group_size") > 1
         )
-        parts.append(sized.where(F.col("group_size") > 1).select(
+        rows = filled.select(_row_key(t).alias("row_key"), *key_cols).join(repeated, key_cols, "inner")
+        parts.append(rows.select(
             F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), "row_key", "group_size",
         ))
     return reduce(DataFrame.unionByName, parts)

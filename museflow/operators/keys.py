@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-# Buckets used to number new rows in parallel.
-DEFAULT_ID_BUCKETS = 64
+# Fewest buckets used to number new rows in parallel; by default there are as
+# many as the session's shuffle partitions.
+MIN_ID_BUCKETS = 64
 
 
 def new_rows_only(batch: DataFrame, stored: DataFrame, batch_button: str, stored_button: str) -> DataFrame:
@@ -39,14 +40,19 @@ def max_id(stored: DataFrame, id_column: str) -> int:
 
 
 def assign_surrogate_keys(rows: DataFrame, key_columns, id_column: str, start_after: int,
-                          buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Number ``rows`` start_after + 1, + 2, ... without gaps, as an identity column would.
 
     Rows are hashed on their key into ``buckets`` buckets and numbered inside
     each bucket in key order, in parallel. The per-bucket counts (one row per
     bucket) give each bucket's offset. The numbering depends only on the keys,
-    so a recomputed partition gets the same ids. Keys must be unique.
+    so a recomputed partition gets the same ids. Keys must be unique. Without
+    ``buckets``, there are as many as the session's shuffle partitions (at
+    least MIN_ID_BUCKETS), so each numbering task holds a share of the rows.
     """
+    if buckets is None:
+        configured = rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+        buckets = max(MIN_ID_BUCKETS, int(configured))
     keys = [F.col(k) for k in key_columns]
     bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     numbered = bucketed.withColumn(
@@ -57,7 +63,7 @@ def assign_surrogate_keys(rows: DataFrame, key_columns, id_column: str, start_af
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     )
-    # At most ``buckets`` rows: safe to broadcast.
+    # One row per bucket: a bounded table, safe to broadcast.
     joined = numbered.join(F.broadcast(offsets), "_bucket", "left")
     ident = F.lit(start_after) + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rn")
     return joined.withColumn(id_column, ident.cast("long")).drop("_bucket", "_rn", "_before")

@@ -107,6 +107,14 @@ class MuseumStore:
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
+    def create_tables(self) -> None:
+        """(Re)create all seven tables empty, with their declared types."""
+        for name in DIMENSIONS:
+            empty = self.spark.createDataFrame([], self.schemas[name])
+            empty.write.mode("overwrite").parquet(self.path(name))
+        for name in FACTS:
+            self.empty_facts(name)
+
 
 def only_days(partitioned: DataFrame, days) -> DataFrame:
     """Rows of the listed ``day`` partitions (pruned at the scan); all rows when days is None."""
@@ -152,6 +160,7 @@ def setup_museum_store(spark: SparkSession, data_dir: str, root: str,
     ``exhibition_rejects`` with the rules they break. Fact tables start empty.
     """
     store = MuseumStore(spark, root)
+    store.create_tables()
     raw = {n: read_table(spark, data_dir, n) for n in DIMENSIONS}
     _check_lookups(raw)
     for name in ("floors", "departments", "request_types", "rating_levels"):
@@ -163,8 +172,6 @@ def setup_museum_store(spark: SparkSession, data_dir: str, root: str,
     judged.where(F.size("broken") > 0).select(*schemas.EXHIBITION_SEED.fieldNames(), "broken").coalesce(1).write.mode(
         "overwrite"
     ).parquet(store.path("exhibition_rejects"))
-    for name in FACTS:
-        store.empty_facts(name)
     return store.read("exhibitions")
 
 
