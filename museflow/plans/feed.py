@@ -137,12 +137,19 @@ def request_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.request_facts(_events(spark, data_dir, distinct=False), dims.exhibitions, dims.request_types)
 
 
-def feed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_facts(spark: SparkSession, data_dir: str, dims: Dimensions | None = None) -> DataFrame:
     """Distinct (fact_kind, time_at, exhibition_id, button_id) of the whole feed."""
-    dims = Dimensions(spark, data_dir)
-    return transform.transform_events(
+    return feed_fact_rows(spark, data_dir, dims).dropDuplicates(list(transform.FACT_KEY))
+
+
+def feed_fact_rows(spark: SparkSession, data_dir: str, dims: Dimensions | None = None) -> DataFrame:
+    """(fact_kind, time_at, exhibition_id, button_id) of every valid record, repeats included,
+    for callers that de-duplicate together with other facts."""
+    dims = dims or Dimensions(spark, data_dir)
+    resolved = transform.resolve_buttons(
         _events(spark, data_dir, distinct=False), dims.exhibitions, dims.rating_levels, dims.request_types
     )
+    return resolved.select(*transform.FACT_KEY)
 
 
 def dedupe_facts(spark: SparkSession, data_dir: str) -> DataFrame:

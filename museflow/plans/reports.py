@@ -31,16 +31,17 @@ def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.unionByName(requests).where(F.col("time_at").isNotNull())
 
 
-def all_facts(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
-    """Stored facts together with the feed's facts, one row per natural key."""
-    both = stored_facts(spark, data_dir).unionByName(feed.feed_facts(spark, data_dir))
+def all_facts(spark: SparkSession, data_dir: str, kind: str | None = None,
+              dims: Dimensions | None = None) -> DataFrame:
+    """Stored facts together with the feed's facts, one row per natural key (one shuffle)."""
+    both = stored_facts(spark, data_dir).unionByName(feed.feed_fact_rows(spark, data_dir, dims))
     if kind is not None:
         both = both.where(F.col("fact_kind") == kind)
     return both.dropDuplicates(FACT_KEY)
 
 
 def _ratings_with_value(spark: SparkSession, data_dir: str, dims: Dimensions) -> DataFrame:
-    ratings = all_facts(spark, data_dir, "rating")
+    ratings = all_facts(spark, data_dir, "rating", dims)
     lookup = dims.rating_levels.select(F.col("rating_id").alias("button_id"), "rating_value")
     return ratings.join(lookup, "button_id", "inner")
 
@@ -116,7 +117,7 @@ def hourly_press_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_by_exhibition_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Help, urgent and total requests per UTC day and exhibition."""
     dims = Dimensions(spark, data_dir)
-    requests = all_facts(spark, data_dir, "request")
+    requests = all_facts(spark, data_dir, "request", dims)
     lookup = dims.request_types.select(F.col("request_id").alias("button_id"), "request_value")
     typed = requests.join(lookup, "button_id", "inner")
     return typed.groupBy(utc_date(F.col("time_at")).alias("day"), "exhibition_id").agg(
@@ -146,7 +147,7 @@ def _exhibition_places(dims: Dimensions) -> DataFrame:
 def exhibition_feedback_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fact with exhibition, floor, department and button details (nulls when unmatched)."""
     dims = Dimensions(spark, data_dir)
-    facts = all_facts(spark, data_dir)
+    facts = all_facts(spark, data_dir, dims=dims)
     places = F.broadcast(_exhibition_places(dims))
     buttons = transform.button_lookup(dims.rating_levels, dims.request_types).select(
         F.col("fact_kind").alias("_kind"), F.col("button_id").alias("_bid"), "button_value", "button_description"
@@ -333,7 +334,7 @@ def kiosk_clock_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts held by only one side (feed or stored) on UTC days that both sides cover."""
-    feed_side = feed.feed_facts(spark, data_dir).select(*FACT_KEY, F.lit(1).alias("_side"))
+    feed_side = feed.feed_fact_rows(spark, data_dir).select(*FACT_KEY, F.lit(1).alias("_side"))
     stored_side = stored_facts(spark, data_dir).select(*FACT_KEY, F.lit(2).alias("_side"))
     sides = feed_side.unionByName(stored_side).groupBy(*FACT_KEY).agg(F.bit_or("_side").alias("_sides"))
     dated = sides.withColumn("_day", utc_date(F.col("time_at")))

@@ -5,6 +5,8 @@ of part files). Every read declares the table's schema, so an empty table still
 has its columns and a changed file type fails loudly instead of drifting.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +62,31 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -
 
 
 class Dimensions:
-    """The lookup tables of one data folder, read once and size-checked."""
+    """The lookup tables of one data folder, each size-checked on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.exhibitions = bounded_broadcast(read_table(spark, data_dir, "exhibitions"))
-        self.floors = bounded_broadcast(read_table(spark, data_dir, "floors"))
-        self.departments = bounded_broadcast(read_table(spark, data_dir, "departments"))
-        self.rating_levels = bounded_broadcast(read_table(spark, data_dir, "rating_levels"))
-        self.request_types = bounded_broadcast(read_table(spark, data_dir, "request_types"))
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def _lookup(self, name: str) -> DataFrame:
+        return bounded_broadcast(read_table(self.spark, self.data_dir, name))
+
+    @cached_property
+    def exhibitions(self) -> DataFrame:
+        return self._lookup("exhibitions")
+
+    @cached_property
+    def floors(self) -> DataFrame:
+        return self._lookup("floors")
+
+    @cached_property
+    def departments(self) -> DataFrame:
+        return self._lookup("departments")
+
+    @cached_property
+    def rating_levels(self) -> DataFrame:
+        return self._lookup("rating_levels")
+
+    @cached_property
+    def request_types(self) -> DataFrame:
+        return self._lookup("request_types")
