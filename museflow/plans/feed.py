@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from museflow import config
 from museflow.operators import accounting, transform, validate
+from museflow.session import materialize
 from museflow.sources.tables import Dimensions, read_records
 
 log = logging.getLogger(__name__)
@@ -193,7 +194,7 @@ def transform_events(spark: SparkSession, data_dir: str) -> DataFrame:
     graded and transformed from the checkpoint.
     """
     dims = Dimensions(spark, data_dir)
-    typed = accounting.typed_records(read_records(spark, data_dir)).checkpoint()
+    typed = materialize(accounting.typed_records(read_records(spark, data_dir)))
     totals = accounting.accounting_of(typed, dims.exhibitions, dims.rating_levels, dims.request_types).agg(
         F.sum("valid").alias("valid"), F.sum("lost").alias("lost")
     ).first()

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from museflow import config, schemas
 from museflow.functions.event_time import utc_date
 from museflow.operators import constraints, keys, transform
+from museflow.session import materialize
 from museflow.sources.tables import bounded_broadcast, read_table
 
 log = logging.getLogger(__name__)
@@ -165,9 +166,9 @@ def setup_museum_store(spark: SparkSession, data_dir: str, root: str,
     _check_lookups(raw)
     for name in ("floors", "departments", "request_types", "rating_levels"):
         store.write_dimension(name, raw[name])
-    judged = constraints.exhibition_rejections(
+    judged = materialize(constraints.exhibition_rejections(
         raw["exhibitions"], bounded_broadcast(raw["floors"]), bounded_broadcast(raw["departments"]), as_of=as_of
-    ).checkpoint()
+    ))
     store.write_dimension("exhibitions", judged.where(F.size("broken") == 0))
     judged.where(F.size("broken") > 0).select(*schemas.EXHIBITION_SEED.fieldNames(), "broken").coalesce(1).write.mode(
         "overwrite"
@@ -229,10 +230,10 @@ def load_kind(store: MuseumStore, facts: DataFrame, kind: str, marks: dict | Non
     else:
         start = keys.max_id(stored, id_col)
     fresh = keys.new_rows_only(timed, only_days(stored, days), "button_id", button_col)
-    numbered = keys.assign_surrogate_keys(
+    numbered = materialize(keys.assign_surrogate_keys(
         fresh.select("time_at", "exhibition_id", F.col("button_id").alias(button_col)),
         ["time_at", "exhibition_id", button_col], id_col, start,
-    ).checkpoint()
+    ))
     store.append_facts(table, numbered)
     if marks is not None:
         marks[kind] = start + numbered.count()
@@ -285,7 +286,7 @@ def stage_batch(store: MuseumStore, rating_facts: DataFrame) -> DataFrame:
     name = f"museflow_stage_{uuid.uuid4().hex}"
     rating_facts.select("time_at", "exhibition_id", "rating_id").write.mode("overwrite").saveAsTable(name)
     try:
-        staged = spark.table(name).checkpoint()
+        staged = materialize(spark.table(name))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     return staged
@@ -307,7 +308,7 @@ def repair_fact_duplicates(store: MuseumStore) -> DataFrame:
             .select(id_col, "time_at", "exhibition_id", button_col)
         )
         # Materialise before overwriting the files the plan reads.
-        repaired = kept.checkpoint()
+        repaired = materialize(kept)
         store.replace_fact_days(table, repaired)
         out.append(appended_as_facts(store.read(table), kind))
     return out[0].unionByName(out[1]).select("fact_kind", "surrogate_id", "time_at", "exhibition_id", "button_id")
@@ -351,7 +352,7 @@ def upsert_daily_rating_summary(store: MuseumStore, summary_path: str, appended_
     """
     days = batch_days(appended_ratings)
     levels = bounded_broadcast(store.read("rating_levels"))
-    fresh = daily_rating_summary(store.read_days("exhibition_ratings", days), levels).checkpoint()
+    fresh = materialize(daily_rating_summary(store.read_days("exhibition_ratings", days), levels))
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(summary_path)
     return read_summary(store.spark, summary_path)
 

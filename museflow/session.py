@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,3 +26,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/museflow/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return it with its lineage cut.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    (a bare checkpoint computes it once to count and again to write). The
+    result no longer depends on the tables it was computed from, so it stays
+    the same when those tables change, and a lost executor re-reads the
+    checkpoint files instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -18,6 +18,7 @@ from museflow.operators import accounting
 from museflow.operators.keys import max_id
 from museflow.plans.ingest import StoreDimensions, ingest_records
 from museflow.plans.store import FACT_TABLES, MuseumStore
+from museflow.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +33,9 @@ class SnapshotDimensions:
     """
 
     def __init__(self, source):
-        self.exhibitions = F.broadcast(source.exhibitions.checkpoint())
-        self.rating_levels = F.broadcast(source.rating_levels.checkpoint())
-        self.request_types = F.broadcast(source.request_types.checkpoint())
+        self.exhibitions = F.broadcast(materialize(source.exhibitions))
+        self.rating_levels = F.broadcast(materialize(source.rating_levels))
+        self.request_types = F.broadcast(materialize(source.request_types))
 
 
 class NonEmptyBatches:

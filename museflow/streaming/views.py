@@ -20,6 +20,7 @@ from museflow.functions.event_time import utc_date, utc_hour_start
 from museflow.operators import transform, validate
 from museflow.operators.keys import new_rows_only
 from museflow.plans.store import batch_days, only_days
+from museflow.session import materialize
 
 FACT_KEY = list(transform.FACT_KEY)
 FACT_TABLE_SCHEMA = T.StructType([
@@ -63,15 +64,15 @@ class UnseenFacts:
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        facts = transform.transform_events(
+        facts = materialize(transform.transform_events(
             validate.valid_events(batch_df, as_of=self.as_of, distinct=False),
             self.dims.exhibitions, self.dims.rating_levels, self.dims.request_types,
-        ).checkpoint()
+        ))
         days = batch_days(facts)
         seen = only_days(read_fact_table(spark, self.seen_path), days)
-        fresh = facts.join(
+        fresh = materialize(facts.join(
             seen.select(*FACT_KEY), [facts[c].eqNullSafe(seen[c]) for c in FACT_KEY], "left_anti"
-        ).checkpoint()
+        ))
         fresh.withColumn("day", utc_date(F.col("time_at"))).write.mode("append").partitionBy("day").parquet(
             self.seen_path
         )
@@ -101,9 +102,9 @@ class RunningCounts:
         )
         current = spark.read.schema(self.SCHEMA).parquet(self.counts_path)
         # One row per exhibition and button: a small table, rewritten whole.
-        merged = current.unionByName(increments).groupBy("exhibition_id", "fact_kind", "button_id").agg(
+        merged = materialize(current.unionByName(increments).groupBy("exhibition_id", "fact_kind", "button_id").agg(
             F.sum("facts").alias("facts")
-        ).checkpoint()
+        ))
         merged.coalesce(1).write.mode("overwrite").parquet(self.counts_path)
 
 
@@ -135,19 +136,19 @@ class UrgentAlerts:
         names = self.dims.exhibitions.select(
             F.col("exhibition_id").alias("_e"), F.col("floor_name").alias("_floor")
         )
-        candidates = urgent.groupBy("time_at", "exhibition_id").agg(
+        candidates = materialize(urgent.groupBy("time_at", "exhibition_id").agg(
             F.min("msg_id").alias("first_msg_id"), F.first("exhibition_name").alias("exhibition_name")
         ).join(names, F.col("exhibition_id") == F.col("_e"), "left").select(
             "time_at", "exhibition_id", "exhibition_name", F.col("_floor").alias("floor_name"), "first_msg_id",
             utc_date(F.col("time_at")).alias("day"),
-        ).checkpoint()
+        ))
         days = batch_days(candidates)
         current = only_days(spark.read.schema(self.SCHEMA).parquet(self.alerts_path), days)
-        merged = current.unionByName(candidates).groupBy("time_at", "exhibition_id").agg(
+        merged = materialize(current.unionByName(candidates).groupBy("time_at", "exhibition_id").agg(
             F.min("first_msg_id").alias("first_msg_id"),
             F.first("exhibition_name", ignorenulls=True).alias("exhibition_name"),
             F.first("floor_name", ignorenulls=True).alias("floor_name"),
-        ).withColumn("day", utc_date(F.col("time_at"))).checkpoint()
+        ).withColumn("day", utc_date(F.col("time_at"))))
         merged.select(*[f.split()[0] for f in self.SCHEMA.split(", ")]).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("day").parquet(self.alerts_path)
@@ -190,11 +191,11 @@ class WindowCountTable:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        dated = updates.withColumn("day", utc_date(F.col("window_start"))).checkpoint()
+        dated = materialize(updates.withColumn("day", utc_date(F.col("window_start"))))
         days = batch_days(dated.withColumnRenamed("window_start", "time_at"))
         current = only_days(spark.read.schema(self.SCHEMA).parquet(self.path), days)
         kept = current.join(dated.select(*self.KEY), self.KEY, "left_anti")
-        merged = kept.unionByName(dated.select(*kept.columns)).checkpoint()
+        merged = materialize(kept.unionByName(dated.select(*kept.columns)))
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
             self.path
         )
