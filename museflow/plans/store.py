@@ -293,23 +293,25 @@ def stage_batch(store: MuseumStore, rating_facts: DataFrame) -> DataFrame:
 
 
 def repair_fact_duplicates(store: MuseumStore) -> DataFrame:
-    """Keep, per natural key with a time, only the row with the smallest id; rewrite the affected days.
+    """Keep, per natural key with a time, only the row with the smallest id.
 
-    Rows without a time are all kept. Returns the kept rows of both tables.
+    Repeated keys are found with a hash aggregation; only the day partitions
+    holding one are rewritten (rows without a time sit in their own partition
+    and are all kept). Returns the rows of both tables after the repair.
     """
     out = []
     for kind in config.FACT_KINDS:
         table, id_col, button_col = FACT_TABLES[kind]
-        stored = store.read(table)
-        kept = stored.where(F.col("time_at").isNull()).unionByName(
-            stored.where(F.col("time_at").isNotNull())
-            .groupBy("time_at", "exhibition_id", button_col)
-            .agg(F.min(id_col).alias(id_col))
-            .select(id_col, "time_at", "exhibition_id", button_col)
-        )
-        # Materialise before overwriting the files the plan reads.
-        repaired = materialize(kept)
-        store.replace_fact_days(table, repaired)
+        key = ["time_at", "exhibition_id", button_col]
+        stored = store.read_partitioned(table)
+        timed = stored.where(F.col("time_at").isNotNull())
+        repeated_days = timed.groupBy("day", *key).count().where(F.col("count") > 1).select("day").distinct()
+        days = [r["day"] for r in repeated_days.limit(MAX_PRUNED_DAYS + 1).collect()]
+        if days:
+            affected = timed if len(days) > MAX_PRUNED_DAYS else only_days(timed, days)
+            kept = affected.groupBy(*key).agg(F.min(id_col).alias(id_col)).select(id_col, *key)
+            # Materialise before overwriting the files the plan reads.
+            store.replace_fact_days(table, materialize(kept))
         out.append(appended_as_facts(store.read(table), kind))
     return out[0].unionByName(out[1]).select("fact_kind", "surrogate_id", "time_at", "exhibition_id", "button_id")
 
