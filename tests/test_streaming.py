@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from museflow.functions.event_time import utc_hour_start
 from museflow.plans import feed, ingest as batch_ingest, store as store_jobs
-from museflow.session import fresh_folder
+from museflow.session import fresh_folder, materialize
 from museflow.sources.stream import distinct_record_stream, landed_record_stream
 from museflow.sources.tables import Dimensions, read_records, read_table
 from museflow.streaming import ingest, views
@@ -20,9 +20,9 @@ def landing(spark, small_dir):
     """The small table's records written as a few files in broker order, one after another."""
     folder = fresh_folder(spark, "test-landing")
     records = read_table(spark, small_dir, "kiosk_messages")
-    ordered = records.repartitionByRange(FILES, "broker_ts", "kafka_partition", "kafka_offset").withColumn(
+    ordered = materialize(records.repartitionByRange(FILES, "broker_ts", "kafka_partition", "kafka_offset").withColumn(
         "_slot", F.spark_partition_id()
-    ).checkpoint()
+    ))
     for slot in range(FILES):
         ordered.where(F.col("_slot") == slot).drop("_slot").coalesce(1).write.mode("append").parquet(folder)
     return folder
