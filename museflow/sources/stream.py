@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from museflow import schemas
+from museflow import config, schemas
 
 
 def landed_record_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
@@ -31,13 +31,14 @@ def landed_record_stream(spark: SparkSession, landing_dir: str, file_glob: str |
 def kafka_record_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                         username: str | None = None, password: str | None = None,
                         mechanism: str = "PLAIN", protocol: str = "SASL_SSL",
-                        max_offsets_per_trigger: int | None = None,
+                        max_offsets_per_trigger: int | None = config.STREAM_BATCH_RECORDS,
                         min_offsets_per_trigger: int | None = None,
                         max_trigger_delay: str | None = None) -> DataFrame:
     """Records read from a Kafka topic from the earliest offset, in the record schema.
 
     ``msg_id`` is derived from the record's position (partition and offset),
-    which identifies it within the topic. ``min_offsets_per_trigger`` with
+    which identifies it within the topic. Batches hold at most
+    ``max_offsets_per_trigger`` records (default 100). ``min_offsets_per_trigger`` with
     ``max_trigger_delay`` gives a size-or-time batching rule.
     Needs the Spark Kafka connector on the classpath.
     """
