@@ -166,11 +166,11 @@ def setup_museum_store(spark: SparkSession, data_dir: str, root: str,
     _check_lookups(raw)
     for name in ("floors", "departments", "request_types", "rating_levels"):
         store.write_dimension(name, raw[name])
-    judged = materialize(constraints.exhibition_rejections(
+    assessed = materialize(constraints.exhibition_rejections(
         raw["exhibitions"], bounded_broadcast(raw["floors"]), bounded_broadcast(raw["departments"]), as_of=as_of
     ))
-    store.write_dimension("exhibitions", judged.where(F.size("broken") == 0))
-    judged.where(F.size("broken") > 0).select(*schemas.EXHIBITION_SEED.fieldNames(), "broken").coalesce(1).write.mode(
+    store.write_dimension("exhibitions", assessed.where(F.size("broken") == 0))
+    assessed.where(F.size("broken") > 0).select(*schemas.EXHIBITION_SEED.fieldNames(), "broken").coalesce(1).write.mode(
         "overwrite"
     ).parquet(store.path("exhibition_rejects"))
     return store.read("exhibitions")
