@@ -82,6 +82,11 @@ class KioskIngest:
             entry.write.mode("overwrite").parquet(f"{self.batch_log}/batch_id={batch_id}")
 
 
+def read_batch_log(spark: SparkSession, path: str) -> DataFrame:
+    """The per-batch log of a streaming ingest: batch_id, received, valid, lost, severity."""
+    return spark.read.schema(BATCH_LOG_SCHEMA).parquet(path)
+
+
 def start_ingest(records: DataFrame, store: MuseumStore, checkpoint: str, trigger: dict | None = None,
                  as_of=config.DEFAULT_AS_OF, after_append=None, batch_log: str | None = None) -> StreamingQuery:
     """Start the continuous ingest of a record stream into ``store``.
