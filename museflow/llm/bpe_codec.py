@@ -136,7 +136,10 @@ class ByteBpe:
         return b"".join(map(self.spelling.__getitem__, ids.tolist())).decode("utf-8", errors="replace")
 
 
-_codec = lru_cache(maxsize=2)(ByteBpe)
+@lru_cache(maxsize=2)
+def _codec(vocabulary_file: str) -> ByteBpe:
+    """One per Python worker, kept across its tasks."""
+    return ByteBpe(vocabulary_file)
 
 
 def encode_text(text: Column, vocabulary_file: str) -> Column:

@@ -55,7 +55,10 @@ class WordIds:
         return b"".join(self.words.of(_SPACES.split(text))) if text else b""
 
 
-_word_ids = lru_cache(maxsize=2)(WordIds)
+@lru_cache(maxsize=2)
+def _word_ids(vocabulary_file: str) -> WordIds:
+    """One per Python worker, kept across its tasks."""
+    return WordIds(vocabulary_file)
 
 
 def token_pieces(text: Column, vocabulary_file: str, capacity: int = CAPACITY,

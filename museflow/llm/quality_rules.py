@@ -170,7 +170,7 @@ def rule_number(rules: list[Rule], features: dict[str, Column]) -> Column:
         holds = F.lit(True)
         for c in rule:
             holds &= features[c.feature] > c.threshold if c.above else features[c.feature] <= c.threshold
-        matched = (matched or F).when(holds, number)
+        matched = F.when(holds, number) if matched is None else matched.when(holds, number)
     return F.lit(0) if matched is None else matched.otherwise(0)
 
 

@@ -7,7 +7,7 @@ here from what the operators return.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from museflow.llm import bpe_codec, html_text, packing, quality_rules, token_counts
+from museflow.llm import bpe_codec, html_text, packing, quality_rules, repeated_passages, token_counts, topk_search
 from museflow.llm.chunks import read_columns, tokenizer_file
 
 
@@ -17,6 +17,13 @@ def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest embeddings by inner product for every hundredth vec_id, in whole 1024ths."""
+    vectors = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding").select(
+        "vec_id", topk_search.scaled_components(F.col("embedding")).alias("v"))
+    return topk_search.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
 def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as SHA-256 digests."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
@@ -36,6 +43,13 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_pages(read_columns(spark, data_dir, "pages", "page_id", "url", "html"))
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that each document loses to passages of earlier documents, and a digest of the rest."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    return repeated_passages.remove_repeated_passages(docs).select(
+        "doc.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def pack_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 4096."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")

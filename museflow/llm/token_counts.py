@@ -59,7 +59,10 @@ class PieceCounter:
         return tokens + len(words) - len(rest) + sum(self.merged.of(rest))
 
 
-_counter = lru_cache(maxsize=2)(PieceCounter)
+@lru_cache(maxsize=2)
+def _counter(model_file: str) -> PieceCounter:
+    """One per Python worker, kept across its tasks."""
+    return PieceCounter(model_file)
 
 
 def token_count(text: Column, model_file: str) -> Column:
