@@ -7,10 +7,15 @@ here from what the operators return.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from museflow.llm import bpe_codec, html_text, packing, quality_rules, repeated_passages, token_counts, topk_search
+from museflow.llm import bpe_codec, html_text, near_duplicates, packing, quality_rules, repeated_passages, token_counts, topk_search
 from museflow.llm.chunks import read_columns, tokenizer_file
 
 
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate component of every document and whether the document represents it."""
+    return near_duplicates.near_duplicates(read_columns(spark, data_dir, "documents", "doc_id", "text"))
+
+
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 4096 tokens."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
