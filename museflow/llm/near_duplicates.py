@@ -21,7 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from museflow.llm.components import connected_components
@@ -184,7 +184,10 @@ def in_blocks(members: DataFrame, tasks: int) -> DataFrame:
 
 
 def describe_texts(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_shingles, set_key (digest of the set), signature and band keys."""
+    """Per row of ``docs`` (doc_id, text): n_shingles, set_key (digest of the set), signature and band keys.
+
+    ``text_key``, a hash of the text as it is, tells rows with the same doc_id apart.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,22 +197,23 @@ def describe_texts(docs: DataFrame) -> DataFrame:
             bands = window_hashes(np.moveaxis(stacked, 2, 0), BAND_VALUES)[0] + np.arange(BANDS, dtype=np.uint64)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
+                "text_key": batch.column("text_key"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_key": pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 "signature": pa.array([s.tobytes() for s in signatures], pa.binary()),
                 "bands": pa.array(list(bands.astype(np.int64)), pa.list_(pa.int64())),
             })
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        describe, "doc_id long, text_key long, n_shingles long, set_key binary, signature binary, bands array<long>")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group ``docs`` (doc_id, text) into near-duplicates of at least 75 % shared five-word shingles.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the
-    smallest doc_id reachable over links, itself included) and kept (doc_id =
-    component_id). Null, empty and blank texts link with nothing. Rows are
+    smallest doc_id reachable over links, itself included), kept (doc_id =
+    component_id) and text_key (xxhash64 of the text). Null, empty and blank texts link with nothing. Rows are
     told apart by text: repeated rows fall into one component, and two texts
     with the same smallest doc_id count as linked. A row without doc_id takes
     part but is kept only if nothing else is in its component.
@@ -237,8 +241,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("set_key", F.coalesce("component", "id").alias("component_id"))
     )
     return (
-        described.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
+        described.select("doc_id", "n_shingles", "set_key", "text_key").join(labels, "set_key", "left")
         .select("doc_id", "n_shingles",
-                F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
-        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+                F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                "text_key")
+        .select("doc_id", "n_shingles", "component_id", F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept"), "text_key")
+    )
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that represent their near-duplicate component, with all columns.
+
+    Of rows that share a doc_id or repeat each other, one stays.
+    """
+    kept = (
+        near_duplicates(docs.select("doc_id", "text")).where("kept")
+        .groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_key")).alias("_unnamed"))
+        .agg(F.min("text_key").alias("_text_key")).withColumnRenamed("doc_id", "_doc_id")
     )
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_key"),
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    chosen = rows.join(kept, F.col("_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_text_key")), "left_semi")
+    copy = Window.partitionBy("_id", "_key").orderBy("_id")
+    return chosen.withColumn("_copy", F.row_number().over(copy)).where("_copy = 1").select("doc.*")

@@ -197,18 +197,19 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
 
 
 def judge_documents(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Statistics and verdict of every row of ``docs``, all its columns kept.
+    """Statistics and verdict of every row of ``docs``.
 
-    Adds one struct column ``quality`` with the STATISTICS, base_failed (fewer
-    than 50 words, or over half of the words repeated), rule (the first learned
-    rule that covers the document, 0 if none) and kept. Null and empty texts
-    have no words and fail.
+    Returns two structs: ``doc`` with all columns of the row, and ``quality``
+    with the STATISTICS, base_failed (fewer than 50 words, or over half of
+    them repeated), rule (the first learned rule that covers the document, 0
+    if none does) and kept. Null and empty texts have no words and fail.
     """
-    names = docs.columns
-    judged = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("_row"), text_statistics("text").alias("_s"))
-    judged = judged.select("_row", "_s.*").withColumn(
-        "base_failed",
-        (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
-    ).withColumn("rule", rule_number(rules, rule_features()))
-    verdict = F.struct(*STATISTICS, "base_failed", "rule", (~F.col("base_failed") & (F.col("rule") == 0)).alias("kept"))
-    return judged.select("_row.*", verdict.alias("_quality")).withColumnRenamed("_quality", "quality")
+    judged = (
+        docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), text_statistics("text").alias("s"))
+        .select("doc", "s.*")
+        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
+                    | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+        .withColumn("rule", rule_number(rules, rule_features()))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
+    )
+    return judged.select("doc", F.struct(*STATISTICS, "base_failed", "rule", "kept").alias("quality"))

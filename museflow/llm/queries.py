@@ -7,7 +7,7 @@ here from what the operators return.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from museflow.llm import bpe_codec, html_text, near_duplicates, packing, quality_rules, repeated_passages, token_counts, topk_search
+from museflow.llm import bpe_codec, html_text, near_duplicates, packing, personal_data, quality_rules, repeated_bytes, repeated_passages, token_counts, topk_search
 from museflow.llm.chunks import read_columns, tokenizer_file
 
 
@@ -55,6 +55,13 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that each document loses to earlier 100-byte strings, and a digest of the rest."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    return repeated_bytes.remove_repeated_bytes(docs).select(
+        "doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def pack_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 4096."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
@@ -66,5 +73,18 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
     labels = read_columns(spark, data_dir, "labels", "doc_id", "quality")
     judged = quality_rules.judge_documents(docs, quality_rules.fit_rules(docs, labels))
-    return judged.select("doc_id", *(f"quality.{c}" for c in (
+    return judged.select("doc.doc_id", *(f"quality.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: pattern matches per kind, and all spans."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    field = personal_data.learn_field(docs)
+    found = docs.select("doc_id", personal_data.personal_spans(F.col("text"), field).alias("all_spans"))
+    found = found.withColumn("matches", F.filter("all_spans", lambda s: s["by_pattern"]))
+    digest = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("matches", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(digest("matches"), 256).alias("base_sha256"),
+                        digest("all_spans").alias("spans"))

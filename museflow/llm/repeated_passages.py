@@ -11,105 +11,22 @@ the window stands first. A window that a third of all documents share
 therefore costs one entry per batch, not one per document.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from museflow.llm.count_min import CountMinSketch
 from museflow.llm.word_hashes import utf8_arrays, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
 BATCH_BYTES = 4 << 20
-# Cells per sketch row: a quarter of the text's bytes, within these powers of two. Beyond the upper one the
-# sketch fills up and sends more windows to the exact pass; results stay the same.
-LEAST_CELL_BITS, MOST_CELL_BITS = 20, 28
-SKETCH_ROWS = 2
-BLOCK_BITS = 16  # cells travel as 16-bit positions within blocks
-BLOCKS_PER_GROUP = 64
-FLUSH_WINDOWS = 1 << 22
 SECOND_MULTIPLIER = 0xD1342543DE82EF95
 
 ENTRY = np.dtype([("window", "<u8"), ("check", "<u4"), ("doc", "<i8")])
 
 
-def sketch_cells(windows: np.ndarray, row: int, cell_bits: int) -> np.ndarray:
-    """Cell of each window in one sketch row; the two rows use different bits of the hash."""
-    return (windows >> np.uint64(32 * row)) & np.uint64((1 << cell_bits) - 1)
-
-
-def _counted_blocks(windows: np.ndarray, cell_bits: int) -> Iterator[pa.RecordBatch]:
-    """The sketch of some windows: per row and block, positions counted once and positions counted more often."""
-    for row in range(SKETCH_ROWS):
-        cells, counts = np.unique(sketch_cells(windows, row, cell_bits), return_counts=True)
-        blocks = (cells >> np.uint64(BLOCK_BITS)).astype(np.int64)
-        places = cells.astype(np.uint16)
-        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-        ends = np.append(starts[1:], len(cells))
-        once = [places[a:b][counts[a:b] == 1].tobytes() for a, b in zip(starts, ends)]
-        more = [places[a:b][counts[a:b] > 1].tobytes() for a, b in zip(starts, ends)]
-        yield pa.record_batch({
-            "sketch_row": pa.array(np.full(len(starts), row, np.int32)), "block": pa.array(blocks[starts]),
-            "once": pa.array(once, pa.binary()), "more": pa.array(more, pa.binary()),
-        })
-
-
-def _merge_blocks(table: pa.Table) -> pa.Table:
-    """Add up the partial counts of each block; one bit per cell says whether it reached two."""
-    merged: dict[tuple[int, int], np.ndarray] = {}
-    for r in table.to_pylist():
-        counts = merged.setdefault((r["sketch_row"], r["block"]), np.zeros(1 << BLOCK_BITS, np.uint8))
-        once, more = np.frombuffer(r["once"], np.uint16), np.frombuffer(r["more"], np.uint16)
-        counts[once] = np.minimum(counts[once] + 1, 2)
-        counts[more] = 2
-    return pa.table({
-        "sketch_row": pa.array([k[0] for k in merged], pa.int32()), "block": pa.array([k[1] for k in merged], pa.int64()),
-        "repeated": pa.array([np.packbits(c > 1).tobytes() for c in merged.values()], pa.binary()),
-    })
-
-
-def repeated_cells(docs: DataFrame, window_words: int, cell_bits: int) -> Broadcast:
-    """Merged sketch of all windows of ``docs`` (text): bitmaps of the cells counted at least twice.
-
-    The bitmaps have SKETCH_ROWS * 2**cell_bits bits, 64 MB at most, whatever the size of the corpus.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            for data in utf8_arrays(batch.column("text")):
-                waiting.append(window_hashes(word_hashes(data), window_words))
-                size += len(waiting[-1])
-                if size >= FLUSH_WINDOWS:
-                    yield from _counted_blocks(np.concatenate(waiting), cell_bits)
-                    waiting, size = [], 0
-        if size:
-            yield from _counted_blocks(np.concatenate(waiting), cell_bits)
-
-    counted = docs.select("text").mapInArrow(count, "sketch_row int, block long, once binary, more binary")
-    merged = (
-        counted.groupBy("sketch_row", F.floor(F.col("block") / BLOCKS_PER_GROUP).alias("blocks"))
-        .applyInArrow(lambda table: _merge_blocks(table), "sketch_row int, block long, repeated binary")
-    )
-    bits = np.zeros((SKETCH_ROWS, (1 << cell_bits) // 8), np.uint8)
-    width = (1 << BLOCK_BITS) // 8
-    for r in merged.toLocalIterator():
-        bits[r["sketch_row"], r["block"] * width:(r["block"] + 1) * width] = np.frombuffer(r["repeated"], np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(bits)
-
-
-def maybe_repeated(windows: np.ndarray, bits: np.ndarray, cell_bits: int) -> np.ndarray:
-    """Windows whose estimated count, the least over the sketch's rows, is two or more."""
-    repeated = np.ones(len(windows), bool)
-    for row in range(len(bits)):
-        cells = sketch_cells(windows, row, cell_bits).astype(np.int64)
-        repeated &= (bits[row][cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
-    return repeated
-
-
 def _first_of_each(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted order of the entries, and for each, the smallest document of its window."""
     order = np.lexsort((entries["doc"], entries["check"], entries["window"]))
@@ -119,7 +36,7 @@ def _first_of_each(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, s["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
 
 
-def _documents(table: pa.Table, window_words: int, bits: np.ndarray, cell_bits: int):
+def _documents(table: pa.Table, window_words: int, sketch: CountMinSketch):
     """Per document: its id, its bytes, and the places and entries of its windows that may repeat."""
     rows = table.column("doc").combine_chunks()
     ids = rows.field("doc_id")
@@ -129,7 +46,7 @@ def _documents(table: pa.Table, window_words: int, bits: np.ndarray, cell_bits:
             continue
         words = word_hashes(data)
         windows = window_hashes(words, window_words)
-        places = np.flatnonzero(maybe_repeated(windows, bits, cell_bits))
+        places = np.flatnonzero(sketch.maybe_repeated(windows))
         entries = np.empty(len(places), ENTRY)
         entries["window"], entries["doc"] = windows[places], doc_id
         if len(places):
@@ -150,8 +67,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cell_bits = min(MOST_CELL_BITS, max(LEAST_CELL_BITS, (size // 4).bit_length()))
-    sketch = repeated_cells(docs, window_words, cell_bits)
+    sketch = CountMinSketch.of(docs, lambda data: window_hashes(word_hashes(data), window_words), size // 4)
     n_batches = size // BATCH_BYTES + 1
     n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_batches // 4)
     batched = docs.select(
@@ -161,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
         """Each window of the batch once, with its smallest document, to its bucket."""
-        entries = np.concatenate([e for *_, e in _documents(table, window_words, sketch.value, cell_bits)])
+        entries = np.concatenate([e for *_, e in _documents(table, window_words, sketch)])
         order, first = _first_of_each(entries)
         entries = entries[order]
         keep = np.ones(len(entries), bool)
@@ -198,7 +114,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
         return pa.table({"batch": pa.array(batches, pa.int64()), "entries": pa.array(answers, pa.binary())})
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
-        found = list(_documents(table, window_words, sketch.value, cell_bits)) if table.num_rows else []
+        found = list(_documents(table, window_words, sketch)) if table.num_rows else []
         told = [np.frombuffer(b, ENTRY) for b in answers.column("entries").to_pylist()]
         # The batch's own windows and the answers: the smallest document of each window over the corpus.
         entries = np.concatenate([np.empty(0, ENTRY), *(e for *_, e in found), *told])
