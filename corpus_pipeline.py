@@ -41,9 +41,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    spans = personal_data.personal_spans(F.col("text"), personal_data.learn_field(docs))
+    field = personal_data.learn_field(docs)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
-                       personal_data.mask_spans(F.col("text"), spans).alias("masked"))
+                       personal_data.masked_text(F.col("text"), field).alias("masked"))
     return with_text(rows, docs.columns, F.col("masked"))
 
 

@@ -29,7 +29,7 @@ class ChunkCache(dict):
     emptied, which bounds its memory and costs only time.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable], limit: int = 400_000):
+    def __init__(self, encode_many: Callable[[list[str]], Iterable], limit: int = 200_000):
         super().__init__()
         self.encode_many = encode_many
         self.limit = limit

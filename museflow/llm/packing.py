@@ -8,6 +8,7 @@ documents then take the planned slots by their rank within their length.
 
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -44,11 +45,19 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(vocabulary_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = ChunkCache(self._encode)
+        self.marks = dict(zip(".,", self._ids([".", ","])))
+        self.words = ChunkCache(self._encode, limit=300_000)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        """Ids of new words; a stop or comma after a letter is a pre-token of its own, and case doesn't matter."""
+        stems = [w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() else w for w in words]
+        plain = [s.lower() if s.isascii() and s.isalpha() else s for s in stems]
+        distinct = list(dict.fromkeys(plain))
+        ids = dict(zip(distinct, self._ids(distinct)))
+        return [ids[p] if len(s) == len(w) else ids[p] + self.marks[w[-1]] for w, s, p in zip(words, stems, plain)]
 
     def encode(self, text: str | None) -> bytes:
         """Ids packed as little-endian unsigned 32-bit integers."""

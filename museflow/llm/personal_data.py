@@ -41,6 +41,7 @@ _MARKED = re.compile(r"[0-9@][^\x20\x09-\x0D]*")
 _SPACE_CHARS = frozenset(" \t\n\v\f\r")
 _EDGE_MARKS = ".,;:!?\"'<>[]{}|()"
 
+SPANS = "array<struct<kind:string,start:long,end:long,by_pattern:boolean>>"
 Span = tuple[int, int, int]  # label, start, end (code points, end exclusive)
 
 
@@ -261,7 +262,12 @@ def added_spans(text: str, found: list[Span], field: SkipChainField) -> list[Spa
     return spans
 
 
-SPANS = "array<struct<kind:string,start:long,end:long,by_pattern:boolean>>"
+def spans_of(text: str | None, field: SkipChainField) -> list[tuple[int, int, int, bool]]:
+    """Label, start, end and whether a pattern matched, for all personal data of one text."""
+    if not text:
+        return []
+    found = pattern_spans(text)
+    return sorted([(*s, True) for s in found] + [(*s, False) for s in added_spans(text, found, field)])
 
 
 def personal_spans(text: Column, field: SkipChainField) -> Column:
@@ -273,29 +279,30 @@ def personal_spans(text: Column, field: SkipChainField) -> Column:
     @F.pandas_udf(SPANS)
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            rows = []
-            for t in batch:
-                found = pattern_spans(t) if t else []
-                spans = [(*s, True) for s in found] + [(*s, False) for s in (added_spans(t, found, field) if t else [])]
-                rows.append([{"kind": KINDS[k - 1], "start": a, "end": b, "by_pattern": p} for k, a, b, p in sorted(spans)])
-            yield pd.Series(rows, dtype=object)
+            yield pd.Series([
+                [{"kind": KINDS[k - 1], "start": a, "end": b, "by_pattern": p} for k, a, b, p in spans_of(t, field)]
+                for t in batch
+            ], dtype=object)
 
     return find(text)
 
 
-def mask_spans(text: Column, spans: Column) -> Column:
-    """Replace each span by its kind in angle brackets, such as <email>; overlapping spans by the first one's."""
+def mask(text: str | None, field: SkipChainField) -> str | None:
+    """The text with each span replaced by its kind, such as <email>; overlapping spans by the first one's."""
+    parts, free = [], 0
+    for start, end, label in sorted((a, b, k) for k, a, b, _ in spans_of(text, field)):
+        if start >= free:
+            parts += [text[free:start], f"<{KINDS[label - 1]}>"]
+        free = max(free, end)
+    return "".join(parts) + text[free:] if parts else text
+
+
+def masked_text(text: Column, field: SkipChainField) -> Column:
+    """Each whole text without its personal data; null stays null."""
 
     @F.pandas_udf("string")
-    def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
-        masked = []
-        for t, spans_ in zip(texts, found):
-            parts, free = [], 0
-            for s in sorted(spans_ if t and spans_ is not None else (), key=lambda s: (s["start"], -s["end"])):
-                if s["start"] >= free:
-                    parts += [t[free:s["start"]], f"<{s['kind']}>"]
-                free = max(free, s["end"])
-            masked.append(t if not parts else "".join(parts) + t[free:])
-        return pd.Series(masked, dtype=object)
-
-    return mask(text, spans)
+    def mask_all(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([mask(t, field) for t in batch], dtype=object)
+
+    return mask_all(text)
