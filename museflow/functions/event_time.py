@@ -68,7 +68,9 @@ def _iso_values(parts: Column) -> dict:
 
 def _iso_struct() -> Column:
     c = F.col
-    ok = c("_iso_wall").isNotNull() & c("_iso_utc").isNotNull() & c("_iso_offset_ok")
+    # Calendars start with year 1, though timestamps can hold earlier ones.
+    whole = c("_iso_wall").isNotNull() & c("_iso_utc").isNotNull() & c("_iso_offset_ok")
+    ok = whole & F.coalesce(F.year("_iso_wall") >= 1, F.lit(False))
     return F.struct(
         ok.alias("ok"),
         F.when(ok, c("_iso_wall")).alias("wall_clock"),

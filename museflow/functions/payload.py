@@ -103,5 +103,11 @@ def is_json_integer(kind: Column) -> Column:
     return (kind == "BIGINT") | long_decimal
 
 
+def written_as_integer(text: Column, name: str) -> Column:
+    """Is the top-level member ``name`` of the payload text written in digits alone, however many?"""
+    number = F.from_json(text, f"{name} string")[name]
+    return F.coalesce(number.rlike(r"\A-?[0-9]+\z"), F.lit(False))
+
+
 def is_json_number(kind: Column) -> Column:
     return (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT")

@@ -116,7 +116,9 @@ def _reasons(df: DataFrame, as_of: Column, opens: time, closes: time, tolerance:
         F.length(site_trimmed) <= 9, site_trimmed.try_cast("int")
     )
     site_from_number = F.when(c("_site_long").between(-(2**31), 2**31 - 1), c("_site_long").cast("int"))
-    site_integer = payload.is_json_integer(c("_site_kind"))
+    # A type name doesn't tell a very long integer from a long number with a fraction; its text does.
+    site_long_number = payload.is_json_number(c("_site_kind")) & (c("_site_kind") != "BIGINT")
+    site_integer = F.when(site_long_number, payload.written_as_integer(c("_text"), "site")).otherwise(c("_site_kind") == "BIGINT")
     site_number = F.when(c("_site_kind") == "STRING", site_from_text).otherwise(site_from_number)
     in_range = F.coalesce(site_number.between(config.SITE_MIN, config.SITE_MAX), F.lit(False))
     site_status = (

@@ -178,33 +178,20 @@ def loss_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.loss_severity(feed_accounting(spark, data_dir))
 
 
-def batch_grade(spark: SparkSession, data_dir: str) -> tuple[int, int, str | None]:
-    """(valid, lost, severity) of the whole feed taken as one batch; no grade without valid records."""
-    row = feed_accounting(spark, data_dir).agg(
-        F.sum("valid").alias("valid"), F.sum("lost").alias("lost")
-    ).first()
-    valid, lost = int(row["valid"] or 0), int(row["lost"] or 0)
-    return valid, lost, accounting.grade(valid, lost)
-
-
 def transform_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid events as distinct rating and request facts; the batch's loss is graded and logged.
 
-    The records are validated once: the typed records are checkpointed, then
-    graded and transformed from the checkpoint.
+    The loss is that of the whole feed as one batch: a press delivered on two
+    days is one fact. The records are read once, and only facts are kept.
     """
     dims = Dimensions(spark, data_dir)
-    typed = materialize(accounting.typed_records(read_records(spark, data_dir)))
-    totals = accounting.accounting_of(typed, dims.exhibitions, dims.rating_levels, dims.request_types).agg(
-        F.sum("valid").alias("valid"), F.sum("lost").alias("lost")
-    ).first()
-    valid, lost = int(totals["valid"] or 0), int(totals["lost"] or 0)
-    grade = accounting.grade(valid, lost)
-    if grade is not None:
-        log.log(logging.INFO if grade == config.SEVERITY_INFO else logging.WARNING,
-                "feed batch: %d of %d valid records produced no fact (%s)", lost, valid, grade)
-    events = typed.where(F.col("reject_reason").isNull()).select("msg_id", "at", "site", "val", "type")
-    return transform.transform_events(events, dims.exhibitions, dims.rating_levels, dims.request_types)
+    counted = materialize(accounting.counted_facts(
+        accounting.typed_records(read_records(spark, data_dir)), dims.exhibitions, dims.rating_levels, dims.request_types))
+    totals = accounting.batch_totals(counted)
+    if totals["severity"] is not None:
+        log.log(logging.INFO if totals["severity"] == config.SEVERITY_INFO else logging.WARNING,
+                "feed batch: %(lost)d of %(valid)d valid records produced no fact (%(severity)s)", totals)
+    return counted.where(F.col("fact_kind").isNotNull()).select(*transform.FACT_KEY)
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from museflow.operators import accounting, keys, transform, validate
 from museflow.plans import feed
 from museflow.plans import store as store_jobs
 from museflow.plans.store import MuseumStore
-from museflow.session import fresh_folder
+from museflow.session import fresh_folder, materialize
 from museflow.sources.tables import bounded_broadcast, read_records, read_table
 
 log = logging.getLogger(__name__)
@@ -42,34 +42,27 @@ def ingest_records(store: MuseumStore, records: DataFrame, as_of=config.DEFAULT_
 
     Returns the facts appended (fact_kind, time_at, exhibition_id, button_id,
     surrogate_id). A batch without valid records appends nothing and gets no
-    grade. The validated batch and its facts are computed once and kept
-    (memory, then disk) for the grading and both appends. ``report``, if
+    grade. The batch is validated once: its facts, with the records behind each,
+    are kept (memory, then disk) for the grading and both appends. ``report``, if
     given, receives the batch's counts: received, valid, lost and severity.
     """
     dims = dims or StoreDimensions(store)
-    typed = accounting.typed_records(records, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = accounting.counted_facts(
+        accounting.typed_records(records, as_of), dims.exhibitions, dims.rating_levels, dims.request_types
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        totals = accounting.accounting_of(typed, dims.exhibitions, dims.rating_levels, dims.request_types).agg(
-            F.sum("received").alias("received"), F.sum("valid").alias("valid"), F.sum("lost").alias("lost")
-        ).first()
-        valid, lost = int(totals["valid"] or 0), int(totals["lost"] or 0)
-        severity = accounting.grade(valid, lost)
+        totals = accounting.batch_totals(counted)
         if report is not None:
-            report({"received": int(totals["received"] or 0), "valid": valid, "lost": lost, "severity": severity})
-        if severity is None:
+            report(totals)
+        if totals["severity"] is None:
             log.info("%s: no valid record, nothing to load", label)
             return store.spark.createDataFrame([], APPENDED_SCHEMA)
-        log.log(logging.INFO if severity == config.SEVERITY_INFO else logging.WARNING,
-                "%s: %d of %d valid records produced no fact (%s)", label, lost, valid, severity)
-        events = typed.where(F.col("reject_reason").isNull()).select("msg_id", "at", "site", "val", "type")
-        facts = transform.transform_events(events, dims.exhibitions, dims.rating_levels, dims.request_types)
-        facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return store_jobs.load_facts(store, facts, after_append=after_append, marks=marks)
-        finally:
-            facts.unpersist()
+        log.log(logging.INFO if totals["severity"] == config.SEVERITY_INFO else logging.WARNING,
+                "%s: %d of %d valid records produced no fact (%s)", label, totals["lost"], totals["valid"], totals["severity"])
+        facts = counted.where(F.col("fact_kind").isNotNull()).select(*transform.FACT_KEY)
+        return store_jobs.load_facts(store, facts, after_append=after_append, marks=marks)
     finally:
-        typed.unpersist()
+        counted.unpersist()
 
 
 APPENDED_SCHEMA = "fact_kind string, time_at timestamp, exhibition_id int, button_id int, surrogate_id bigint"
@@ -82,7 +75,8 @@ def _landed_store(spark: SparkSession, data_dir: str) -> MuseumStore:
 def _feed_facts(spark: SparkSession, data_dir: str, store: MuseumStore) -> DataFrame:
     dims = StoreDimensions(store)
     events = validate.valid_events(read_records(spark, data_dir), distinct=False)
-    return transform.transform_events(events, dims.exhibitions, dims.rating_levels, dims.request_types)
+    # Loads read the facts several times; the feed itself is validated once.
+    return materialize(transform.transform_events(events, dims.exhibitions, dims.rating_levels, dims.request_types))
 
 
 def kiosk_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,12 +174,16 @@ def upsert_daily_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record with its reason, written to a quarantine table and read back."""
     path = fresh_folder(spark, "quarantine")
-    records = read_records(spark, data_dir)
-    checked = validate.annotate_records(records).where(F.col("reject_reason").isNotNull())
+    write_quarantine(read_records(spark, data_dir), path)
+    return read_quarantine(spark, path)
+
+
+def write_quarantine(records: DataFrame, path: str, as_of=config.DEFAULT_AS_OF) -> None:
+    """Write the rejected ones of ``records`` with their reject reason to the folder ``path``."""
+    checked = validate.annotate_records(records, as_of=as_of).where(F.col("reject_reason").isNotNull())
     cols = ["msg_id", "kafka_partition", "kafka_offset", "broker_ts", "msg_key", "value", "reject_reason"]
     distinct = validate.distinct_records(checked.select(*cols), *cols)
     distinct.write.mode("overwrite").partitionBy("reject_reason").parquet(path)
-    return read_quarantine(spark, path)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

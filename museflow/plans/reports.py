@@ -15,7 +15,7 @@ from museflow import config
 from museflow.functions.event_time import utc_date, utc_hour
 from museflow.operators import constraints, transform, validate
 from museflow.plans import feed
-from museflow.sources.tables import Dimensions, read_records, read_table
+from museflow.sources.tables import Dimensions, bounded_broadcast, read_records, read_table
 
 FACT_KEY = list(transform.FACT_KEY)
 
@@ -148,13 +148,13 @@ def exhibition_feedback_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fact with exhibition, floor, department and button details (nulls when unmatched)."""
     dims = Dimensions(spark, data_dir)
     facts = all_facts(spark, data_dir, dims=dims)
-    places = F.broadcast(_exhibition_places(dims))
+    places = bounded_broadcast(_exhibition_places(dims))
     buttons = transform.button_lookup(dims.rating_levels, dims.request_types).select(
         F.col("fact_kind").alias("_kind"), F.col("button_id").alias("_bid"), "button_value", "button_description"
     )
     return (
         facts.join(places, "exhibition_id", "left")
-        .join(F.broadcast(buttons), (F.col("fact_kind") == F.col("_kind")) & (F.col("button_id") == F.col("_bid")), "left")
+        .join(bounded_broadcast(buttons), (F.col("fact_kind") == F.col("_kind")) & (F.col("button_id") == F.col("_bid")), "left")
         .select(*FACT_KEY, "exhibition_name", "floor_name", "department_name", "button_value", "button_description")
     )
 
@@ -163,7 +163,7 @@ def floor_department_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating presses and mean rating per floor and department, floor subtotals and a total."""
     dims = Dimensions(spark, data_dir)
     rated = _ratings_with_value(spark, data_dir, dims)
-    places = F.broadcast(_exhibition_places(dims).select("exhibition_id", "floor_name", "department_name"))
+    places = bounded_broadcast(_exhibition_places(dims).select("exhibition_id", "floor_name", "department_name"))
     placed = rated.join(places, "exhibition_id", "left")
     rolled = placed.rollup("floor_name", "department_name").agg(
         F.count(F.lit(1)).alias("presses"),
@@ -270,7 +270,7 @@ def payload_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_kiosks_daily(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_kiosks_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC broker day: approximate distinct kiosk keys and the exact number of records."""
     records = read_records(spark, data_dir).select(
         "msg_id", "msg_key", utc_date(F.col("broker_ts")).alias("day")

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from museflow import config, schemas
 from museflow.functions.event_time import utc_date
 from museflow.operators import constraints, keys, transform
-from museflow.session import materialize
+from museflow.session import fresh_folder, materialize
 from museflow.sources.tables import bounded_broadcast, read_table
 
 log = logging.getLogger(__name__)
@@ -43,8 +43,6 @@ STORE_SCHEMAS = {
 }
 # Fact kind -> (table, id column, button column).
 FACT_TABLES = schemas.FACT_TABLES
-# A batch touching more days than this is anti-joined with whole fact tables.
-MAX_PRUNED_DAYS = 5_000
 
 
 class MuseumStore:
@@ -73,14 +71,14 @@ class MuseumStore:
         full = T.StructType(list(schema.fields) + [T.StructField("day", T.DateType(), True)])
         return self.spark.read.schema(full).parquet(self.path(name))
 
-    def read_days(self, name: str, days) -> DataFrame:
-        """Fact rows of the given UTC days only (partition pruning); all rows when days is None."""
+    def read_days(self, name: str, days: DataFrame) -> DataFrame:
+        """Fact rows of the given UTC days only (partition pruning)."""
         return only_days(self.read_partitioned(name), days).select(*self.schemas[name].fieldNames())
 
     def write_dimension(self, name: str, df: DataFrame) -> None:
         """Replace a dimension table whole."""
         cols = self.schemas[name].fieldNames()
-        df.select(*cols).coalesce(1).write.mode("overwrite").parquet(self.path(name))
+        df.select(*cols).write.mode("overwrite").parquet(self.path(name))
 
     def append_facts(self, name: str, df: DataFrame) -> None:
         """Append rows, range-partitioned on (day, time_at) so each task writes few day folders."""
@@ -93,7 +91,7 @@ class MuseumStore:
         cols = self.schemas[name].fieldNames()
         (
             df.select(*cols, utc_date(F.col("time_at")).alias("day"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("day").parquet(self.path(name))
         )
 
@@ -117,11 +115,9 @@ class MuseumStore:
             self.empty_facts(name)
 
 
-def only_days(partitioned: DataFrame, days) -> DataFrame:
-    """Rows of the listed ``day`` partitions (pruned at the scan); all rows when days is None."""
-    if days is None:
-        return partitioned
-    return partitioned.where(F.col("day").isin(list(days)))
+def only_days(partitioned: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of the ``day`` partitions listed in ``days``; other partitions are pruned when the join runs."""
+    return partitioned.join(days, "day", "left_semi")
 
 
 def import_landed(spark: SparkSession, data_dir: str, root: str) -> MuseumStore:
@@ -193,16 +189,9 @@ def reset_facts(store: MuseumStore) -> DataFrame:
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def batch_days(facts: DataFrame, limit: int = MAX_PRUNED_DAYS):
-    """The UTC days a batch touches, or None when there are too many to list.
-
-    Only the distinct days reach the driver (at most ``limit`` + 1 dates).
-    """
-    days = facts.select(utc_date(F.col("time_at")).alias("d")).where(F.col("d").isNotNull()).distinct()
-    rows = days.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r["d"] for r in rows]
+def batch_days(rows: DataFrame, time: str = "time_at") -> DataFrame:
+    """The UTC days a batch touches, one row each."""
+    return rows.select(utc_date(F.col(time)).alias("day")).where(F.col("day").isNotNull()).distinct()
 
 
 def load_kind(store: MuseumStore, facts: DataFrame, kind: str, marks: dict | None = None) -> DataFrame:
@@ -277,14 +266,15 @@ def load_facts(store: MuseumStore, facts: DataFrame, after_append=None, marks: d
 def stage_batch(store: MuseumStore, rating_facts: DataFrame) -> DataFrame:
     """Write a batch's rating facts to a fresh staging table, read them back, drop the table.
 
-    The staging table is a new managed table for every call, so concurrent
-    batches never share one, and it is replaced rather than appended to. The
+    Every call has a staging table of its own under the shared checkpoint
+    folder, so concurrent batches never meet. The
     rows read back are checkpointed before the table is dropped; the stored
     fact tables do not change.
     """
     spark = store.spark
     name = f"museflow_stage_{uuid.uuid4().hex}"
-    rating_facts.select("time_at", "exhibition_id", "rating_id").write.mode("overwrite").saveAsTable(name)
+    rating_facts.select("time_at", "exhibition_id", "rating_id").write.option(
+        "path", fresh_folder(spark, "stage")).saveAsTable(name)
     try:
         staged = materialize(spark.table(name))
     finally:
@@ -305,11 +295,10 @@ def repair_fact_duplicates(store: MuseumStore) -> DataFrame:
         key = ["time_at", "exhibition_id", button_col]
         stored = store.read_partitioned(table)
         timed = stored.where(F.col("time_at").isNotNull())
-        repeated_days = timed.groupBy("day", *key).count().where(F.col("count") > 1).select("day").distinct()
-        days = [r["day"] for r in repeated_days.limit(MAX_PRUNED_DAYS + 1).collect()]
-        if days:
-            affected = timed if len(days) > MAX_PRUNED_DAYS else only_days(timed, days)
-            kept = affected.groupBy(*key).agg(F.min(id_col).alias(id_col)).select(id_col, *key)
+        repeated_days = materialize(
+            timed.groupBy("day", *key).count().where(F.col("count") > 1).select("day").distinct())
+        if not repeated_days.isEmpty():
+            kept = only_days(timed, repeated_days).groupBy(*key).agg(F.min(id_col).alias(id_col)).select(id_col, *key)
             # Materialise before overwriting the files the plan reads.
             store.replace_fact_days(table, materialize(kept))
         out.append(appended_as_facts(store.read(table), kind))

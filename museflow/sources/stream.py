@@ -5,8 +5,6 @@ broker_ts, msg_key, value) from the earliest available record, and never drop
 or decode a payload: empty and null values pass through to validation.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,14 +72,3 @@ def kafka_record_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("key").cast("string").alias("msg_key"),
         F.col("value"),
     )
-
-
-def distinct_record_stream(records: DataFrame, landing_delay: timedelta = timedelta(days=1)) -> DataFrame:
-    """Drop records landed twice (same msg_id, every column equal).
-
-    Copies share their broker time, so state only needs to remember the
-    msg_ids of the last ``landing_delay`` of broker time; a copy landing later
-    than that is older than the watermark and is dropped as well.
-    """
-    delay = f"{int(landing_delay.total_seconds())} seconds"
-    return records.withWatermark("broker_ts", delay).dropDuplicatesWithinWatermark(["msg_id"])

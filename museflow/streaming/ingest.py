@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from museflow import config
 from museflow.operators import accounting
 from museflow.operators.keys import max_id
-from museflow.plans.ingest import StoreDimensions, ingest_records
+from museflow.plans.ingest import StoreDimensions, ingest_records, write_quarantine
 from museflow.plans.store import FACT_TABLES, MuseumStore
 from museflow.session import materialize
+from museflow.sources.tables import bounded_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +34,9 @@ class SnapshotDimensions:
     """
 
     def __init__(self, source):
-        self.exhibitions = F.broadcast(materialize(source.exhibitions))
-        self.rating_levels = F.broadcast(materialize(source.rating_levels))
-        self.request_types = F.broadcast(materialize(source.request_types))
+        self.exhibitions = bounded_broadcast(materialize(source.exhibitions))
+        self.rating_levels = bounded_broadcast(materialize(source.rating_levels))
+        self.request_types = bounded_broadcast(materialize(source.request_types))
 
 
 class NonEmptyBatches:
@@ -54,12 +55,13 @@ class KioskIngest:
     """The per-batch ingest step, for use with ``foreachBatch``."""
 
     def __init__(self, store: MuseumStore, dims, as_of=config.DEFAULT_AS_OF, after_append=None,
-                 batch_log: str | None = None):
+                 batch_log: str | None = None, quarantine: str | None = None):
         self.store = store
         self.dims = dims
         self.as_of = as_of
         self.after_append = after_append
         self.batch_log = batch_log
+        self.quarantine = quarantine
         # Largest id per fact kind, read from the tables by the first batch of
         # this run and advanced by each append (this query is the only writer).
         self.marks = {}
@@ -69,6 +71,9 @@ class KioskIngest:
         if self.after_append is not None:
             def after(kind):
                 self.after_append(batch_id, kind)
+        if self.quarantine is not None:
+            # A folder per batch: a replay rewrites its own rejected records only.
+            write_quarantine(batch_df, f"{self.quarantine}/batch_id={batch_id}", self.as_of)
         stats = {}
         ingest_records(
             self.store, batch_df, as_of=self.as_of, dims=self.dims, after_append=after,
@@ -88,13 +93,16 @@ def read_batch_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_ingest(records: DataFrame, store: MuseumStore, checkpoint: str, trigger: dict | None = None,
-                 as_of=config.DEFAULT_AS_OF, after_append=None, batch_log: str | None = None) -> StreamingQuery:
+                 as_of=config.DEFAULT_AS_OF, after_append=None, batch_log: str | None = None,
+                 quarantine: str | None = None) -> StreamingQuery:
     """Start the continuous ingest of a record stream into ``store``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every
-    5 seconds). Dimensions are read once, now.
+    5 seconds). Dimensions are read once, now. ``quarantine`` names a table that
+    keeps every rejected record with its reason (see ``plans.ingest.read_quarantine``).
+    Stop the stream before the fact tables are reset: it remembers the largest id.
     """
-    ingest = KioskIngest(store, SnapshotDimensions(StoreDimensions(store)), as_of, after_append, batch_log)
+    ingest = KioskIngest(store, SnapshotDimensions(StoreDimensions(store)), as_of, after_append, batch_log, quarantine)
     writer = (
         records.writeStream
         .foreachBatch(NonEmptyBatches(ingest))
@@ -121,9 +129,10 @@ def appended_since(store: MuseumStore, marks: dict) -> DataFrame:
 
 
 def run_until_caught_up(records: DataFrame, store: MuseumStore, checkpoint: str,
-                        as_of=config.DEFAULT_AS_OF, after_append=None, batch_log: str | None = None) -> None:
+                        as_of=config.DEFAULT_AS_OF, after_append=None, batch_log: str | None = None,
+                        quarantine: str | None = None) -> None:
     """Process every record available now, then stop (``availableNow`` trigger)."""
-    query = start_ingest(records, store, checkpoint, {"availableNow": True}, as_of, after_append, batch_log)
+    query = start_ingest(records, store, checkpoint, {"availableNow": True}, as_of, after_append, batch_log, quarantine)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -1,24 +1,19 @@
 """Live views over the kiosk record stream.
 
 * ``enriched_events``: stateless validation and stream-static lookups;
-* ``UnseenFacts``: emits each fact once however late or often it arrives, by
-  anti-joining every micro-batch with the facts already emitted (kept in a
-  day-partitioned table, so a batch reads only the days it touches);
-* ``windowed_rating_counts``: hourly event-time windows with a watermark;
-* running totals and urgent alerts maintained as small tables by
-  ``foreachBatch`` merges.
+* ``OnceTable``: keeps each record, event or fact once however late or often it
+  arrives, by anti-joining every micro-batch with the same days of the table;
+* ``UnseenFacts`` passes new facts on to ``RunningCounts`` and ``WindowCounts``;
+* ``UrgentAlerts``: one alert per urgent request.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from museflow import config
+from museflow import config, schemas
 from museflow.functions.event_time import utc_date, utc_hour_start
 from museflow.operators import transform, validate
-from museflow.operators.keys import new_rows_only
 from museflow.plans.store import batch_days, only_days
 from museflow.session import materialize
 
@@ -28,7 +23,6 @@ FACT_TABLE_SCHEMA = T.StructType([
     T.StructField("time_at", T.TimestampType()),
     T.StructField("exhibition_id", T.IntegerType()),
     T.StructField("button_id", T.IntegerType()),
-    T.StructField("day", T.DateType()),
 ])
 
 
@@ -45,67 +39,123 @@ def enriched_events(records: DataFrame, dims, as_of=config.DEFAULT_AS_OF) -> Dat
     )
 
 
-def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACT_TABLE_SCHEMA).parquet(path)
+class OnceTable:
+    """A table that micro-batches append to, holding each key once however late or often it arrives.
+
+    Rows lie in folders by batch and UTC day. A batch is compared with the same
+    days of all other batches: there is no lateness bound, no order in which
+    records must arrive, and no state in memory. A replayed batch finds the
+    same rows new again and rewrites only its own folder.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, key: list[str], time: str):
+        self.path = path
+        self.schema = schema
+        self.key = key
+        self.time = time
+
+    def start(self, spark: SparkSession) -> None:
+        """Create the table unless it exists."""
+        empty = spark.createDataFrame([], T.StructType(self.schema.fields + [T.StructField("day", T.DateType())]))
+        empty.write.mode("ignore").partitionBy("day").parquet(f"{self.path}/batch_id=-1")
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        partitions = [T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
+        return spark.read.schema(T.StructType(self.schema.fields + partitions)).parquet(self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._stored(spark).select(*self.schema.fieldNames())
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's rows whose key no other batch holds; returns them, checkpointed."""
+        dated = rows.select(*self.schema.fieldNames()).dropDuplicates(self.key).withColumn("day", utc_date(F.col(self.time)))
+        others = only_days(self._stored(rows.sparkSession).where(F.col("batch_id") != batch_id), batch_days(rows, self.time))
+        known = others.select(*(F.col(c).alias(f"_{c}") for c in self.key))
+        fresh = materialize(dated.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.key], "left_anti"))
+        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/batch_id={batch_id}")
+        return fresh.drop("day")
+
+
+def distinct_records(path: str) -> OnceTable:
+    """Raw records, each msg_id once: copies of a record share their broker time."""
+    return OnceTable(path, schemas.RECORD_SCHEMA, ["msg_id"], "broker_ts")
+
+
+def distinct_enriched_events(path: str) -> OnceTable:
+    """``enriched_events``, each msg_id once."""
+    schema = T.StructType.fromDDL(
+        "msg_id bigint, time_at timestamp, exhibition_id int, exhibition_name string, fact_kind string, "
+        "button_id int, button_description string"
+    )
+    return OnceTable(path, schema, ["msg_id"], "time_at")
 
 
 class UnseenFacts:
-    """foreachBatch step: append the batch's facts not yet in ``seen_path``; pass them on.
+    """foreachBatch step: keep the batch's facts that no earlier batch had, and pass them on.
 
-    ``then(new_facts, batch_id)`` is called with the newly seen facts of each
-    batch (checkpointed, so they no longer depend on the table).
+    ``then(new_facts, batch_id)`` gets them after they are stored; if the job
+    stops in between, the replayed batch passes the same facts again.
     """
 
     def __init__(self, dims, seen_path: str, as_of=config.DEFAULT_AS_OF, then=None):
         self.dims = dims
-        self.seen_path = seen_path
+        self.seen = OnceTable(seen_path, FACT_TABLE_SCHEMA, FACT_KEY, "time_at")
         self.as_of = as_of
         self.then = then
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        facts = materialize(transform.transform_events(
+        facts = transform.transform_events(
             validate.valid_events(batch_df, as_of=self.as_of, distinct=False),
             self.dims.exhibitions, self.dims.rating_levels, self.dims.request_types,
-        ))
-        days = batch_days(facts)
-        seen = only_days(read_fact_table(spark, self.seen_path), days)
-        fresh = materialize(facts.join(
-            seen.select(*FACT_KEY), [facts[c].eqNullSafe(seen[c]) for c in FACT_KEY], "left_anti"
-        ))
-        fresh.withColumn("day", utc_date(F.col("time_at"))).write.mode("append").partitionBy("day").parquet(
-            self.seen_path
         )
+        fresh = self.seen.add(materialize(facts), batch_id)
         if self.then is not None:
             self.then(fresh, batch_id)
 
 
-def start_empty_fact_table(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([], FACT_TABLE_SCHEMA).write.mode("overwrite").partitionBy("day").parquet(path)
-
-
 class RunningCounts:
-    """Adds newly seen facts to a table of totals per (exhibition_id, fact_kind, button_id)."""
+    """Totals of newly seen facts per (exhibition_id, fact_kind, button_id).
+
+    Each batch writes its own increments, which a replay of the batch
+    rewrites; reading adds them up.
+    """
 
+    KEY = ["exhibition_id", "fact_kind", "button_id"]
     SCHEMA = "exhibition_id int, fact_kind string, button_id int, facts bigint"
+    TOTAL = "facts"
 
-    def __init__(self, counts_path: str):
-        self.counts_path = counts_path
+    def __init__(self, path: str):
+        self.path = path
 
     def start(self, spark: SparkSession) -> None:
-        spark.createDataFrame([], self.SCHEMA).write.mode("overwrite").parquet(self.counts_path)
+        spark.createDataFrame([], self.SCHEMA).write.mode("ignore").parquet(f"{self.path}/batch_id=-1")
+
+    def keyed(self, new_facts: DataFrame) -> DataFrame:
+        return new_facts
 
     def __call__(self, new_facts: DataFrame, batch_id: int) -> None:
-        spark = new_facts.sparkSession
-        increments = new_facts.groupBy("exhibition_id", "fact_kind", "button_id").agg(
-            F.count(F.lit(1)).alias("facts")
-        )
-        current = spark.read.schema(self.SCHEMA).parquet(self.counts_path)
-        # One row per exhibition and button: a small table, rewritten whole.
-        merged = materialize(current.unionByName(increments).groupBy("exhibition_id", "fact_kind", "button_id").agg(
-            F.sum("facts").alias("facts")
-        ))
-        merged.coalesce(1).write.mode("overwrite").parquet(self.counts_path)
+        increments = self.keyed(new_facts).groupBy(*self.KEY).agg(F.count(F.lit(1)).alias(self.TOTAL))
+        increments.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        increments = spark.read.schema(self.SCHEMA).parquet(self.path)
+        return increments.groupBy(*self.KEY).agg(F.sum(self.TOTAL).alias(self.TOTAL))
+
+
+class WindowCounts(RunningCounts):
+    """Distinct rating presses per UTC hour, exhibition and rating value, late ones included."""
+
+    KEY = ["window_start", "exhibition_id", "rating_value"]
+    SCHEMA = "window_start timestamp, exhibition_id int, rating_value int, presses bigint"
+    TOTAL = "presses"
+
+    def __init__(self, path: str, dims):
+        super().__init__(path)
+        self.values = dims.rating_levels.select(F.col("rating_id").alias("button_id"), "rating_value")
+
+    def keyed(self, new_facts: DataFrame) -> DataFrame:
+        ratings = new_facts.where(F.col("fact_kind") == "rating").join(self.values, "button_id")
+        return ratings.withColumn("window_start", utc_hour_start(F.col("time_at")))
 
 
 class UrgentAlerts:
@@ -149,53 +199,6 @@ class UrgentAlerts:
             F.first("exhibition_name", ignorenulls=True).alias("exhibition_name"),
             F.first("floor_name", ignorenulls=True).alias("floor_name"),
         ).withColumn("day", utc_date(F.col("time_at"))))
-        merged.select(*[f.split()[0] for f in self.SCHEMA.split(", ")]).write.mode("overwrite").option(
+        merged.select(*[f.split()[0] for f in self.SCHEMA.split(", ")]).hint("rebalance", "day").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("day").parquet(self.alerts_path)
-
-
-def windowed_rating_counts(records: DataFrame, dims, as_of=config.DEFAULT_AS_OF,
-                           lateness: timedelta = timedelta(days=10),
-                           clock_skew: timedelta = timedelta(days=1)) -> DataFrame:
-    """Streaming distinct rating presses per hourly window, exhibition and rating value.
-
-    The watermark trails the latest event time by ``lateness`` plus
-    ``clock_skew`` (kiosks writing the wall clock without offset run ahead of
-    the instant they mean), so a press up to ``lateness`` late still counts.
-    Redeliveries are removed with the event time in the key, so the state of
-    both operators is dropped once the watermark passes. Emit in update mode.
-    """
-    delay = f"{int((lateness + clock_skew).total_seconds())} seconds"
-    resolved = resolved_events(records, dims, as_of).where(F.col("fact_kind") == "rating")
-    values = dims.rating_levels.select(F.col("rating_id").alias("button_id"), "rating_value")
-    rated = resolved.join(values, "button_id", "inner").select("time_at", "exhibition_id", "button_id", "rating_value")
-    distinct = rated.withWatermark("time_at", delay).dropDuplicates(["time_at", "exhibition_id", "button_id"])
-    return distinct.groupBy(F.window("time_at", "1 hour"), "exhibition_id", "rating_value").agg(
-        F.count(F.lit(1)).alias("presses")
-    ).select(
-        F.col("window.start").alias("window_start"), "exhibition_id", "rating_value", "presses"
-    )
-
-
-class WindowCountTable:
-    """foreachBatch sink for update-mode window counts: replaces the updated keys' rows."""
-
-    SCHEMA = "window_start timestamp, exhibition_id int, rating_value int, presses bigint, day date"
-    KEY = ["window_start", "exhibition_id", "rating_value"]
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def start(self, spark: SparkSession) -> None:
-        spark.createDataFrame([], self.SCHEMA).write.mode("overwrite").partitionBy("day").parquet(self.path)
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        dated = materialize(updates.withColumn("day", utc_date(F.col("window_start"))))
-        days = batch_days(dated.withColumnRenamed("window_start", "time_at"))
-        current = only_days(spark.read.schema(self.SCHEMA).parquet(self.path), days)
-        kept = current.join(dated.select(*self.KEY), self.KEY, "left_anti")
-        merged = materialize(kept.unionByName(dated.select(*kept.columns)))
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
-            self.path
-        )

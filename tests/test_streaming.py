@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from museflow.functions.event_time import utc_hour_start
 from museflow.plans import feed, ingest as batch_ingest, store as store_jobs
 from museflow.session import fresh_folder, materialize
-from museflow.sources.stream import distinct_record_stream, landed_record_stream
+from museflow.sources.stream import landed_record_stream
 from museflow.sources.tables import Dimensions, read_records, read_table
 from museflow.streaming import ingest, views
 
@@ -17,10 +17,10 @@ FILES = 3
 
 @pytest.fixture(scope="module")
 def landing(spark, small_dir):
-    """The small table's records written as a few files in broker order, one after another."""
+    """The small table's records in a few files, the newest broker days first: a backlog read out of order."""
     folder = fresh_folder(spark, "test-landing")
     records = read_table(spark, small_dir, "kiosk_messages")
-    ordered = materialize(records.repartitionByRange(FILES, "broker_ts", "kafka_partition", "kafka_offset").withColumn(
+    ordered = materialize(records.repartitionByRange(FILES, F.desc("broker_ts"), "kafka_partition", "kafka_offset").withColumn(
         "_slot", F.spark_partition_id()
     ))
     for slot in range(FILES):
@@ -32,9 +32,9 @@ def stream(spark, landing):
     return landed_record_stream(spark, landing, max_files_per_trigger=1)
 
 
-def run(stream_df, fn, mode="append"):
-    q = (stream_df.writeStream.outputMode(mode).foreachBatch(fn)
-         .option("checkpointLocation", fresh_folder(stream_df.sparkSession, "test-cp"))
+def run(stream_df, fn, checkpoint=None):
+    q = (stream_df.writeStream.foreachBatch(fn)
+         .option("checkpointLocation", checkpoint or fresh_folder(stream_df.sparkSession, "test-cp"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert q.exception() is None
@@ -68,46 +68,66 @@ def test_stream_ingest_equals_batch_and_resumes(spark, small_dir, landing):
         assert len(ids) == len(set(ids)) and min(ids) > marks[kind]
 
 
-def test_stream_dedupe_and_running_counts(spark, small_dir, landing):
+def test_facts_and_totals_survive_a_stop_between_them(spark, small_dir, landing):
     dims = ingest.SnapshotDimensions(Dimensions(spark, small_dir))
-    seen, counts_path = fresh_folder(spark, "test-seen"), fresh_folder(spark, "test-counts")
-    views.start_empty_fact_table(spark, seen)
-    counts = views.RunningCounts(counts_path)
-    counts.start(spark)
-    run(stream(spark, landing), ingest.NonEmptyBatches(views.UnseenFacts(dims, seen, then=counts)))
+    totals = views.RunningCounts(fresh_folder(spark, "test-counts"))
+    windows = views.WindowCounts(fresh_folder(spark, "test-windows"), dims)
+    stops = [1]
+
+    def count(new_facts, batch_id):
+        if batch_id in stops:
+            stops.remove(batch_id)
+            raise RuntimeError("stopped after the facts were stored, before they were counted")
+        totals(new_facts, batch_id)
+        windows(new_facts, batch_id)
+
+    facts = views.UnseenFacts(dims, fresh_folder(spark, "test-seen"), then=count)
+    for table in (facts.seen, totals, windows):
+        table.start(spark)
+    checkpoint = fresh_folder(spark, "test-cp")
+    with pytest.raises(Exception):
+        run(stream(spark, landing), ingest.NonEmptyBatches(facts), checkpoint)
+    run(stream(spark, landing), ingest.NonEmptyBatches(facts), checkpoint)
+
     expected = key_set(feed.feed_facts(spark, small_dir))
-    emitted = views.read_fact_table(spark, seen)
+    emitted = facts.seen.read(spark)
     assert key_set(emitted) == expected and emitted.count() == len(expected)
-    got = {(r.exhibition_id, r.fact_kind, r.button_id): r.facts
-           for r in spark.read.schema(views.RunningCounts.SCHEMA).parquet(counts_path).collect()}
+    got = {(r.exhibition_id, r.fact_kind, r.button_id): r.facts for r in totals.read(spark).collect()}
     assert got == dict(Counter((e, k, b) for k, _, e, b in expected))
+    levels = read_table(spark, small_dir, "rating_levels")
+    by_hour = feed.rating_facts(spark, small_dir).join(levels, "rating_id").groupBy(
+        utc_hour_start(F.col("time_at")).alias("w"), "exhibition_id", "rating_value").count().collect()
+    assert {(r.window_start, r.exhibition_id, r.rating_value): r.presses for r in windows.read(spark).collect()} == {
+        (r.w, r.exhibition_id, r.rating_value): r["count"] for r in by_hour}
+
 
+def test_every_record_and_event_arrives_once(spark, small_dir, landing):
+    records = views.distinct_records(fresh_folder(spark, "test-records"))
+    records.start(spark)
+    run(stream(spark, landing), records.add)
+    expected = read_table(spark, small_dir, "kiosk_messages").distinct()
+    got = records.read(spark)
+    assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
 
-def test_windowed_counts_equal_batch(spark, small_dir, landing):
     dims = ingest.SnapshotDimensions(Dimensions(spark, small_dir))
-    path = fresh_folder(spark, "test-windows")
-    table = views.WindowCountTable(path)
-    table.start(spark)
-    run(views.windowed_rating_counts(stream(spark, landing), dims), table, mode="update")
-    got = {(r.window_start, r.exhibition_id, r.rating_value): r.presses
-           for r in spark.read.schema(views.WindowCountTable.SCHEMA).parquet(path).collect()}
-    facts = feed.rating_facts(spark, small_dir)
-    levels = read_table(spark, small_dir, "rating_levels")
-    expected = facts.join(levels, "rating_id").groupBy(
-        utc_hour_start(F.col("time_at")).alias("w"), "exhibition_id", "rating_value"
-    ).count().collect()
-    assert got == {(r.w, r.exhibition_id, r.rating_value): r["count"] for r in expected}
+    events = views.distinct_enriched_events(fresh_folder(spark, "test-events"))
+    events.start(spark)
+    run(views.enriched_events(stream(spark, landing), dims), events.add)
+    whole = views.enriched_events(read_table(spark, small_dir, "kiosk_messages"), dims).distinct()
+    assert events.read(spark).count() == whole.count() and events.read(spark).exceptAll(whole).isEmpty()
+
 
+def test_ingest_keeps_reject_reasons(spark, small_dir, landing):
+    store = store_jobs.import_landed(spark, small_dir, fresh_folder(spark, "test-store"))
+    path = fresh_folder(spark, "test-quarantine")
+    ingest.run_until_caught_up(stream(spark, landing), store, fresh_folder(spark, "test-cp"), quarantine=path)
+    expected = batch_ingest.quarantine_rejected_messages(spark, small_dir).select("msg_id", "reject_reason")
+    got = batch_ingest.read_quarantine(spark, path).select("msg_id", "reject_reason").distinct()
+    assert got.count() == expected.count() > 0 and got.exceptAll(expected).isEmpty()
 
-def test_hook_sees_each_nonempty_batch_and_records_once(spark, small_dir, landing):
+
+def test_hook_sees_each_nonempty_batch(spark, small_dir, landing):
     calls = []
     run(stream(spark, landing), ingest.NonEmptyBatches(lambda df, bid: calls.append((bid, df.count()))))
     assert len(calls) == FILES
     assert sum(n for _, n in calls) == read_table(spark, small_dir, "kiosk_messages").count()
-    out = fresh_folder(spark, "test-records")
-    q = (distinct_record_stream(stream(spark, landing)).writeStream.format("parquet")
-         .option("checkpointLocation", fresh_folder(spark, "test-cp")).trigger(availableNow=True).start(out))
-    q.awaitTermination()
-    got = spark.read.parquet(out)
-    distinct = read_table(spark, small_dir, "kiosk_messages").select("msg_id").distinct().count()
-    assert got.count() == distinct == got.select("msg_id").distinct().count()

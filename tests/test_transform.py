@@ -12,18 +12,17 @@ from museflow.operators import accounting, transform
 from museflow.plans import feed, reports
 
 
-def at(h, m=0):
-    return datetime(2024, 1, 1, h, m)
+NOON = datetime(2023, 6, 9, 12)
+LATER = datetime(2023, 6, 9, 12, 0, 0, 1)  # a microsecond apart is another press
 
 
 @pytest.fixture(scope="module")
 def unit_dims(spark):
-    """Lookups whose ids differ from their values; sites 3 to 5 are missing."""
-    exhibitions = spark.createDataFrame([(0, "Zero"), (1, "One"), (2, "Two")], "exhibition_id int, exhibition_name string")
+    """Lookups whose ids run against their values, so an id taken for a value shows; site 1 is missing."""
+    exhibitions = spark.createDataFrame([(5, "Tides"), (0, "Owls"), (3, "Looms")], "exhibition_id int, exhibition_name string")
     ratings = spark.createDataFrame(
-        [(10 + v, v, f"r{v}") for v in range(5)], "rating_id int, rating_value int, description string"
-    )
-    requests = spark.createDataFrame([(20, 0, "help"), (21, 1, "urgent")], "request_id int, request_value int, description string")
+        [(4 - v, v, f"{v} of 4") for v in range(5) if v != 2], "rating_id int, rating_value int, description string")
+    requests = spark.createDataFrame([(0, 1, "now"), (1, 0, "soon")], "request_id int, request_value int, description string")
     return exhibitions, ratings, requests
 
 
@@ -31,55 +30,55 @@ def events(spark, rows):
     return spark.createDataFrame(rows, "msg_id bigint, at timestamp, site int, val int, type int")
 
 
-def test_rating_facts(spark, unit_dims):
-    exh, ratings, _ = unit_dims
-    ev = events(spark, [(1, at(10), 1, 3, None), (2, at(11), 2, 0, None), (3, at(10, 5), 1, 99, None),
-                        (4, at(10), 1, 3, None), (5, at(12), 4, 3, None)])
-    got = Counter(tuple(r) for r in transform.rating_facts(ev, exh, ratings).collect())
-    assert got == Counter({(at(10), 1, 13): 1, (at(11), 2, 10): 1})
+def presses(spark):
+    """One press for each way to become a fact or not to."""
+    return events(spark, [
+        (1, NOON, 5, 0, None), (2, NOON, 5, 0, None), (2, NOON, 5, 0, None),  # delivered again, and landed twice
+        (3, LATER, 5, 0, None), (4, NOON, 3, 0, None),  # another time, another exhibition
+        (5, NOON, 1, 0, None), (6, NOON, 5, 2, None),  # no such exhibition, no such rating level
+        (7, NOON, 5, -1, 1), (8, NOON, 5, -1, 0), (9, NOON, 5, -1, 6),  # requests; the last of an unknown type
+    ])
 
 
-def test_request_facts(spark, unit_dims):
-    exh, _, requests = unit_dims
-    ev = events(spark, [(1, at(10), 1, -1, 0), (2, at(11), 2, -1, 1), (3, at(10, 5), 1, -1, 7), (4, at(11), 2, -1, 1)])
-    got = Counter(tuple(r) for r in transform.request_facts(ev, exh, requests).collect())
-    assert got == Counter({(at(10), 1, 20): 1, (at(11), 2, 21): 1})
-
-
-def test_empty_input_keeps_columns(spark, unit_dims):
+def test_facts_of_each_kind(spark, unit_dims):
     exh, ratings, requests = unit_dims
-    ev = events(spark, [])
-    assert transform.rating_facts(ev, exh, ratings).columns == ["time_at", "exhibition_id", "rating_id"]
-    assert transform.request_facts(ev, exh, requests).count() == 0
-    assert transform.transform_events(ev, exh, ratings, requests).columns == list(transform.FACT_KEY)
+    rated = transform.rating_facts(presses(spark), exh, ratings).collect()
+    assert sorted(map(tuple, rated)) == [(NOON, 3, 4), (NOON, 5, 4), (LATER, 5, 4)]
+    asked = transform.request_facts(presses(spark), exh, requests).collect()
+    assert sorted(map(tuple, asked)) == [(NOON, 5, 0), (NOON, 5, 1)]
 
 
-def test_routes_and_lower_values(spark):
-    ev = events(spark, [(1, at(10), 1, 3, None), (2, at(10), 1, -1, 1), (3, at(10), 1, -2, None)])
-    got = {r.msg_id: r.route for r in transform.route_events(ev).collect()}
-    assert got == {1: "rating", 2: "request"}
+def test_copies_are_counted_by_record(spark, unit_dims):
+    rows = transform.dedupe_facts(presses(spark), *unit_dims).collect()
+    assert {(r.fact_kind, r.time_at, r.exhibition_id, r.button_id): r.copies for r in rows} == {
+        ("rating", NOON, 5, 4): 2, ("rating", LATER, 5, 4): 1, ("rating", NOON, 3, 4): 1,
+        ("request", NOON, 5, 0): 1, ("request", NOON, 5, 1): 1}
 
 
-def test_dedupe_counts_copies(spark, unit_dims):
-    exh, ratings, requests = unit_dims
-    ev = events(spark, [(1, at(10), 1, 3, None), (2, at(10), 1, 3, None), (2, at(10), 1, 3, None), (3, at(10), 1, -1, 1)])
-    got = {(r.fact_kind, r.button_id): r.copies for r in transform.dedupe_facts(ev, exh, ratings, requests).collect()}
-    assert got == {("rating", 13): 2, ("request", 21): 1}
-
-
-def test_process_batch_cases(spark, unit_dims):
-    # Made-up payloads; the grade follows the lost share of valid rows.
+def test_empty_input_keeps_columns(spark, unit_dims):
     exh, ratings, requests = unit_dims
-    recs = records(spark, [payload(site="1", val=3), payload(site="2", val=-1, type=1), payload(site="4", val=3)])
-    acc = accounting.row_accounting(recs, exh, ratings, requests, as_of=AS_OF_2024).first()
-    assert (acc.received, acc.valid, acc.with_exhibition, acc.facts, acc.lost) == (3, 3, 2, 2, 1)
-    lost_only = records(spark, [payload(site="4", val=3)])
-    row = accounting.loss_severity(accounting.row_accounting(lost_only, exh, ratings, requests, as_of=AS_OF_2024)).first()
-    assert (row.valid, row.lost, row.severity) == (1, 1, "CRITICAL")
-    nothing_valid = records(spark, [payload(val=9)])
-    assert accounting.loss_severity(
-        accounting.row_accounting(nothing_valid, exh, ratings, requests, as_of=AS_OF_2024)
-    ).count() == 0
+    none = events(spark, [])
+    assert transform.rating_facts(none, exh, ratings).columns == ["time_at", "exhibition_id", "rating_id"]
+    assert transform.request_facts(none, exh, requests).count() == 0
+    assert transform.transform_events(none, exh, ratings, requests).columns == list(transform.FACT_KEY)
+
+
+def test_routes(spark):
+    rows = transform.route_events(events(spark, [(v, NOON, 0, v, None) for v in range(-3, 5)])).collect()
+    assert {r.msg_id: r.route for r in rows} == {-1: "request"} | dict.fromkeys(range(5), "rating")
+
+
+def test_loss_of_a_press_delivered_on_two_days(spark, unit_dims):
+    # Made-up payloads: one press arrives on two broker days, one is for a missing exhibition, one is rejected.
+    press = payload(site=5, val=1)
+    days = [records(spark, [press]), records(spark, [None, press, payload(site=1, val=1), payload(val=8)], broker_ts=AS_OF_2024)]
+    typed = accounting.typed_records(days[0].union(days[1].where("msg_id > 1")), as_of=AS_OF_2024)
+    totals = accounting.batch_totals(accounting.counted_facts(typed, *unit_dims))
+    assert totals == {"received": 4, "valid": 3, "lost": 2, "severity": "CRITICAL"}
+    per_day = accounting.accounting_of(typed, *unit_dims).collect()
+    assert sorted((r.valid, r.facts, r.lost) for r in per_day) == [(1, 1, 0), (2, 1, 1)]
+    rejected = accounting.accounting_of(typed.where("reject_reason is not null"), *unit_dims)
+    assert accounting.loss_severity(rejected).count() == 0
 
 
 @pytest.mark.parametrize("lost,grade", [(0, "INFO"), (2, "WARNING"), (3, "ERROR"), (5, "ERROR"), (6, "CRITICAL")])

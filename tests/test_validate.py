@@ -8,6 +8,7 @@ import pytest
 
 import feed_oracle
 from helpers import AS_OF_2024, payload, records
+from museflow import config
 from museflow.operators import validate
 from museflow.plans import feed
 
@@ -18,72 +19,70 @@ def reasons(spark, payloads, as_of=AS_OF_2024):
     return [got[i + 1] for i in range(len(payloads))]
 
 
-CASES = [
-    (None, "null_payload"),
-    (b"{not json", "undecodable"),
-    (b"\xff\xfe\x00", "undecodable"),
-    (b"", "undecodable"),
-    (b'["not","a","dict"]', "not_object"),
-    (b'"a string"', "not_object"),
-    (b"null", "not_object"),
-    (payload(at=...), "missing_field"),
-    (payload(site=...), "missing_field"),
-    (payload(val=...), "missing_field"),
-    (payload(at="not a date"), "bad_timestamp"),
-    (payload(at=""), "bad_timestamp"),
-    (payload(at=None), "bad_timestamp"),
-    (payload(at=12345), "bad_timestamp"),
-    (payload(at="2024-13-45T10:00:00"), "bad_timestamp"),
-    (payload(at="2024/01/01 10:00:00"), "bad_timestamp"),
-    (payload(at="10:00:00"), "bad_timestamp"),
-    (payload(at="2024-W01-1T10:00:00"), "bad_timestamp"),
-    (payload(at="2024-02-30T10:00:00"), "bad_timestamp"),
-    (payload(at="2024-01-01T24:00:00"), "bad_timestamp"),
-    (payload(at="2024-01-02T10:00:00"), None),
-    (payload(at="2024-02-02T10:00:00"), "future"),
-    (payload(at="2024-02-02T10:00:00+01:00"), "future"),
-    (payload(at="2024-01-01T08:45:00"), None),
-    (payload(at="2024-01-01T12:00:00"), None),
-    (payload(at="2024-01-01T18:15:00"), None),
-    (payload(at="2024-01-01T08:44:59"), "outside_hours"),
-    (payload(at="2024-01-01T18:15:01"), "outside_hours"),
-    (payload(at="2024-01-01T18:15:00.000001"), "outside_hours"),
-    (payload(at="2024-01-01T00:00:00"), "outside_hours"),
-    (payload(at="2024-01-01T23:59:59"), "outside_hours"),
-    (payload(at="2024-01-01"), "outside_hours"),
-    (payload(at="2024-01-01T10:00:00+09:00"), None),
-    (payload(at="2024-01-01T07:00:00-05:00"), "outside_hours"),
-    (payload(at="2024-01-01 10:00"), None),
-    (payload(at="2024-01-01T10"), None),
-    (payload(at="2024-01-01T10:00:00Z"), None),
-    (payload(at="2024-01-01T10:00:00.5"), None),
-    (payload(at="2024-01-01T10:00:00.1234567"), "bad_timestamp"),
-    (payload(at="2024-01-01T10:00:00+24:00"), "bad_timestamp"),
-    *[(payload(val=v), None) for v in range(0, 5)],
-    *[(payload(val=v), "bad_val") for v in (-2, -100, 5, 100, "3", "-1", 2.5, 3.0, None, [1], {"val": 1}, True, False)],
-    (b'{"at":"2024-01-01T10:00:00","site":1,"val":1e0}', "bad_val"),
-    *[(payload(type=t), None) for t in (None, 2, "garbage", True, [0])],
-    *[(payload(val=-1, type=t), None) for t in (0, 1, 1.0, 0.0)],
-    *[(payload(val=-1, type=t), "bad_type") for t in (None, 2, -1, "0", "1", [0], True, False)],
-    (payload(val=-1, type=...), "bad_type"),
-    *[(payload(site=s), None) for s in range(0, 6)],
-    *[(payload(site=str(s)), None) for s in range(0, 6)],
-    (payload(site="03"), None),
-    (payload(site=True), "site_boolean"),
-    (payload(site=False), "site_boolean"),
-    *[(payload(site=s), "site_not_digits") for s in ("abc", "", " ", "-1", "1.5", " 1", "1 ", "+1", "½", "²", "٣٣", "1\n")],
-    *[(payload(site=s), "site_wrong_type") for s in (1.0, 1.5, None, [1], {"site": 1})],
-    *[(payload(site=s), "site_out_of_range") for s in (-1, 6, 100, "6", "10", "99", "99999999999999999999")],
-    (payload(val=9, site="abc"), "bad_val"),
-]
-
-
-def test_rule_cases(spark):
-    # Payloads are made up for the test.
-    got = reasons(spark, [p for p, _ in CASES])
-    expected = [r for _, r in CASES]
-    wrong = [(CASES[i][0], expected[i], got[i]) for i in range(len(CASES)) if got[i] != expected[i]]
-    assert not wrong
+# One literal of every JSON kind, whole numbers on both sides of each bound, and numbers too long for 64 bits.
+LITERALS = ["-2", "-1", "0", "1", "3", "4", "5", "6", "44", "2.0", "2e0", "0.25", "true", "false", "null", "[2]", '{"n": 2}',
+            '""', '"2"', '"005"', '"6"', '"-0"', '"2 "', '"two"', '"\u0662"', "12345678901234567890.0", "1" * 41, '"' + "9" * 25 + '"']
+
+
+def whole_number(literal):
+    value = json.loads(literal)
+    return value if type(value) is int else None
+
+
+def val_reason(literal):
+    """A rating of 0 to 4, or a request; the payload has no type, which a request needs."""
+    value = whole_number(literal)
+    return "bad_type" if value == -1 else None if value in range(5) else "bad_val"
+
+
+def type_reason(literal):
+    """Of a request: the number 0 or 1, however written."""
+    value = json.loads(literal)
+    return None if type(value) in (int, float) and value in (0, 1) else "bad_type"
+
+
+def site_reason(literal):
+    """A whole number or a string of ASCII digits, from 0 to 5."""
+    value = json.loads(literal)
+    if isinstance(value, bool):
+        return "site_boolean"
+    if isinstance(value, str):
+        if not (value.isascii() and value.isdigit()):
+            return "site_not_digits"
+        value = int(value)
+    elif type(value) is not int:
+        return "site_wrong_type"
+    return None if 0 <= value <= 5 else "site_out_of_range"
+
+
+@pytest.mark.parametrize("field, others, reason", [
+    ("val", '"site": 4', val_reason), ("type", '"site": 4, "val": -1', type_reason), ("site", '"val": 2', site_reason),
+])
+def test_each_kind_of_value(spark, field, others, reason):
+    payloads = [f'{{"at": "2023-11-05T12:30:00", {others}, "{field}": {x}}}'.encode() for x in LITERALS]
+    assert dict(zip(LITERALS, reasons(spark, payloads))) == {x: reason(x) for x in LITERALS}
+
+
+def test_payload_shapes(spark):
+    whole = {"at": "2023-11-05T12:30:00", "site": 2, "val": 0}
+    without = [json.dumps({k: v for k, v in whole.items() if k != name}).encode() for name in whole]
+    shapes = {None: "null_payload", b" ": "undecodable", b"\xc3(": "undecodable", json.dumps(whole).encode()[:-1]: "undecodable",
+              b"17": "not_object", b"[{}]": "not_object", b"true": "not_object", b"{}": "missing_field"}
+    shapes |= dict.fromkeys(without, "missing_field")
+    assert reasons(spark, list(shapes)) == list(shapes.values())
+
+
+def test_opening_hours_and_calendar(spark):
+    day, tick = datetime(2023, 11, 5), timedelta(microseconds=1)
+    opens, closes = (datetime.combine(day, t) for t in (config.OPENS, config.CLOSES))
+    times = {t.isoformat(): None for t in (opens, closes, opens + tick, closes - tick)}
+    times |= {t.isoformat(): "outside_hours" for t in (opens - tick, closes + tick, day)}
+    # The written clock counts, whatever its offset.
+    times |= {opens.isoformat() + "-11:00": None, (opens - tick).isoformat() + "+05:30": "outside_hours"}
+    # Years start at 1, and days must exist.
+    times |= {"0001-05-01T10:00:00": None, "0000-05-01T10:00:00": "bad_timestamp", "2023-02-29T10:00:00": "bad_timestamp",
+              "2023-11-05T10:60:00": "bad_timestamp", "05.11.2023 10:00": "bad_timestamp", "": "bad_timestamp"}
+    assert dict(zip(times, reasons(spark, [payload(at=t) for t in times]))) == times
 
 
 def test_strict_json_edges(spark):
