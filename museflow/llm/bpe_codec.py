@@ -84,8 +84,8 @@ class ByteBpe:
         self.spelling = {i: spell(t) for t, i in vocab.items() if t not in self.special}
         self.spelling |= {i: t.encode() for t, i in self.special.items()}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self._pre_tokens = ChunkCache(lambda new: [self.merge(t.encode()) for t in new])
-        self._words = ChunkCache(self._encode_words)
+        self._pre_tokens = ChunkCache(lambda token: self.merge(token.encode()))
+        self._words = ChunkCache(self._encode_word)
 
     def merge(self, data: bytes) -> bytes:
         """Ids of one pre-token, packed as 32-bit integers."""
@@ -115,8 +115,8 @@ class ByteBpe:
             ids = [i for i in ids if i >= 0]
         return array("i", ids).tobytes()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        return [b"".join(self._pre_tokens.of(PRE_TOKEN.findall(w))) for w in words]
+    def _encode_word(self, word: str) -> bytes:
+        return b"".join(self._pre_tokens.of(PRE_TOKEN.findall(word)))
 
     def _encode_plain(self, text: str) -> bytes:
         return b"".join(self._words.of(_SINGLE_SPACE.split(text)))

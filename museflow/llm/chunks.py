@@ -1,7 +1,8 @@
 """Small helpers shared by the text operators."""
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,25 +23,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class ChunkCache(dict):
-    """Encodings of text chunks that a tokenizer treats on their own.
+    """Encodings of text chunks that a tokenizer treats on their own, made on first use.
 
-    ``encode_many`` gets the chunks not seen yet, in one call per text. The
-    cache lives as long as the Python worker; at ``limit`` entries it is
+    The cache lives as long as the Python worker; at ``limit`` entries it is
     emptied, which bounds its memory and costs only time.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable], limit: int = 200_000):
+    def __init__(self, encode: Callable[[str], Any], limit: int = 200_000):
         super().__init__()
-        self.encode_many = encode_many
+        self.encode = encode
         self.limit = limit
 
-    def of(self, chunks: list[str]) -> list:
+    def __missing__(self, chunk: str) -> Any:
+        if len(self) >= self.limit:
+            self.clear()
+        self[chunk] = encoded = self.encode(chunk)
+        return encoded
+
+    def of(self, chunks: list[str]) -> Iterator:
         """The encoding of each chunk, in order."""
-        try:
-            return list(map(self.__getitem__, chunks))
-        except KeyError:
-            if len(self) > self.limit:
-                self.clear()
-            new = [c for c in set(chunks) if c not in self]
-            self.update(zip(new, self.encode_many(new)))
-            return list(map(self.__getitem__, chunks))
+        return map(self.__getitem__, chunks)

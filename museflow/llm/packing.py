@@ -7,6 +7,7 @@ documents then take the planned slots by their rank within their length.
 """
 
 import re
+import unicodedata
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -18,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from museflow.llm.bpe_codec import byte_letters
 from museflow.llm.chunks import ChunkCache
 from museflow.session import materialize
 
@@ -30,6 +32,9 @@ PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 PLAN = "length long, first_rank long, slots long, first_sequence long, offset long"
 
 _SPACES = re.compile(r"[\x20\x09-\x0D]+")
+_SEPARATORS = re.compile(r"[\x1C-\x1F]")
+# A stop or comma between a letter and white space is a pre-token of its own.
+_LAST_MARK = re.compile(r"(?<=[a-z])([.,])(?![^\x20\x09-\x0D])")
 
 
 class WordIds:
@@ -45,23 +50,30 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(vocabulary_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.marks = dict(zip(".,", self._ids([".", ","])))
-        self.words = ChunkCache(self._encode, limit=300_000)
+        self.model = self.tokenizer.model
+        self.letters = {b: c for c, b in byte_letters().items()}
+        self.words = ChunkCache(self._encode, limit=400_000)
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode(self, word: str) -> bytes:
+        """Ids of a new word. One of letters alone is a single pre-token and goes straight to the merges."""
+        ids = self._letters_ids(word) if word.isalpha() else self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        """Ids of new words; a stop or comma after a letter is a pre-token of its own, and case doesn't matter."""
-        stems = [w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() else w for w in words]
-        plain = [s.lower() if s.isascii() and s.isalpha() else s for s in stems]
-        distinct = list(dict.fromkeys(plain))
-        ids = dict(zip(distinct, self._ids(distinct)))
-        return [ids[p] if len(s) == len(w) else ids[p] + self.marks[w[-1]] for w, s, p in zip(words, stems, plain)]
+    def _letters_ids(self, word: str) -> list[int]:
+        if not word.isascii():
+            lower = "".join(c.lower() for c in unicodedata.normalize("NFC", word))
+            word = "".join(map(self.letters.__getitem__, lower.encode()))
+        return [t.id for t in self.model.tokenize(word.lower() if word.isascii() else word)]
 
     def encode(self, text: str | None) -> bytes:
         """Ids packed as little-endian unsigned 32-bit integers."""
-        return b"".join(self.words.of(_SPACES.split(text))) if text else b""
+        if not text:
+            return b""
+        if text.isascii() and "<" not in text:
+            text = text.lower()  # as the vocabulary does; fewer distinct words
+        text = _LAST_MARK.sub(r" \1", text)
+        # str.split also splits at four control characters that are no white space to the vocabulary.
+        return b"".join(self.words.of(_SPACES.split(text) if _SEPARATORS.search(text) else text.split()))
 
 
 @lru_cache(maxsize=2)

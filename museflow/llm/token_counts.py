@@ -42,8 +42,8 @@ class PieceCounter:
         encoded = self.model.encode(words, out_type=str, num_threads=1)
         return {w: 1 for w, ids in zip(words, encoded) if ids == [SPACE_MARK + w]}
 
-    def _merge(self, words: list[str]) -> list[int]:
-        return [len(ids) for ids in self.model.encode(words, num_threads=1)]
+    def _merge(self, word: str) -> int:
+        return len(self.model.encode_as_ids(word))
 
     def count(self, text: str | None) -> int:
         if not text:
