@@ -36,6 +36,7 @@ HASHES = BANDS * BAND_VALUES
 BATCH_HASHES = 16
 MISS_PROBABILITY = 1e-5
 BLOCK_MEMBERS = 512
+FILTER_SLOTS = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -183,6 +184,17 @@ def in_blocks(members: DataFrame, tasks: int) -> DataFrame:
     )
 
 
+def maybe_wanted(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``column`` may occur in ``wanted``, so that a join after this moves few others.
+
+    Every task gets the hash slots of the wanted values: at most FILTER_SLOTS
+    numbers, whatever the size of ``wanted``.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS))
+    slots = wanted.select(slot.alias("_slot")).distinct()
+    return rows.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
+
+
 def describe_texts(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_shingles, set_key (digest of the set), signature and band keys.
 
@@ -225,15 +237,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands"))
     )
     banded = classes.select("id", F.explode("bands").alias("key"))
-    shared = banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    candidates = in_blocks(banded.join(shared, "key"), tasks).join(classes.select("id", "signature"), "id")
+    shared = materialize(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    candidates = materialize(in_blocks(maybe_wanted(banded, "key", shared).join(shared, "key"), tasks))
+    candidates = candidates.join(maybe_wanted(classes.select("id", "signature"), "id", candidates), "id")
     likely = candidates.groupBy("unit").applyInArrow(_compare_signatures, LINKS)
 
     groups = connected_components(likely)
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     members = in_blocks(groups.join(sizes, "component").withColumnRenamed("component", "key"), tasks)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
-    confirmed = members.join(texts, "id").groupBy("unit").applyInArrow(_compare_sets, LINKS)
+    confirmed = members.join(maybe_wanted(texts, "id", groups), "id").groupBy("unit").applyInArrow(_compare_sets, LINKS)
 
     components = connected_components(confirmed)
     labels = (
