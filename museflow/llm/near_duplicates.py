@@ -196,7 +196,7 @@ def maybe_wanted(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
 
 def describe_texts(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_shingles, set_key (digest of the set), signature and band keys.
+    """Per row of ``docs`` (doc_id, text): n_shingles, set_key (digest of the set) and signature.
 
     ``text_key``, a hash of the text as it is, tells rows with the same doc_id apart.
     """
@@ -205,19 +205,16 @@ def describe_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             sets = [shingles(data) for data in utf8_arrays(batch.column("text"))]
             signatures = [signature(s) for s in sets]
-            stacked = np.array(signatures, np.uint64).reshape(len(sets), BANDS, BAND_VALUES)
-            bands = window_hashes(np.moveaxis(stacked, 2, 0), BAND_VALUES)[0] + np.arange(BANDS, dtype=np.uint64)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "text_key": batch.column("text_key"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_key": pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 "signature": pa.array([s.tobytes() for s in signatures], pa.binary()),
-                "bands": pa.array(list(bands.astype(np.int64)), pa.list_(pa.int64())),
             })
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        describe, "doc_id long, text_key long, n_shingles long, set_key binary, signature binary, bands array<long>")
+        describe, "doc_id long, text_key long, n_shingles long, set_key binary, signature binary")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -234,9 +231,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = materialize(describe_texts(docs))
     classes = materialize(
         described.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-        .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"))
     )
-    banded = classes.select("id", F.explode("bands").alias("key"))
+    width = 4 * BAND_VALUES  # bytes of a band within the signature
+    bands = (F.xxhash64(F.lit(i), F.substring("signature", width * i + 1, width)) for i in range(BANDS))
+    banded = classes.select("id", F.explode(F.array(*bands)).alias("key"))
     shared = materialize(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
     candidates = materialize(in_blocks(maybe_wanted(banded, "key", shared).join(shared, "key"), tasks))
     candidates = candidates.join(maybe_wanted(classes.select("id", "signature"), "id", candidates), "id")
