@@ -3,14 +3,16 @@
 The leaves of the tree hold the rank of each adjacent pair of symbols, so the
 root is the leftmost pair of the lowest rank. A merge changes at most three
 leaves, each updated in logarithmic time: a pre-token of n bytes takes
-O(n log n), also when it is a megabyte long.
+O(n log n), also when it is a megabyte long. The trees of short pre-tokens are
+rows of one array, so thousands of new words are merged together.
 """
 
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,12 @@ PRE_TOKEN = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 NO_PAIR = 1 << 62
+# Tree sizes for pre-tokens that are merged together, in bytes; longer ones have a tree of their own.
+SHORT_SIZES = (4, 8, 16, 32, 64)
+# Characters of text whose new words are merged together.
+GROUP_CHARS = 1 << 20
 # A single space between other characters always opens a pre-token.
-_SINGLE_SPACE = regex.compile(r"(?<=\P{White_Space})(?= \P{White_Space})")
+_SINGLE_SPACE = re.compile(r" (?=\S)(?<=\S )")
 
 
 def byte_letters() -> dict[str, int]:
@@ -80,12 +86,16 @@ class ByteBpe:
         for rank, (a, b) in enumerate(pairs):
             self.rank_of[vocab[a], vocab[b]] = rank
             self.merged.append(vocab[a + b])
+        pairs = np.array([(a << 32) + b for a, b in self.rank_of], np.int64)
+        order = np.argsort(pairs)
+        self._pairs, self._ranks = pairs[order], np.array(list(self.rank_of.values()), np.int64)[order]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.spelling = {i: spell(t) for t, i in vocab.items() if t not in self.special}
         self.spelling |= {i: t.encode() for t, i in self.special.items()}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._pre_tokens = ChunkCache(lambda token: self.merge(token.encode()))
-        self._words = ChunkCache(self._encode_word)
+        # By word, without the single space before it.
+        self._words = ChunkCache(lambda word: self._encode_chunk(" " + word))
 
     def merge(self, data: bytes) -> bytes:
         """Ids of one pre-token, packed as 32-bit integers."""
@@ -115,11 +125,79 @@ class ByteBpe:
             ids = [i for i in ids if i >= 0]
         return array("i", ids).tobytes()
 
-    def _encode_word(self, word: str) -> bytes:
-        return b"".join(self._pre_tokens.of(PRE_TOKEN.findall(word)))
+    def _keys(self, a: np.ndarray, b: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+        """Tree keys of pairs of ids at ``places``; an id of -1 makes no pair."""
+        pairs = (a << 32) + b
+        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pairs, self._ranks[at] * size + places, NO_PAIR)
+
+    def merge_together(self, tokens: list[bytes], size: int) -> list[bytes]:
+        """What ``merge`` gives for each pre-token of at most ``size`` bytes (a power of two).
+
+        Row by row, the same tree as PairTree; each step merges the root's pair of every row that has one.
+        """
+        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        places = np.arange(size + 1)  # the last column stands for "no neighbour"
+        data = np.frombuffer(b"".join(t.ljust(size + 1, b"\0") for t in tokens), np.uint8).reshape(-1, size + 1)
+        ids = np.where(places < lengths[:, None], np.array(self.byte_ids)[data], -1)
+        after = np.tile(np.minimum(places + 1, size), (len(tokens), 1))
+        before = np.tile(np.where(places > 0, places - 1, size), (len(tokens), 1))
+        nodes = np.full((len(tokens), 2 * size), NO_PAIR)
+        nodes[:, size:] = self._keys(ids[:, :-1], ids[:, 1:], places[:-1], size)
+        levels = size.bit_length() - 1
+        for s in (size >> level for level in range(levels)):
+            nodes[:, s // 2:s] = np.minimum(nodes[:, s:2 * s:2], nodes[:, s + 1:2 * s:2])
+        merged, rows = np.array(self.merged), np.arange(len(tokens))
+        while len(rows := rows[nodes[rows, 1] != NO_PAIR]):
+            rank, i = np.divmod(nodes[rows, 1], size)
+            new, j, h = merged[rank], after[rows, i], before[rows, i]
+            k = after[rows, j]
+            ids[rows, i], ids[rows, j] = new, -1
+            after[rows, i], before[rows, k] = k, i
+            nodes[rows, size + j] = NO_PAIR
+            nodes[rows, size + i] = self._keys(new, ids[rows, k], i, size)
+            inner = h < size
+            led, h = rows[inner], h[inner]
+            nodes[led, size + h] = self._keys(ids[led, h], new[inner], h, size)
+            changed, node = np.concatenate([rows, rows, led]), np.concatenate([i, j, h]) + size
+            for _ in range(levels):
+                node >>= 1
+                nodes[changed, node] = np.minimum(nodes[changed, 2 * node], nodes[changed, 2 * node + 1])
+        left = ids >= 0
+        packed, ends = ids[left].astype(np.int32).tobytes(), (4 * np.cumsum(left.sum(axis=1))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    def learn_words(self, texts: list[str]) -> None:
+        """Fill the caches with the new words of ``texts``."""
+        self._words.make_room()
+        self._pre_tokens.make_room()
+        words = set(chain.from_iterable(t.split(" ") for t in texts))
+        tokens_of = {w: PRE_TOKEN.findall(" " + w) for w in words if w not in self._words and len(w) < SHORT_SIZES[-1]}
+        new = {t: t.encode() for t in chain.from_iterable(tokens_of.values()) if t not in self._pre_tokens}
+        least = 0
+        for size in SHORT_SIZES:
+            tokens = [t for t, data in new.items() if least < len(data) <= size]
+            if tokens:
+                self._pre_tokens.update(zip(tokens, self.merge_together([new[t] for t in tokens], size)))
+            least = size
+        for word, tokens in tokens_of.items():
+            self._words[word] = b"".join(self._pre_tokens.of(tokens))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text, see ``encode``."""
+        texts = [t or "" for t in texts]
+        groups = (np.cumsum([len(t) for t in texts]) // GROUP_CHARS).tolist()
+        for _, group in groupby(zip(groups, texts), key=lambda pair: pair[0]):
+            group = [t for _, t in group]
+            self.learn_words(group)
+            yield from map(self.encode, group)
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        return b"".join(self._pre_tokens.of(PRE_TOKEN.findall(chunk)))
 
     def _encode_plain(self, text: str) -> bytes:
-        return b"".join(self._words.of(_SINGLE_SPACE.split(text)))
+        first, *words = _SINGLE_SPACE.split(text)
+        return self._encode_chunk(first) + b"".join(self._words.of(words))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; the vocabulary's special strings become their own ids."""
@@ -149,7 +227,7 @@ def encode_text(text: Column, vocabulary_file: str) -> Column:
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(vocabulary_file)
         for batch in texts:
-            yield pd.Series([codec.encode(t) for t in batch], dtype=object)
+            yield pd.Series(list(codec.encode_all(batch)), dtype=object)
 
     return encode(text)
 

@@ -87,3 +87,12 @@ def test_plan_fills_sequences(spark):
 def test_empty_tables(no_docs, tokenizer_dir):
     assert token_counts.count_tokens(no_docs, f"{tokenizer_dir}/piece_bpe_32k.model").count() == 0
     assert packing.pack_documents(no_docs, f"{tokenizer_dir}/word_bpe_49k.json").count() == 0
+
+
+def test_words_merged_together_equal_those_merged_alone(tokenizer_dir):
+    codec = bpe_codec.ByteBpe(f"{tokenizer_dir}/byte_bpe_50k.json")
+    words = ["a", "the", " the", "aaaa", " aaaaaaaa", "bananas", "ünïcödé", " 1234567", "!?!?!?", "日本語", " internationalisation"]
+    data = [w.encode() for w in words + [a + b for a in words for b in words]]
+    for size in bpe_codec.SHORT_SIZES:
+        fitting = [d for d in data if len(d) <= size]
+        assert codec.merge_together(fitting, size) == [codec.merge(d) for d in fitting]
