@@ -242,16 +242,3 @@ def decode_ids(ids: Column, vocabulary_file: str) -> Column:
             yield pd.Series(["" if a is None else codec.decode(a) for a in batch], dtype=object)
 
     return decode(ids)
-
-
-def round_trip(text: Column, vocabulary_file: str) -> Column:
-    """struct<ids, decoded>: ``encode_text`` and ``decode_ids`` of its ids, in one pass through Python."""
-
-    @F.pandas_udf("ids array<int>, decoded string")
-    def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(vocabulary_file)
-        for batch in texts:
-            ids = list(codec.encode_all(batch))
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(codec.decode, ids), dtype=object)})
-
-    return run(text)

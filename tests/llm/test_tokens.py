@@ -96,11 +96,3 @@ def test_words_merged_together_equal_those_merged_alone(tokenizer_dir):
     for size in bpe_codec.SHORT_SIZES:
         fitting = [d for d in data if len(d) <= size]
         assert codec.merge_together(fitting, size) == [codec.merge(d) for d in fitting]
-
-
-def test_round_trip_equals_both_steps(texts, tokenizer_dir):
-    vocabulary = f"{tokenizer_dir}/byte_bpe_50k.json"
-    steps = texts.withColumn("ids", bpe_codec.encode_text(F.col("text"), vocabulary)).select(
-        "doc_id", "ids", bpe_codec.decode_ids(F.col("ids"), vocabulary).alias("decoded"))
-    at_once = texts.select("doc_id", bpe_codec.round_trip(F.col("text"), vocabulary).alias("c")).select("doc_id", "c.*")
-    assert sorted(at_once.collect()) == sorted(steps.collect())
