@@ -4,7 +4,7 @@ The leaves of the tree hold the rank of each adjacent pair of symbols, so the
 root is the leftmost pair of the lowest rank. A merge changes at most three
 leaves, each updated in logarithmic time: a pre-token of n bytes takes
 O(n log n), also when it is a megabyte long. The trees of short pre-tokens are
-rows of one array, so thousands of new words are merged together.
+rows of one array, so thousands of new ones are merged together.
 """
 
 import json
@@ -12,16 +12,15 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from museflow.llm.chunks import ChunkCache
-
 # The pre-token pattern of the byte-level vocabularies.
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -30,10 +29,10 @@ PRE_TOKEN = regex.compile(
 NO_PAIR = 1 << 62
 # Tree sizes for pre-tokens that are merged together, in bytes; longer ones have a tree of their own.
 SHORT_SIZES = (4, 8, 16, 32, 64)
-# Characters of text whose new words are merged together.
-GROUP_CHARS = 1 << 20
-# A single space between other characters always opens a pre-token.
-_SINGLE_SPACE = re.compile(r" (?=\S)(?<=\S )")
+# Bytes of text that are encoded together, and tokens that are decoded together.
+PART_SIZE = 1 << 20
+# Encodings that a Python worker keeps before it starts afresh, about 170 bytes each.
+KNOWN_PRE_TOKENS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -90,12 +89,11 @@ class ByteBpe:
         order = np.argsort(pairs)
         self._pairs, self._ranks = pairs[order], np.array(list(self.rank_of.values()), np.int64)[order]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.spelling = {i: spell(t) for t, i in vocab.items() if t not in self.special}
-        self.spelling |= {i: t.encode() for t, i in self.special.items()}
+        spelling = {i: spell(t) for t, i in vocab.items() if t not in self.special}
+        spelling |= {i: t.encode() for t, i in self.special.items()}
+        self.spelling = pa.array([spelling.get(i) for i in range(max(spelling) + 1)], pa.large_binary())
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self._pre_tokens = ChunkCache(lambda token: self.merge(token.encode()))
-        # By word, without the single space before it.
-        self._words = ChunkCache(lambda word: self._encode_chunk(" " + word))
+        self._known: dict[str, bytes] = {}  # ids of pre-tokens, as merge packs them
 
     def merge(self, data: bytes) -> bytes:
         """Ids of one pre-token, packed as 32-bit integers."""
@@ -167,51 +165,44 @@ class ByteBpe:
         packed, ends = ids[left].astype(np.int32).tobytes(), (4 * np.cumsum(left.sum(axis=1))).tolist()
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
-    def learn_words(self, texts: list[str]) -> None:
-        """Fill the caches with the new words of ``texts``."""
-        self._words.make_room()
-        self._pre_tokens.make_room()
-        words = set(chain.from_iterable(t.split(" ") for t in texts))
-        tokens_of = {w: PRE_TOKEN.findall(" " + w) for w in words if w not in self._words and len(w) < SHORT_SIZES[-1]}
-        new = {t: t.encode() for t in chain.from_iterable(tokens_of.values()) if t not in self._pre_tokens}
+    def split(self, text: str) -> list[str]:
+        """Pre-tokens of a text; the vocabulary's special strings stay whole."""
+        if not (self._special and self._special.search(text)):
+            return PRE_TOKEN.findall(text)
+        parts = self._special.split(text)
+        return [t for part in parts for t in ([part] if part in self.special else PRE_TOKEN.findall(part))]
+
+    def learn(self, tokens: Iterable[str]) -> None:
+        """Encode the pre-tokens that are not known yet, short ones together."""
+        known = self._known
+        if len(known) > KNOWN_PRE_TOKENS:
+            known.clear()
+        known.update((t, np.int32(i).tobytes()) for t, i in self.special.items())
+        new = {t: t.encode() for t in set(tokens) if t not in known}
         least = 0
         for size in SHORT_SIZES:
-            tokens = [t for t, data in new.items() if least < len(data) <= size]
-            if tokens:
-                self._pre_tokens.update(zip(tokens, self.merge_together([new[t] for t in tokens], size)))
+            fitting = [t for t, data in new.items() if least < len(data) <= size]
+            if fitting:
+                known.update(zip(fitting, self.merge_together([new[t] for t in fitting], size)))
             least = size
-        for word, tokens in tokens_of.items():
-            self._words[word] = b"".join(self._pre_tokens.of(tokens))
-
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """Token ids of each text, see ``encode``."""
-        texts = [t or "" for t in texts]
-        groups = (np.cumsum([len(t) for t in texts]) // GROUP_CHARS).tolist()
-        for _, group in groupby(zip(groups, texts), key=lambda pair: pair[0]):
-            group = [t for _, t in group]
-            self.learn_words(group)
-            yield from map(self.encode, group)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(self._pre_tokens.of(PRE_TOKEN.findall(chunk)))
-
-    def _encode_plain(self, text: str) -> bytes:
-        first, *words = _SINGLE_SPACE.split(text)
-        return self._encode_chunk(first) + b"".join(self._words.of(words))
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text; the vocabulary's special strings become their own ids."""
-        if not text:
-            return np.empty(0, dtype=np.int32)
-        if self._special and self._special.search(text):
-            parts = [np.int32(self.special[p]).tobytes() if p in self.special else self._encode_plain(p)
-                     for p in self._special.split(text) if p]
-            return np.frombuffer(b"".join(parts), dtype=np.int32)
-        return np.frombuffer(self._encode_plain(text), dtype=np.int32)
-
-    def decode(self, ids) -> str:
-        """Text of token ids, special tokens included; broken UTF-8 gives replacement characters."""
-        return b"".join(map(self.spelling.__getitem__, ids.tolist())).decode("utf-8", errors="replace")
+        known.update((t, self.merge(data)) for t, data in new.items() if len(data) > least)
+
+    def encode_all(self, texts: list[str | None]) -> pa.ListArray:
+        """Token ids of each whole text; special strings become their own ids, null and empty texts have none."""
+        tokens = [self.split(t or "") for t in texts]
+        self.learn(chain.from_iterable(tokens))
+        ids = [b"".join(map(self._known.__getitem__, of_text)) for of_text in tokens]
+        ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
+
+    def decode_all(self, arrays: pa.ListArray) -> pa.StringArray:
+        """Text of each array of ids, special tokens included; broken UTF-8 gives replacement characters."""
+        spelled = self.spelling.take(arrays.flatten())
+        bytes_before = np.concatenate([[0], np.cumsum(pc.binary_length(spelled).to_numpy())])
+        tokens_before = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(arrays), 0).to_numpy())])
+        places = bytes_before[tokens_before].tolist()
+        data = spelled.buffers()[2] or b""
+        return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(places, places[1:])], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -220,14 +211,23 @@ def _codec(vocabulary_file: str) -> ByteBpe:
     return ByteBpe(vocabulary_file)
 
 
+def _parts(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
+    """Runs of consecutive rows of about PART_SIZE together: what is made of a batch stays small."""
+    parts = np.cumsum(pc.fill_null(sizes, 0).to_numpy(), dtype=np.int64) // PART_SIZE
+    starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
+    for a, b in zip(starts, [*starts[1:], len(rows)]):
+        yield rows.slice(a, b - a)
+
+
 def encode_text(text: Column, vocabulary_file: str) -> Column:
     """array<int> of token ids of each whole text; null and empty texts give an empty array."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(vocabulary_file)
         for batch in texts:
-            yield pd.Series(list(codec.encode_all(batch)), dtype=object)
+            for part in _parts(batch, pc.binary_length(batch)):
+                yield codec.encode_all(part.to_pylist())
 
     return encode(text)
 
@@ -235,10 +235,11 @@ def encode_text(text: Column, vocabulary_file: str) -> Column:
 def decode_ids(ids: Column, vocabulary_file: str) -> Column:
     """Text of each array of token ids; a null array gives an empty text."""
 
-    @F.pandas_udf("string")
-    def decode(arrays: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(vocabulary_file)
         for batch in arrays:
-            yield pd.Series(["" if a is None else codec.decode(a) for a in batch], dtype=object)
+            for part in _parts(batch, pc.list_value_length(batch)):
+                yield codec.decode_all(part)
 
     return decode(ids)

@@ -40,11 +40,6 @@ class ChunkCache(dict):
         self[chunk] = encoded = self.encode(chunk)
         return encoded
 
-    def make_room(self) -> None:
-        """Empty the cache if it is more than half full, before many entries are added at once."""
-        if len(self) > self.limit // 2:
-            self.clear()
-
     def of(self, chunks: list[str]) -> Iterator:
         """The encoding of each chunk, in order."""
         return map(self.__getitem__, chunks)
