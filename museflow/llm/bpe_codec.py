@@ -243,3 +243,17 @@ def decode_ids(ids: Column, vocabulary_file: str) -> Column:
                 yield codec.decode_all(part)
 
     return decode(ids)
+
+
+def round_trip(text: Column, vocabulary_file: str) -> Column:
+    """struct<ids, decoded>: what ``encode_text`` gives and ``decode_ids`` makes of it, in one Python worker per task."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def code(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(vocabulary_file)
+        for batch in texts:
+            for part in _parts(batch, pc.binary_length(batch)):
+                ids = codec.encode_all(part.to_pylist())
+                yield pa.StructArray.from_arrays([ids, codec.decode_all(ids)], ["ids", "decoded"])
+
+    return code(text)

@@ -32,14 +32,13 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as SHA-256 digests."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
-    ids = read_columns(spark, data_dir, "documents", "doc_id", "text").select(
-        "doc_id", bpe_codec.encode_text(F.col("text"), vocabulary).alias("ids"))
-    decoded = ids.withColumn("decoded", bpe_codec.decode_ids(F.col("ids"), vocabulary))
-    return decoded.select(
+    coded = read_columns(spark, data_dir, "documents", "doc_id", "text").select(
+        "doc_id", bpe_codec.round_trip(F.col("text"), vocabulary).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

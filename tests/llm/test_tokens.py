@@ -41,10 +41,11 @@ def test_bpe_equals_the_library_and_round_trips(texts, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     library = Tokenizer.from_file(path)
     rows = texts.withColumn("ids", bpe_codec.encode_text(F.col("text"), path)).withColumn(
-        "decoded", bpe_codec.decode_ids(F.col("ids"), path)).collect()
+        "decoded", bpe_codec.decode_ids(F.col("ids"), path)).withColumn("both", bpe_codec.round_trip(F.col("text"), path)).collect()
     for r in rows:
         assert r["ids"] == library.encode(r["text"] or "", add_special_tokens=False).ids, r["text"]
         assert r["decoded"] == (r["text"] or "")
+        assert tuple(r["both"]) == (r["ids"], r["decoded"])
 
 
 def test_packing_places_every_token_once(texts, tokenizer_dir):
