@@ -7,6 +7,7 @@ O(n log n), also when it is a megabyte long. The trees of short pre-tokens are
 rows of one array, so thousands of new ones are merged together.
 """
 
+import hashlib
 import json
 import re
 from array import array
@@ -32,7 +33,7 @@ SHORT_SIZES = (4, 8, 16, 32, 64)
 # Bytes of text that are encoded together, and tokens that are decoded together.
 PART_SIZE = 1 << 20
 # Encodings that a Python worker keeps before it starts afresh, about 170 bytes each.
-KNOWN_PRE_TOKENS = 500_000
+KNOWN_PRE_TOKENS = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -245,15 +246,27 @@ def decode_ids(ids: Column, vocabulary_file: str) -> Column:
     return decode(ids)
 
 
-def round_trip(text: Column, vocabulary_file: str) -> Column:
-    """struct<ids, decoded>: what ``encode_text`` gives and ``decode_ids`` makes of it, in one Python worker per task."""
+def round_trip_digests(text: Column, vocabulary_file: str) -> Column:
+    """struct<n_tokens, ids_sha256, decoded_sha256>: digests of what ``encode_text`` and ``decode_ids`` return.
 
-    @F.arrow_udf("ids array<int>, decoded string")
-    def code(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    Ids are hashed as decimals joined by commas, texts as UTF-8. Ids and texts
+    stay in the Python worker, so a check of a whole corpus moves only digests.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(vocabulary_file)
         for batch in texts:
             for part in _parts(batch, pc.binary_length(batch)):
                 ids = codec.encode_all(part.to_pylist())
-                yield pa.StructArray.from_arrays([ids, codec.decode_all(ids)], ["ids", "decoded"])
+                decimals, ends = list(map(str, ids.values.to_pylist())), ids.offsets.to_pylist()
+                listed = (",".join(decimals[a:b]) for a, b in zip(ends, ends[1:]))
+                yield pa.StructArray.from_arrays(
+                    [pc.list_value_length(ids).cast(pa.int64()), _sha256(listed), _sha256(codec.decode_all(ids).to_pylist())],
+                    ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(text)
+
 
-    return code(text)
+def _sha256(texts: Iterable[str]) -> pa.StringArray:
+    return pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())

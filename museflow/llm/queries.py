@@ -32,14 +32,9 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as SHA-256 digests."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
-    coded = read_columns(spark, data_dir, "documents", "doc_id", "text").select(
-        "doc_id", bpe_codec.round_trip(F.col("text"), vocabulary).alias("coded"))
-    return coded.select(
-        "doc_id",
-        F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"),
-        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
-    )
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    return docs.select("doc_id", bpe_codec.round_trip_digests(F.col("text"), vocabulary).alias("digests")).select(
+        "doc_id", "digests.*")
 
 
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Token counts, BPE ids and packing against the tokenizers' own libraries."""
 
+import hashlib
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -41,11 +42,13 @@ def test_bpe_equals_the_library_and_round_trips(texts, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     library = Tokenizer.from_file(path)
     rows = texts.withColumn("ids", bpe_codec.encode_text(F.col("text"), path)).withColumn(
-        "decoded", bpe_codec.decode_ids(F.col("ids"), path)).withColumn("both", bpe_codec.round_trip(F.col("text"), path)).collect()
+        "decoded", bpe_codec.decode_ids(F.col("ids"), path)).withColumn(
+        "digests", bpe_codec.round_trip_digests(F.col("text"), path)).collect()
     for r in rows:
         assert r["ids"] == library.encode(r["text"] or "", add_special_tokens=False).ids, r["text"]
         assert r["decoded"] == (r["text"] or "")
-        assert tuple(r["both"]) == (r["ids"], r["decoded"])
+        hashed = [hashlib.sha256(s.encode()).hexdigest() for s in (",".join(map(str, r["ids"])), r["decoded"])]
+        assert list(r["digests"]) == [len(r["ids"]), *hashed]
 
 
 def test_packing_places_every_token_once(texts, tokenizer_dir):
