@@ -33,7 +33,7 @@ SHORT_SIZES = (4, 8, 16, 32, 64)
 # Bytes of text that are encoded together, and tokens that are decoded together.
 PART_SIZE = 1 << 20
 # Encodings that a Python worker keeps before it starts afresh, about 170 bytes each.
-KNOWN_PRE_TOKENS = 250_000
+KNOWN_PRE_TOKENS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -259,8 +259,8 @@ def round_trip_digests(text: Column, vocabulary_file: str) -> Column:
         for batch in texts:
             for part in _parts(batch, pc.binary_length(batch)):
                 ids = codec.encode_all(part.to_pylist())
-                decimals, ends = list(map(str, ids.values.to_pylist())), ids.offsets.to_pylist()
-                listed = (",".join(decimals[a:b]) for a, b in zip(ends, ends[1:]))
+                decimals = pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.string()))
+                listed = pc.binary_join(decimals, ",").to_pylist()
                 yield pa.StructArray.from_arrays(
                     [pc.list_value_length(ids).cast(pa.int64()), _sha256(listed), _sha256(codec.decode_all(ids).to_pylist())],
                     ["n_tokens", "ids_sha256", "decoded_sha256"])
