@@ -25,6 +25,26 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+SENTENCE = "The first thing to know, as always, is that it works, rain or shine."
+
+
+@pytest.mark.parametrize("html", [
+    "<article class='post tag-cookies'><p>{}</p></article>",
+    "<article class='post has-comments'><p>{}</p></article>",
+    "<main id=search><p>{}</p></main>",
+    "<div class='content no-sidebar'><p>{}</p></div>",
+    "<div class='widget text'><article><p>{}</p></article></div><div id=comments><p>Nice, thanks.</p></div>",
+    "<div class='widget a'><p>{}</p></div><div class=share><p>Share it, now.</p></div>",
+])
+def test_names_do_not_remove_the_article(html):
+    assert html_text.main_text(html.format(SENTENCE)) == SENTENCE
+
+
+def test_comments_in_article_elements_are_left_out():
+    comments = "<div id=comments><article class=comment><p>Nice, thanks.</p></article></div>"
+    assert html_text.main_text(f"<main><article><p>{SENTENCE}</p></article>{comments}</main>") == SENTENCE
+
+
 def test_pages_keep_their_rows(spark):
     rows = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (None, None, None)], "page_id long, url string, html string")
     assert [r["n_chars"] for r in html_text.extract_pages(rows).collect()] == [len(html_text.main_text(PAGE))] * 2 + [0]
