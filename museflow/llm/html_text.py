@@ -6,16 +6,17 @@ share a path and are long and punctuated while menus and labels are not. The
 ratios are smoothed over the page order and fused into one score per path.
 
 If the best path lies in an article or main element, the element decides: its
-text is the content. On other pages the content is what the best path's parent
-and all paths with a fair score hold.
+text is the content. On other pages the content is what the smallest element
+around all paths with a fair score, their headline and their sections holds.
 Names such as "comments" lower a path's score, unless they would take away most
 of the page's text.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pandas as pd
@@ -227,6 +228,30 @@ def path_scores(blocks: list[Block], other: list[bool]) -> dict[tuple[tuple[str,
     return {k: (weight[k] * total / sums[k][2], sums[k][2]) for k, total in fused.items()}
 
 
+def headline(blocks: list[Block], other: list[bool], best: tuple[str, ...]) -> set[tuple[str, ...]]:
+    """Path of the last top heading before the best path's text, or else of the last heading before it."""
+    top = last = None
+    for block, marked in zip(blocks, other):
+        if block.path == best:
+            break
+        tags = HEADINGS.intersection(tags_of(block.path))
+        if tags and not marked:
+            last = block.path
+            top = last if "h1" in tags else top
+    return {top or last} - {None}
+
+
+def sections(blocks: list[Block], other: list[bool], paths: set[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """Paths of punctuated text that differ from one of ``paths`` in classes only, as short sections do."""
+    tags = {tags_of(path) for path in paths}
+    return {b.path for b, marked in zip(blocks, other) if not marked and tags_of(b.path) in tags and _MARK.search(b.text)}
+
+
+def common_element(paths: Iterable[tuple[str, ...]]) -> tuple[str, ...]:
+    """The smallest element that holds the blocks of all paths."""
+    return tuple(commonprefix([path[:-1] for path in paths]))
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: one line per block, in page order; empty if there is none."""
     page = Blocks()
@@ -242,7 +267,9 @@ def main_text(html: str | None) -> str:
     if article_of(best[0]):
         elements = {article_of(path) for path, _ in fair} - {()}
     else:
-        elements = {best[0][:-1]} | {path for path, _ in fair}
+        paths = {path for path, _ in fair}
+        paths |= headline(page.blocks, other, best[0]) | sections(page.blocks, other, paths)
+        elements = {common_element(paths)}
     content = {k for k in scores if (k in fair or not k[1]) and any(k[0][:len(e)] == e for e in elements)}
     return "\n".join(b.text for b, o in zip(page.blocks, other) if (b.path, o) in content)
 

@@ -45,6 +45,17 @@ def test_comments_in_article_elements_are_left_out():
     assert html_text.main_text(f"<main><article><p>{SENTENCE}</p></article>{comments}</main>") == SENTENCE
 
 
+@pytest.mark.parametrize("html, lines", [
+    ("<div class=post><h1>Title</h1><div class=entry><p>{0}</p><p>{0}</p></div></div>", ["Title", SENTENCE, SENTENCE]),
+    ("<div class=post><header><h2>Title</h2></header><div class=entry><p>{0}</p></div></div>", ["Title", SENTENCE]),
+    ("<div class=all><div class=s1><p>{0} {0}</p><p>{0} {0}</p></div><div class=s2><h2>More</h2><p>Short, but here.</p></div></div>",
+     [f"{SENTENCE} {SENTENCE}"] * 2 + ["More", "Short, but here."]),
+])
+def test_headlines_and_sections_stay_without_an_article_element(html, lines):
+    page = "<div class=top><a>Home</a></div>" + html.format(SENTENCE) + "<div class=comments><p>Nice, thanks.</p></div><div>Imprint</div>"
+    assert html_text.main_text(page).split("\n") == lines
+
+
 def test_pages_keep_their_rows(spark):
     rows = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (None, None, None)], "page_id long, url string, html string")
     assert [r["n_chars"] for r in html_text.extract_pages(rows).collect()] == [len(html_text.main_text(PAGE))] * 2 + [0]
