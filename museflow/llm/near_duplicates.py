@@ -11,13 +11,15 @@
 
 Both comparisons grow each group from a member to all that are similar to it
 and never compare two members that are already joined, so thousands of copies
-don't cost all their pairs. Large groups are dealt out as pairs of blocks.
+don't cost all their pairs. A large group is dealt out in blocks that all hold
+the same few members, the hubs, which join the blocks. Only members that this
+leaves apart from the group's largest part meet all others, in pairs of blocks.
 """
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
-from math import comb
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ HASHES = BANDS * BAND_VALUES
 BATCH_HASHES = 16
 MISS_PROBABILITY = 1e-5
 BLOCK_MEMBERS = 512
+HUBS = 4
+TASK_BYTES = 32 << 20
 FILTER_SLOTS = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -166,24 +170,69 @@ def _compare_sets(table: pa.Table) -> pa.Table:
     return _links(pairs)
 
 
-def in_blocks(members: DataFrame, tasks: int) -> DataFrame:
-    """Deal groups (key, id, size) out for comparison: a group of several blocks as all pairs of blocks.
+def around_hubs(members: DataFrame) -> DataFrame:
+    """Deal groups (key, id, size) out in blocks i = j; each block of a large group also gets the group's hubs."""
+    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
+    own = members.select("key", "id", F.pmod(F.xxhash64("id"), blocks).alias("i"))
+    hubs = (F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(HUBS))
+    copies = (
+        members.where(F.col("size") > BLOCK_MEMBERS).groupBy("key", "size").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
+        .select("key", F.explode("hubs").alias("id"), blocks.alias("blocks"))
+        .select("key", "id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("i"))
+    )
+    return own.union(copies).withColumn("j", F.col("i"))
+
 
-    Adds i, j (the pair of blocks) and unit (the task group that compares them).
+def left_apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Large groups that ``components`` (id, component) doesn't join into one, with all their members.
+
+    Adds apart (whether a member is outside the group's largest part) and
+    n_apart (how many are).
     """
-    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    paired = members.withColumn("blocks", blocks).withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    # A block meets itself within its pairs with the others; alone only if there are no others.
+    large = members.where(F.col("size") > BLOCK_MEMBERS).join(components, "id", "left").select(
+        "key", "id", "size", F.coalesce("component", "id").alias("part"))
+    parts = large.groupBy("key", "size", "part").agg(F.count("*").alias("n"))
+    split = parts.groupBy("key", "size").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.max("n").alias("n"))
+    split = split.where("n < size").select("key", "largest", (F.col("size") - F.col("n")).alias("n_apart"))
+    return large.join(split, "key").select("key", "id", "size", (F.col("part") != F.col("largest")).alias("apart"), "n_apart")
+
+
+def in_block_pairs(members: DataFrame) -> DataFrame:
+    """Deal the result of ``left_apart`` out so that each member apart meets all others of its group.
+
+    The members apart fill the first blocks. Every pair of blocks i < j with at
+    least one of them is compared, and a block meets itself within its pairs.
+    """
+    first = F.ceil(F.col("n_apart") / BLOCK_MEMBERS)
+    blocks = first + F.ceil((F.col("size") - F.col("n_apart")) / BLOCK_MEMBERS)
+    own = F.when(F.col("apart"), F.pmod(F.xxhash64("id"), first)).otherwise(first + F.pmod(F.xxhash64("id"), blocks - first))
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("apart"), blocks).otherwise(first) - 1)
     return (
-        paired.where("blocks = 1 or own != other")
-        .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-        .withColumn("unit", F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks)))
-        .drop("blocks", "own", "other", "size")
+        members.select("key", "id", own.alias("own"), F.explode(others).alias("other")).where("own != other")
+        .select("key", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
 
 
+def join_similar(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components (id, component) of the similar pairs within groups (key, id, size).
+
+    ``compare`` gets rows (key, id, i, j) and returns links that join all
+    similar members with the same key, i and j.
+    """
+    found = connected_components(compare(around_hubs(members)))
+    apart = materialize(left_apart(members, found))
+    if apart.isEmpty():
+        return found
+    return connected_components(found.toDF("a", "b").union(compare(in_block_pairs(apart))))
+
+
+def in_task_groups(dealt: DataFrame, row_bytes: float) -> DataFrame:
+    """Add unit, the task group that compares a block or pair of blocks; their number grows with the bytes to compare."""
+    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(tasks, ceil(dealt.count() * row_bytes / TASK_BYTES))
+    return dealt.withColumn("unit", F.pmod(F.xxhash64("key", "i", "j"), F.lit(groups)))
+
+
 def maybe_wanted(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Rows whose ``column`` may occur in ``wanted``, so that a join after this moves few others.
 
@@ -196,25 +245,27 @@ def maybe_wanted(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
 
 def describe_texts(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_shingles, set_key (digest of the set) and signature.
+    """Per row of ``docs`` (doc_id, text): n_bytes, n_shingles, set_key (digest of the set) and signature.
 
     ``text_key``, a hash of the text as it is, tells rows with the same doc_id apart.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(data) for data in utf8_arrays(batch.column("text"))]
+            texts = utf8_arrays(batch.column("text"))
+            sets = [shingles(data) for data in texts]
             signatures = [signature(s) for s in sets]
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "text_key": batch.column("text_key"),
+                "n_bytes": pa.array([len(data) for data in texts], pa.int64()),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_key": pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 "signature": pa.array([s.tobytes() for s in signatures], pa.binary()),
             })
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        describe, "doc_id long, text_key long, n_shingles long, set_key binary, signature binary")
+        describe, "doc_id long, text_key long, n_bytes long, n_shingles long, set_key binary, signature binary")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -227,7 +278,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     with the same smallest doc_id count as linked. A row without doc_id takes
     part but is kept only if nothing else is in its component.
     """
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     described = materialize(describe_texts(docs))
     classes = materialize(
         described.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
@@ -237,17 +287,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = (F.xxhash64(F.lit(i), F.substring("signature", width * i + 1, width)) for i in range(BANDS))
     banded = classes.select("id", F.explode(F.array(*bands)).alias("key"))
     shared = materialize(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
-    candidates = materialize(in_blocks(maybe_wanted(banded, "key", shared).join(shared, "key"), tasks))
-    candidates = candidates.join(maybe_wanted(classes.select("id", "signature"), "id", candidates), "id")
-    likely = candidates.groupBy("unit").applyInArrow(_compare_signatures, LINKS)
+    candidates = materialize(maybe_wanted(banded, "key", shared).join(shared, "key"))
+    signatures = maybe_wanted(classes.select("id", "signature"), "id", candidates)
 
-    groups = connected_components(likely)
+    def compare_signatures(dealt: DataFrame) -> DataFrame:
+        return in_task_groups(dealt, 4 * HASHES).join(signatures, "id").groupBy("unit").applyInArrow(_compare_signatures, LINKS)
+
+    groups = join_similar(candidates, compare_signatures)
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    members = in_blocks(groups.join(sizes, "component").withColumnRenamed("component", "key"), tasks)
+    members = groups.join(sizes, "component").select(F.col("component").alias("key"), "id", "size")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
-    confirmed = members.join(maybe_wanted(texts, "id", groups), "id").groupBy("unit").applyInArrow(_compare_sets, LINKS)
+    texts = maybe_wanted(texts, "id", groups)
+    text_bytes = described.agg(F.avg("n_bytes")).first()[0] or 0
+
+    def compare_texts(dealt: DataFrame) -> DataFrame:
+        return in_task_groups(dealt, text_bytes).join(texts, "id").groupBy("unit").applyInArrow(_compare_sets, LINKS)
 
-    components = connected_components(confirmed)
+    components = join_similar(members, compare_texts)
     labels = (
         classes.select("set_key", "id").join(components, "id", "left")
         .select("set_key", F.coalesce("component", "id").alias("component_id"))

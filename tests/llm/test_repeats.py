@@ -4,6 +4,8 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from museflow.llm import near_duplicates, repeated_bytes, repeated_passages
 
@@ -56,6 +58,22 @@ def test_large_groups_are_compared_in_blocks(copies, monkeypatch):
     assert sorted(near_duplicates.near_duplicates(copies).collect()) == sorted(whole)
 
 
+def test_copies_to_compare_grow_with_the_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 50)
+    dealt = []
+
+    def compare(rows):
+        """Links all ids of a unit, but 7 and 8 only with each other."""
+        dealt.append(rows.count())
+        unit = ["key", "i", "j", F.col("id").isin(7, 8)]
+        return rows.select("id", F.min("id").over(Window.partitionBy(*unit)).alias("least"))
+
+    members = spark.range(3000).select(F.lit(1).cast("long").alias("key"), "id", F.lit(3000).cast("long").alias("size"))
+    found = {r["id"]: r["component"] for r in near_duplicates.join_similar(members, compare).collect()}
+    assert found == {i: 7 if i in (7, 8) else 0 for i in range(3000)}
+    assert sum(dealt) < 3 * 3000  # all pairs of blocks would take 59 copies of each
+
+
 def covered(rows, size):
     """Places of each sequence that a window with an earlier start covers; rows are (order of a start, items)."""
     first = {}
