@@ -4,6 +4,8 @@ import os
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from museflow.sources.tables import table_path
@@ -22,6 +24,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def list_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A list column whose lists are equally long and hold no nulls, as a matrix."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), -1) if len(column) else values.reshape(0, 0)
+
+
 class ChunkCache(dict):
     """Encodings of text chunks that a tokenizer treats on their own, made on first use.
 

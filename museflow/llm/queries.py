@@ -7,8 +7,9 @@ here from what the operators return.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from museflow.llm import bpe_codec, html_text, near_duplicates, packing, personal_data, quality_rules, repeated_bytes, repeated_passages, token_counts, topk_search
+from museflow.llm import bpe_codec, hard_negatives, html_text, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_bytes, repeated_passages, token_counts, topk_search, whitening
 from museflow.llm.chunks import read_columns, tokenizer_file
+from museflow.session import materialize
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +83,35 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("matches", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(digest("matches"), 256).alias("base_sha256"),
                         digest("all_spans").alias("spans"))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, in whole 256ths; every seventh row bears the next label by mistake."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_columns(spark, data_dir, "embeddings", "vec_id", "label", "embedding").select(
+        "vec_id", label.alias("label"), topk_search.scaled_components(F.col("embedding"), 256).alias("v"))
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened components of every embedding, in whole 64ths moved by a million; one row per component."""
+    vectors = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding").select(
+        "vec_id", F.transform(topk_search.scaled_components(F.col("embedding"), 64), lambda x: x + 1_000_000).alias("v"))
+    rows = whitening.usable_rows(vectors)
+    fitted = whitening.fit_whitening(rows, components=32)
+    components = whitening.whiten(rows, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
+    return components.select(
+        "vec_id", (F.col("k") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, fitted.explained)).cast("array<double>"), F.col("k")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents, by checksum of their id, is held out of the learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    measured = materialize(read_columns(spark, data_dir, "documents", "doc_id", "text").select(
+        "doc_id", quality_classifier.text_statistics("text").alias("statistics")))
+    labels = read_columns(spark, data_dir, "labels", "doc_id", "quality").where(~held_out)
+    score = quality_classifier.fit_classifier(measured, labels).score(F.col("statistics"))
+    return measured.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))

@@ -34,10 +34,12 @@ MATCHES = "query_id long, vec_id long, score long"
 def scaled_components(vector: Column, scale: int = 1024) -> Column:
     """floor(scale * x) of each component as array<long>; null for vectors that can't take part.
 
-    These are null vectors, empty ones and those with a null, NaN or infinite component.
+    These are null vectors, empty ones, those with a null, NaN or infinite component, and those that
+    are 2**31 or longer once scaled: the product of any two others fits into 64 bits.
     """
     values = F.transform(vector, lambda x: x.cast("double"))
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (F.size(vector) > 0)
+    usable &= F.aggregate(values, F.lit(0.0), lambda total, x: total + (F.abs(x) * scale + 1) * (F.abs(x) * scale + 1)) < 2.0 ** 62
     return F.when(usable, F.transform(values, lambda x: F.floor(x * scale)))
 
 

@@ -11,7 +11,7 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):
     rng = random.Random(2)
     vectors = {i: [rng.gauss(0, 1) * rng.choice([0.1, 1, 30]) for _ in range(6)] for i in range(300)}
     vectors |= {i: vectors[7] for i in range(300, 330)}  # many equal vectors: ties
-    rows = [(i, v) for i, v in vectors.items()] + [(7, vectors[7]), (900, None), (910, [1.0, None] * 3), (920, [float("nan")] * 6), (None, [1.0] * 6), (930, [])]
+    rows = [(i, v) for i, v in vectors.items()] + [(7, vectors[7]), (900, None), (910, [1.0, None] * 3), (920, [float("nan")] * 6), (None, [1.0] * 6), (930, []), (940, [1e10] * 6)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").select(
         "vec_id", topk_search.scaled_components(F.col("embedding")).alias("v"))
     found = topk_search.top_k(df, F.col("vec_id") % 10 == 0, k=5).collect()
