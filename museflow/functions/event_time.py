@@ -66,31 +66,35 @@ def _iso_values(parts: Column) -> dict:
     }
 
 
-def _iso_struct() -> Column:
+def _iso_struct(zone: str | None) -> Column:
     c = F.col
+    instant = F.timestamp_micros(F.unix_micros(c("_iso_utc")) - c("_iso_offset"))
+    if zone is not None:
+        instant = F.when(c("_iso_kind") == "none", F.to_utc_timestamp("_iso_utc", zone)).otherwise(instant)
     # Calendars start with year 1, though timestamps can hold earlier ones.
     whole = c("_iso_wall").isNotNull() & c("_iso_utc").isNotNull() & c("_iso_offset_ok")
     ok = whole & F.coalesce(F.year("_iso_wall") >= 1, F.lit(False))
     return F.struct(
         ok.alias("ok"),
         F.when(ok, c("_iso_wall")).alias("wall_clock"),
-        F.when(ok, F.timestamp_micros(F.unix_micros(c("_iso_utc")) - c("_iso_offset"))).alias("instant"),
+        F.when(ok, instant).alias("instant"),
         F.when(ok, c("_iso_tod")).alias("tod_micros"),
         F.when(ok, c("_iso_kind")).alias("offset_kind"),
     )
 
 
-def with_event_time(df: DataFrame, text: str, out: str) -> DataFrame:
+def with_event_time(df: DataFrame, text: str, out: str, zone: str | None = None) -> DataFrame:
     """Add struct column ``out`` parsed from string column ``text``.
 
     The struct holds ok, wall_clock (timestamp_ntz), instant (timestamp),
     tod_micros (written time of day in microseconds) and offset_kind ('offset',
     'z' or 'none'). For text that is not a valid date-time, ok is false and
-    every other field is null.
+    every other field is null. A time without an offset is local time in
+    ``zone``, by default UTC.
     """
     staged = df.withColumn("_iso", iso_parts(F.col(text)))
     valued = staged.withColumns(_iso_values(F.col("_iso")))
-    return valued.withColumn(out, _iso_struct()).drop(
+    return valued.withColumn(out, _iso_struct(zone)).drop(
         "_iso", "_iso_wall", "_iso_utc", "_iso_offset_ok", "_iso_offset", "_iso_tod", "_iso_kind"
     )
 

@@ -36,13 +36,15 @@ def annotate_records(
     closes: time = config.CLOSES,
     tolerance: timedelta = config.FUTURE_TOLERANCE,
     keep_document: bool = False,
+    zone: str | None = None,
 ) -> DataFrame:
     """Add every validation column to raw records (one row in, one row out).
 
     Besides ``CHECK_COLUMNS`` the result has ``_is_object``, ``_has_at`` and
     ``_has_val`` (shape of the payload) and, with ``keep_document``, the
     parsed payload ``_doc``. ``as_of`` is the reference time of the future
-    check; None means now.
+    check; None means now. Times written without an offset are local time in
+    ``zone``, by default UTC.
     """
     payload.use_last_key_wins(records.sparkSession)
     parsed = payload.with_document(records)
@@ -70,7 +72,7 @@ def annotate_records(
             payload.is_json_number(F.col("_type_kind")), F.try_variant_get("_type", "$", "double")
         ),
     }))
-    timed = _settle(event_time.with_event_time(scalars, "_at_text", "_t").withColumn(
+    timed = _settle(event_time.with_event_time(scalars, "_at_text", "_t", zone).withColumn(
         "_site_digits", F.regexp_replace("_site_text", r"^0+", "")
     ))
     checked = _reasons(timed, _as_of_column(as_of), opens, closes, tolerance)
@@ -193,15 +195,9 @@ def validate_messages(records: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFra
     return distinct_records(checked.select("msg_id", "reject_reason"), "msg_id", "reject_reason")
 
 
-def valid_events(records: DataFrame, as_of=config.DEFAULT_AS_OF, distinct: bool = True) -> DataFrame:
-    """Valid records as typed events: msg_id, at (instant), site, val, type.
-
-    ``type`` is the request type for help requests and null for ratings. With
-    ``distinct`` the result has one row per msg_id; without, copies of a record
-    stay (for callers that de-duplicate on another key anyway).
-    """
-    checked = annotate_records(records.select("msg_id", "value"), as_of=as_of)
-    typed = checked.select(
+def typed_events(checked: DataFrame) -> DataFrame:
+    """The event columns of ``annotate_records``: msg_id, at (instant), site, val, type and reject_reason."""
+    return checked.select(
         "msg_id",
         F.col("instant").alias("at"),
         F.col("site_value").alias("site"),
@@ -209,6 +205,17 @@ def valid_events(records: DataFrame, as_of=config.DEFAULT_AS_OF, distinct: bool
         F.when(F.col("val_int") == config.REQUEST_VAL, F.col("type_int")).alias("type"),
         "reject_reason",
     )
+
+
+def valid_events(records: DataFrame, as_of=config.DEFAULT_AS_OF, distinct: bool = True, **rules) -> DataFrame:
+    """Valid records as typed events: msg_id, at (instant), site, val, type.
+
+    ``type`` is the request type for help requests and null for ratings. With
+    ``distinct`` the result has one row per msg_id; without, copies of a record
+    stay (for callers that de-duplicate on another key anyway). ``rules`` are
+    further arguments of ``annotate_records``.
+    """
+    typed = typed_events(annotate_records(records.select("msg_id", "value"), as_of=as_of, **rules))
     if distinct:
         typed = distinct_records(typed, "msg_id", "at", "site", "val", "type", "reject_reason")
     return typed.where(F.col("reject_reason").isNull()).drop("reject_reason")

@@ -10,12 +10,14 @@ tables under the session's checkpoint folder and run one step against it.
 """
 
 import logging
+from datetime import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from museflow import config
+from museflow import config, schemas
+from museflow.functions.event_time import utc_date
 from museflow.operators import accounting, keys, transform, validate
 from museflow.plans import feed
 from museflow.plans import store as store_jobs
@@ -36,19 +38,29 @@ class StoreDimensions:
 
 
 def ingest_records(store: MuseumStore, records: DataFrame, as_of=config.DEFAULT_AS_OF,
-                   dims=None, after_append=None, label: str = "batch", marks: dict | None = None,
-                   report=None) -> DataFrame:
+                   dims=None, after_append=None, label: str = "batch", report=None,
+                   quarantine: bool = False, note: str | None = None) -> DataFrame:
     """Validate, transform, grade and load one batch of raw records.
 
     Returns the facts appended (fact_kind, time_at, exhibition_id, button_id,
     surrogate_id). A batch without valid records appends nothing and gets no
     grade. The batch is validated once: its facts, with the records behind each,
     are kept (memory, then disk) for the grading and both appends. ``report``, if
-    given, receives the batch's counts: received, valid, lost and severity.
+    given, receives the batch's counts: received, valid, lost and severity. With
+    ``quarantine``, rejected records are stored with their reason, under the same
+    commit as the facts. A ``note`` is kept with the commit, which is then made
+    even if nothing is new.
     """
     dims = dims or StoreDimensions(store)
+    checked, rejects = None, []
+    if quarantine:
+        # Payloads are kept for rejected records only.
+        checked = validate.annotate_records(records, as_of=as_of).withColumn(
+            "value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
+        rejects = store_jobs.stage_rejects(store, checked.where(F.col("reject_reason").isNotNull()))
+    typed = accounting.typed_checks(checked) if quarantine else accounting.typed_records(records, as_of)
     counted = accounting.counted_facts(
-        accounting.typed_records(records, as_of), dims.exhibitions, dims.rating_levels, dims.request_types
+        typed, dims.exhibitions, dims.rating_levels, dims.request_types
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         totals = accounting.batch_totals(counted)
@@ -56,13 +68,17 @@ def ingest_records(store: MuseumStore, records: DataFrame, as_of=config.DEFAULT_
             report(totals)
         if totals["severity"] is None:
             log.info("%s: no valid record, nothing to load", label)
+            if rejects or note:
+                store.commit(rejects, note=note)
             return store.spark.createDataFrame([], APPENDED_SCHEMA)
         log.log(logging.INFO if totals["severity"] == config.SEVERITY_INFO else logging.WARNING,
                 "%s: %d of %d valid records produced no fact (%s)", label, totals["lost"], totals["valid"], totals["severity"])
         facts = counted.where(F.col("fact_kind").isNotNull()).select(*transform.FACT_KEY)
-        return store_jobs.load_facts(store, facts, after_append=after_append, marks=marks)
+        return store_jobs.load_facts(store, facts, after_append=after_append, note=note, add=rejects)
     finally:
         counted.unpersist()
+        if checked is not None:
+            checked.unpersist()
 
 
 APPENDED_SCHEMA = "fact_kind string, time_at timestamp, exhibition_id int, button_id int, surrogate_id bigint"
@@ -172,24 +188,70 @@ def upsert_daily_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected record with its reason, written to a quarantine table and read back."""
-    path = fresh_folder(spark, "quarantine")
-    write_quarantine(read_records(spark, data_dir), path)
-    return read_quarantine(spark, path)
+    """Every rejected record with its reason, written to a store's quarantine and read back."""
+    store = MuseumStore(spark, fresh_folder(spark, "store"))
+    checked = validate.annotate_records(read_records(spark, data_dir))
+    store.commit(store_jobs.stage_rejects(store, materialize(checked.where(F.col("reject_reason").isNotNull()).select(
+        *schemas.QUARANTINE.fieldNames()))))
+    return store.read("quarantine")
 
 
-def write_quarantine(records: DataFrame, path: str, as_of=config.DEFAULT_AS_OF) -> None:
-    """Write the rejected ones of ``records`` with their reject reason to the folder ``path``."""
-    checked = validate.annotate_records(records, as_of=as_of).where(F.col("reject_reason").isNotNull())
-    cols = ["msg_id", "kafka_partition", "kafka_offset", "broker_ts", "msg_key", "value", "reject_reason"]
-    distinct = validate.distinct_records(checked.select(*cols), *cols)
-    distinct.write.mode("overwrite").partitionBy("reject_reason").parquet(path)
+def replay_quarantine(store: MuseumStore, as_of=config.DEFAULT_AS_OF, dims=None, **rules) -> DataFrame:
+    """Validate the quarantined records again under changed ``rules`` and load the facts of those that pass.
 
+    ``rules`` are arguments of ``validate.annotate_records``, such as opens and
+    closes. Passing records leave the quarantine, whether their facts are new or
+    not; the others stay with the reason that the rules now give. Only days with
+    a record that passes or changes its reason are rewritten, under the same
+    commit as the facts. Returns the facts appended; a second replay has none.
+    """
+    dims = dims or StoreDimensions(store)
+    state = store.commits.latest()
+    held = store.read("quarantine", state).withColumnRenamed("reject_reason", "old_reason")
+    checked = materialize(validate.annotate_records(held, as_of=as_of, **rules))
+    changed = store_jobs.days_of(checked.where(~F.col("reject_reason").eqNullSafe(F.col("old_reason"))), "broker_ts")
+    if not changed:
+        return store.spark.createDataFrame([], APPENDED_SCHEMA)
+    days = F.array(*(F.lit(day) for day in changed))  # never null: every record has a broker time
+    stay = checked.where(F.col("reject_reason").isNotNull() & F.array_contains(days, utc_date(F.col("broker_ts"))))
+    events = validate.typed_events(checked).where(F.col("reject_reason").isNull())
+    facts = materialize(transform.transform_events(events, dims.exhibitions, dims.rating_levels, dims.request_types))
+    return store_jobs.load_facts(store, facts, note="replay quarantine", add=store.write_parts("quarantine", stay),
+                                 drop=state.of("quarantine", set(changed)))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that the feed's rejected records give once opening hours become 08:00 to 20:00."""
+    store = _landed_store(spark, data_dir)
+    ingest_records(store, read_records(spark, data_dir), quarantine=True)
+    return replay_quarantine(store, opens=time(8), closes=time(20))
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantine table: rejected records with their reject reason."""
-    schema = (
-        "msg_id bigint, kafka_partition int, kafka_offset bigint, broker_ts timestamp, "
-        "msg_key string, value binary, reject_reason string"
-    )
-    return spark.read.schema(schema).parquet(path)
+
+def repair_times(store: MuseumStore, records: DataFrame, zone: str, as_of=config.DEFAULT_AS_OF, dims=None) -> DataFrame:
+    """Correct stored facts whose records wrote local time of ``zone`` without an offset, which was read as UTC.
+
+    Returns the keys that the records give under one reading only, with change
+    'removed' (read as UTC) or 'added' (read as local time). Stored rows of
+    removed keys are deleted and added keys appended, with one commit. Only days
+    that hold a removed key are rewritten. Repairing again changes no table.
+    """
+    dims = dims or StoreDimensions(store)
+
+    def facts(**rules) -> DataFrame:
+        events = validate.valid_events(records, as_of=as_of, distinct=False, **rules)
+        return transform.transform_events(events, dims.exhibitions, dims.rating_levels, dims.request_types)
+
+    readings = facts().withColumn("reading", F.lit("removed")).unionByName(facts(zone=zone).withColumn("reading", F.lit("added")))
+    changes = materialize(readings.groupBy(*transform.FACT_KEY).agg(F.min("reading").alias("change"), F.count("*").alias("n"))
+                          .where(F.col("n") == 1).drop("n"))
+    add, drop = store_jobs.stage_deletes(store, changes.where(F.col("change") == "removed"))
+    store_jobs.load_facts(store, changes.where(F.col("change") == "added").drop("change"), note="repair times", add=add, drop=drop)
+    return changes
+
+
+def repair_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's facts stored an hour late in summer, moved to London time in both tables; the keys that changed."""
+    store = _landed_store(spark, data_dir)
+    records = read_records(spark, data_dir)
+    ingest_records(store, records)
+    return repair_times(store, records, "Europe/London")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from museflow import config
 from museflow.functions.event_time import utc_date, utc_hour
-from museflow.operators import constraints, transform, validate
+from museflow.operators import constraints, gaps, transform, validate
 from museflow.plans import feed
 from museflow.sources.tables import Dimensions, bounded_broadcast, read_records, read_table
 
@@ -343,3 +343,23 @@ def reconcile_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_sided.select(
         *FACT_KEY, F.when(F.col("_sides") == 1, "stream_only").otherwise("stored_only").alias("side")
     )
+
+
+def missing_offsets_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of broker offsets that never reached the landed table, to be fetched again."""
+    return gaps.missing_ranges(read_table(spark, data_dir, "kiosk_messages"))
+
+
+def kiosk_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of more than a day in which a kiosk sent nothing, those still going on included."""
+    return gaps.silent_spells(read_table(spark, data_dir, "kiosk_messages"))
+
+
+def exhibition_request_response(spark: SparkSession, data_dir: str, urgent_value: int = 1) -> DataFrame:
+    """Time from each urgent request to the next press at the same exhibition, a measure of how fast staff arrive."""
+    dims = Dimensions(spark, data_dir)
+    urgent = dims.request_types.where(F.col("request_value") == urgent_value).select(
+        F.lit("request").alias("fact_kind"), F.col("request_id").alias("button_id"), F.lit(True).alias("urgent"))
+    facts = stored_facts(spark, data_dir).unionByName(feed.feed_fact_rows(spark, data_dir, dims))
+    return gaps.next_presses(facts.join(urgent, ["fact_kind", "button_id"], "left").withColumn(
+        "asked", F.coalesce("urgent", F.lit(False))))

@@ -1,21 +1,24 @@
 """The museum store: typed Parquet tables in one folder, and the jobs that write them.
 
-Layout under the store root, one folder per table:
+Layout under the store root:
 
 * ``floors``, ``departments``, ``request_types``, ``rating_levels`` and
   ``exhibitions``: small dimension tables, rewritten whole;
-* ``exhibition_ratings`` and ``exhibition_requests``: fact tables partitioned by
-  ``day``, the UTC date of ``time_at``, so that a load only reads the days its
-  batch touches and a rewrite replaces only the days it changes;
-* ``exhibition_rejects`` and ``quarantine``: seed rows and records refused.
+* ``exhibition_ratings``, ``exhibition_requests`` and ``quarantine``: facts and
+  rejected records, in folders by job and UTC day;
+* ``commits``: which of these folders count (see ``plans.daily_tables``), and the
+  highest surrogate id of each fact table;
+* ``exhibition_rejects``: seed rows refused.
 
 Loads are insert-if-absent: a batch's facts are anti-joined with the stored
-keys of the same days, numbered above the stored maximum id and appended. A
-replayed or half-finished batch therefore stores nothing twice.
+keys of the same days, numbered above the highest id and written to new
+folders. Both fact tables change with one commit. A replayed or half-finished
+batch therefore stores nothing twice, and no reader sees half a batch.
 """
 
 import logging
 import uuid
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,7 @@ from pyspark.sql import types as T
 from museflow import config, schemas
 from museflow.functions.event_time import utc_date
 from museflow.operators import constraints, keys, transform
+from museflow.plans.daily_tables import Commit, DailyTables, Part, days_of
 from museflow.session import fresh_folder, materialize
 from museflow.sources.tables import bounded_broadcast, read_table
 
@@ -40,69 +44,32 @@ STORE_SCHEMAS = {
     "exhibitions": schemas.EXHIBITION,
     "exhibition_ratings": schemas.EXHIBITION_RATINGS,
     "exhibition_requests": schemas.EXHIBITION_REQUESTS,
+    "quarantine": schemas.QUARANTINE,
 }
+# Tables in folders by day, with the column that the day is taken from.
+DAILY_TABLES = {"exhibition_ratings": "time_at", "exhibition_requests": "time_at", "quarantine": "broker_ts"}
 # Fact kind -> (table, id column, button column).
 FACT_TABLES = schemas.FACT_TABLES
+FACT_ID = {table: id_col for table, id_col, _ in FACT_TABLES.values()}
 
 
-class MuseumStore:
+class MuseumStore(DailyTables):
     """Typed tables under one root folder (local path or distributed file system URI)."""
 
     def __init__(self, spark: SparkSession, root: str, exhibition_schema: T.StructType = schemas.EXHIBITION):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schemas = dict(STORE_SCHEMAS)
-        self.schemas["exhibitions"] = exhibition_schema
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared columns (the fact partition column is dropped)."""
-        schema = self.schemas[name]
-        if name in FACTS:
-            full = T.StructType(list(schema.fields) + [T.StructField("day", T.DateType(), True)])
-            return self.spark.read.schema(full).parquet(self.path(name)).select(*schema.fieldNames())
-        return self.spark.read.schema(schema).parquet(self.path(name))
-
-    def read_partitioned(self, name: str) -> DataFrame:
-        """A fact table with its declared columns plus the ``day`` partition column."""
-        schema = self.schemas[name]
-        full = T.StructType(list(schema.fields) + [T.StructField("day", T.DateType(), True)])
-        return self.spark.read.schema(full).parquet(self.path(name))
-
-    def read_days(self, name: str, days: DataFrame) -> DataFrame:
-        """Fact rows of the given UTC days only (partition pruning)."""
-        return only_days(self.read_partitioned(name), days).select(*self.schemas[name].fieldNames())
+        super().__init__(spark, root, STORE_SCHEMAS | {"exhibitions": exhibition_schema}, DAILY_TABLES)
+
+    def read(self, name: str, state: Commit | None = None) -> DataFrame:
+        """A table with its declared columns; ``state`` picks an earlier commit of the daily tables."""
+        if name in DAILY_TABLES:
+            return self.read_parts(name, (state or self.commits.latest()).of(name))
+        return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
 
     def write_dimension(self, name: str, df: DataFrame) -> None:
         """Replace a dimension table whole."""
         cols = self.schemas[name].fieldNames()
         df.select(*cols).write.mode("overwrite").parquet(self.path(name))
 
-    def append_facts(self, name: str, df: DataFrame) -> None:
-        """Append rows, range-partitioned on (day, time_at) so each task writes few day folders."""
-        cols = self.schemas[name].fieldNames()
-        dated = df.select(*cols, utc_date(F.col("time_at")).alias("day"))
-        dated.repartitionByRange("day", "time_at").write.mode("append").partitionBy("day").parquet(self.path(name))
-
-    def replace_fact_days(self, name: str, df: DataFrame) -> None:
-        """Overwrite only the day partitions present in ``df``."""
-        cols = self.schemas[name].fieldNames()
-        (
-            df.select(*cols, utc_date(F.col("time_at")).alias("day"))
-            .hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day").parquet(self.path(name))
-        )
-
-    def empty_facts(self, name: str) -> None:
-        """Replace a fact table by an empty one with the declared columns."""
-        schema = self.schemas[name]
-        empty = self.spark.createDataFrame([], schema)
-        empty.select(*schema.fieldNames(), F.lit(None).cast("date").alias("day")).write.mode(
-            "overwrite"
-        ).partitionBy("day").parquet(self.path(name))
-
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
@@ -111,13 +78,7 @@ class MuseumStore:
         for name in DIMENSIONS:
             empty = self.spark.createDataFrame([], self.schemas[name])
             empty.write.mode("overwrite").parquet(self.path(name))
-        for name in FACTS:
-            self.empty_facts(name)
-
-
-def only_days(partitioned: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows of the ``day`` partitions listed in ``days``; other partitions are pruned when the join runs."""
-    return partitioned.join(days, "day", "left_semi")
+        self.commit(drop=self.commits.latest().parts, highest_ids=dict.fromkeys(FACTS, 0), note="create tables")
 
 
 def import_landed(spark: SparkSession, data_dir: str, root: str) -> MuseumStore:
@@ -129,8 +90,12 @@ def import_landed(spark: SparkSession, data_dir: str, root: str) -> MuseumStore:
     store = MuseumStore(spark, root, exhibition_schema=schemas.EXHIBITION_SEED)
     for name in DIMENSIONS:
         store.write_dimension(name, read_table(spark, data_dir, name))
-    for name in FACTS:
-        store.append_facts(name, read_table(spark, data_dir, name))
+    landed = {kind: read_table(spark, data_dir, table) for kind, (table, _, _) in FACT_TABLES.items()}
+    store.commit(
+        add=[p for kind, rows in landed.items() for p in store.write_parts(FACT_TABLES[kind][0], rows)],
+        highest_ids={FACT_TABLES[kind][0]: keys.max_id(rows, FACT_TABLES[kind][1]) for kind, rows in landed.items()},
+        note="landed tables",
+    )
     return store
 
 
@@ -183,60 +148,50 @@ def seed_dimensions(spark: SparkSession, data_dir: str, root: str,
 
 def reset_facts(store: MuseumStore) -> DataFrame:
     """Empty both fact tables (ids restart at 1); return row counts of every table."""
-    for name in FACTS:
-        store.empty_facts(name)
+    state = store.commits.latest()
+    store.commit(drop=[p for name in FACTS for p in state.of(name)], highest_ids=dict.fromkeys(FACTS, 0), note="reset facts")
     counts = [(name, store.row_count(name)) for name in (*FACTS, *DIMENSIONS)]
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def batch_days(rows: DataFrame, time: str = "time_at") -> DataFrame:
-    """The UTC days a batch touches, one row each."""
-    return rows.select(utc_date(F.col(time)).alias("day")).where(F.col("day").isNotNull()).distinct()
-
-
-def load_kind(store: MuseumStore, facts: DataFrame, kind: str, marks: dict | None = None) -> DataFrame:
-    """Append one kind's new facts; return the rows appended with their new ids.
+def stage_facts(store: MuseumStore, facts: DataFrame, kind: str) -> tuple[DataFrame, list[Part], dict[str, int]]:
+    """Write one kind's new facts to new folders: the rows with their ids, their parts and the highest id then.
 
     ``facts`` has time_at, exhibition_id and button_id (distinct). Facts with a
-    null time are refused (logged, never appended). Stored keys of the batch's
-    days are skipped and new rows are numbered above the stored maximum id.
-    The numbered rows are checkpointed before the append, so the append (and
-    any retry of it) writes exactly the rows computed against the table as it
-    was, and the returned rows do not change once the table has grown.
-
-    ``marks`` (fact kind -> largest stored id) lets a long-running writer that
-    is the table's only writer skip re-reading the maximum; it is updated.
+    null time are refused (logged, never stored). Stored keys of the batch's
+    days are skipped. The numbered rows are checkpointed before they are
+    written, so a retried task writes exactly the same rows.
     """
     table, id_col, button_col = FACT_TABLES[kind]
-    refused = facts.where(F.col("time_at").isNull()).count()
-    if refused:
-        log.warning("%s: refused %d facts without a time", table, refused)
+    days = days_of(facts)
+    if None in days:
+        log.warning("%s: refused %d facts without a time", table, facts.where(F.col("time_at").isNull()).count())
     timed = facts.where(F.col("time_at").isNotNull())
-    days = batch_days(timed)
-    stored = store.read_partitioned(table)
-    if marks is not None and kind in marks:
-        start = marks[kind]
-    else:
-        start = keys.max_id(stored, id_col)
-    fresh = keys.new_rows_only(timed, only_days(stored, days), "button_id", button_col)
+    state = store.commits.latest()
+    start = state.highest_ids.get(table, 0)
+    if not days:
+        return store.spark.createDataFrame([], store.schemas[table]), [], {table: start}
+    fresh = keys.new_rows_only(timed, store.read_parts(table, state.of(table, set(days))), "button_id", button_col)
     numbered = materialize(keys.assign_surrogate_keys(
         fresh.select("time_at", "exhibition_id", F.col("button_id").alias(button_col)),
         ["time_at", "exhibition_id", button_col], id_col, start,
     ))
-    store.append_facts(table, numbered)
-    if marks is not None:
-        marks[kind] = start + numbered.count()
-    return numbered
+    parts = store.write_parts(table, numbered)
+    return numbered, parts, {table: start + sum(p.rows for p in parts)}
 
 
 def load_ratings(store: MuseumStore, rating_facts: DataFrame) -> DataFrame:
     """Append new (time_at, exhibition_id, rating_id) facts; returns the appended rows."""
-    return load_kind(store, rating_facts.withColumnRenamed("rating_id", "button_id"), "rating")
+    appended, parts, highest = stage_facts(store, rating_facts.withColumnRenamed("rating_id", "button_id"), "rating")
+    store.commit(parts, highest_ids=highest, note="load ratings")
+    return appended
 
 
 def load_requests(store: MuseumStore, request_facts: DataFrame) -> DataFrame:
     """Append new (time_at, exhibition_id, request_id) facts; returns the appended rows."""
-    return load_kind(store, request_facts.withColumnRenamed("request_id", "button_id"), "request")
+    appended, parts, highest = stage_facts(store, request_facts.withColumnRenamed("request_id", "button_id"), "request")
+    store.commit(parts, highest_ids=highest, note="load requests")
+    return appended
 
 
 def appended_as_facts(appended: DataFrame, kind: str) -> DataFrame:
@@ -247,20 +202,35 @@ def appended_as_facts(appended: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def load_facts(store: MuseumStore, facts: DataFrame, after_append=None, marks: dict | None = None) -> DataFrame:
-    """Load a batch's facts (fact_kind, time_at, exhibition_id, button_id): ratings, then requests.
+def load_facts(store: MuseumStore, facts: DataFrame, after_append=None, note: str | None = None,
+               add: Iterable[Part] = (), drop: Iterable[Part] = ()) -> DataFrame:
+    """Load a batch's facts (fact_kind, time_at, exhibition_id, button_id) into both fact tables with one commit.
 
     Returns the appended rows with fact_kind and surrogate_id. ``after_append``,
-    if given, is called with the kind after each table's append.
+    if given, is called with the kind after each table's rows are written, before
+    the commit. ``add`` and ``drop`` are further parts that change with it.
     """
-    out = []
+    appended, parts, highest = [], list(add), {}
     for kind in config.FACT_KINDS:
         part = facts.where(F.col("fact_kind") == kind).select("time_at", "exhibition_id", "button_id")
-        appended = load_kind(store, part, kind, marks)
-        out.append(appended_as_facts(appended, kind))
+        rows, written, top = stage_facts(store, part, kind)
+        appended.append(appended_as_facts(rows, kind))
+        parts += written
+        highest |= top
         if after_append is not None:
             after_append(kind)
-    return out[0].unionByName(out[1])
+    drop = list(drop)
+    if parts or drop or note:
+        store.commit(parts, drop, highest, note)
+    return appended[0].unionByName(appended[1])
+
+
+def stage_rejects(store: MuseumStore, rejected: DataFrame) -> list[Part]:
+    """Write the records (with reject_reason) that the quarantine doesn't hold yet to new folders."""
+    columns = schemas.QUARANTINE.fieldNames()
+    known = store.read_days("quarantine", days_of(rejected, "broker_ts")).select("msg_id")
+    fresh = rejected.select(*columns).dropDuplicates(["msg_id"]).join(known, "msg_id", "left_anti")
+    return store.write_parts("quarantine", fresh)
 
 
 def stage_batch(store: MuseumStore, rating_facts: DataFrame) -> DataFrame:
@@ -282,27 +252,62 @@ def stage_batch(store: MuseumStore, rating_facts: DataFrame) -> DataFrame:
     return staged
 
 
+def stage_deletes(store: MuseumStore, facts: DataFrame) -> tuple[list[Part], list[Part]]:
+    """Rewrite the days that hold ``facts`` (keys with fact_kind) without them: parts to add and to drop."""
+    state, add, drop = store.commits.latest(), [], []
+    for kind, (table, _, button_col) in FACT_TABLES.items():
+        gone = facts.where(F.col("fact_kind") == kind).select("time_at", "exhibition_id", F.col("button_id").alias(button_col))
+        candidates = state.of(table, set(days_of(gone)))
+        stored = store.read_parts(table, candidates)
+        old = [p for p in candidates if p.day in set(days_of(stored.join(gone, gone.columns, "left_semi")))] if candidates else []
+        if old:
+            add += store.write_parts(table, store.read_parts(table, old).join(gone, gone.columns, "left_anti"))
+            drop += old
+    return add, drop
+
+
 def repair_fact_duplicates(store: MuseumStore) -> DataFrame:
     """Keep, per natural key with a time, only the row with the smallest id.
 
-    Repeated keys are found with a hash aggregation; only the day partitions
-    holding one are rewritten (rows without a time sit in their own partition
-    and are all kept). Returns the rows of both tables after the repair.
+    Repeated keys are found with a hash aggregation; only the days holding one
+    are read again and rewritten, in both tables with one commit. Rows without
+    a time are all kept. Returns the rows of both tables after the repair.
     """
-    out = []
-    for kind in config.FACT_KINDS:
-        table, id_col, button_col = FACT_TABLES[kind]
+    state, add, drop = store.commits.latest(), [], []
+    for table, id_col, button_col in FACT_TABLES.values():
         key = ["time_at", "exhibition_id", button_col]
-        stored = store.read_partitioned(table)
-        timed = stored.where(F.col("time_at").isNotNull())
-        repeated_days = materialize(
-            timed.groupBy("day", *key).count().where(F.col("count") > 1).select("day").distinct())
-        if not repeated_days.isEmpty():
-            kept = only_days(timed, repeated_days).groupBy(*key).agg(F.min(id_col).alias(id_col)).select(id_col, *key)
-            # Materialise before overwriting the files the plan reads.
-            store.replace_fact_days(table, materialize(kept))
-        out.append(appended_as_facts(store.read(table), kind))
-    return out[0].unionByName(out[1]).select("fact_kind", "surrogate_id", "time_at", "exhibition_id", "button_id")
+        timed = store.read(table, state).where(F.col("time_at").isNotNull())
+        days = days_of(timed.groupBy(*key).count().where(F.col("count") > 1))
+        if days:
+            old = state.of(table, set(days))
+            kept = store.read_parts(table, old).groupBy(*key).agg(F.min(id_col).alias(id_col))
+            add += store.write_parts(table, kept)
+            drop += old
+    if drop:
+        store.commit(add, drop, note="repair duplicates")
+    parts = [appended_as_facts(store.read(table), kind) for kind, (table, _, _) in FACT_TABLES.items()]
+    return parts[0].unionByName(parts[1]).select("fact_kind", "surrogate_id", "time_at", "exhibition_id", "button_id")
+
+
+def compact_facts(store: MuseumStore, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the small files of each day, in both fact tables with one commit (see ``DailyTables.stage_merge``).
+
+    Returns fact_kind, day, rows and files for every day (null: rows without a time).
+    """
+    state = store.commits.latest()
+    merged = [store.stage_merge(table, state.of(table), target_bytes) for table in FACTS]
+    add, drop = ([p for pair in merged for p in pair[k]] for k in (0, 1))
+    if drop:
+        store.commit(add, drop, note="compact")
+    return fact_files(store)
+
+
+def fact_files(store: MuseumStore) -> DataFrame:
+    """Rows and data files of both fact tables by day, as the latest commit has them."""
+    state = store.commits.latest()
+    parts = [(kind, p.day, p.rows, p.files) for kind, (table, _, _) in FACT_TABLES.items() for p in state.of(table)]
+    listed = store.spark.createDataFrame(parts, "fact_kind string, day date, rows bigint, files bigint")
+    return listed.groupBy("fact_kind", "day").agg(F.sum("rows").alias("rows"), F.sum("files").alias("files"))
 
 
 def export_facts_by_day(store: MuseumStore, out_dir: str) -> DataFrame:
@@ -341,7 +346,7 @@ def upsert_daily_rating_summary(store: MuseumStore, summary_path: str, appended_
     The summary is partitioned by day; a day is recomputed from the stored
     ratings of that day only, so merging the same batch twice changes nothing.
     """
-    days = batch_days(appended_ratings)
+    days = days_of(appended_ratings)
     levels = bounded_broadcast(store.read("rating_levels"))
     fresh = materialize(daily_rating_summary(store.read_days("exhibition_ratings", days), levels))
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(summary_path)

@@ -12,6 +12,9 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType(), True),
 ])
 
+# Rejected records are kept with the first rule that they break.
+QUARANTINE = T.StructType([*RECORD_SCHEMA.fields, T.StructField("reject_reason", T.StringType(), True)])
+
 FLOORS = T.StructType([
     T.StructField("floor_id", T.IntegerType(), True),
     T.StructField("floor_name", T.StringType(), True),

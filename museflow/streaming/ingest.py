@@ -2,7 +2,7 @@
 
 The stream's sink is ``foreachBatch``: each batch runs the same insert-if-absent
 load as the batch job. Spark records the batch's offsets in the checkpoint only
-after the function returns, that is after both appends; a batch interrupted
+after the function returns, that is after the commit of both appends; a batch interrupted
 part-way is replayed on restart, and the anti-join against stored keys makes
 the replay store nothing twice.
 """
@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from museflow import config
 from museflow.operators import accounting
-from museflow.operators.keys import max_id
-from museflow.plans.ingest import StoreDimensions, ingest_records, write_quarantine
+from museflow.plans.ingest import StoreDimensions, ingest_records
 from museflow.plans.store import FACT_TABLES, MuseumStore
 from museflow.session import materialize
 from museflow.sources.tables import bounded_broadcast
@@ -55,29 +54,23 @@ class KioskIngest:
     """The per-batch ingest step, for use with ``foreachBatch``."""
 
     def __init__(self, store: MuseumStore, dims, as_of=config.DEFAULT_AS_OF, after_append=None,
-                 batch_log: str | None = None, quarantine: str | None = None):
+                 batch_log: str | None = None, quarantine: bool = False):
         self.store = store
         self.dims = dims
         self.as_of = as_of
         self.after_append = after_append
         self.batch_log = batch_log
         self.quarantine = quarantine
-        # Largest id per fact kind, read from the tables by the first batch of
-        # this run and advanced by each append (this query is the only writer).
-        self.marks = {}
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         after = None
         if self.after_append is not None:
             def after(kind):
                 self.after_append(batch_id, kind)
-        if self.quarantine is not None:
-            # A folder per batch: a replay rewrites its own rejected records only.
-            write_quarantine(batch_df, f"{self.quarantine}/batch_id={batch_id}", self.as_of)
         stats = {}
         ingest_records(
             self.store, batch_df, as_of=self.as_of, dims=self.dims, after_append=after,
-            label=f"batch {batch_id}", marks=self.marks, report=stats.update,
+            label=f"batch {batch_id}", report=stats.update, quarantine=self.quarantine,
         )
         if self.batch_log is not None and stats:
             entry = self.store.spark.createDataFrame(
@@ -94,13 +87,12 @@ def read_batch_log(spark: SparkSession, path: str) -> DataFrame:
 
 def start_ingest(records: DataFrame, store: MuseumStore, checkpoint: str, trigger: dict | None = None,
                  as_of=config.DEFAULT_AS_OF, after_append=None, batch_log: str | None = None,
-                 quarantine: str | None = None) -> StreamingQuery:
+                 quarantine: bool = False) -> StreamingQuery:
     """Start the continuous ingest of a record stream into ``store``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every
-    5 seconds). Dimensions are read once, now. ``quarantine`` names a table that
-    keeps every rejected record with its reason (see ``plans.ingest.read_quarantine``).
-    Stop the stream before the fact tables are reset: it remembers the largest id.
+    5 seconds). Dimensions are read once, now. With ``quarantine``, the store's
+    quarantine keeps every rejected record once, with its reason.
     """
     ingest = KioskIngest(store, SnapshotDimensions(StoreDimensions(store)), as_of, after_append, batch_log, quarantine)
     writer = (
@@ -113,8 +105,9 @@ def start_ingest(records: DataFrame, store: MuseumStore, checkpoint: str, trigge
 
 
 def id_marks(store: MuseumStore) -> dict:
-    """Largest stored surrogate id per fact kind (0 for an empty table)."""
-    return {kind: max_id(store.read(t), idc) for kind, (t, idc, _) in FACT_TABLES.items()}
+    """Largest surrogate id given so far per fact kind (0 for an empty table)."""
+    highest = store.commits.latest().highest_ids
+    return {kind: highest.get(table, 0) for kind, (table, _, _) in FACT_TABLES.items()}
 
 
 def appended_since(store: MuseumStore, marks: dict) -> DataFrame:
@@ -130,7 +123,7 @@ def appended_since(store: MuseumStore, marks: dict) -> DataFrame:
 
 def run_until_caught_up(records: DataFrame, store: MuseumStore, checkpoint: str,
                         as_of=config.DEFAULT_AS_OF, after_append=None, batch_log: str | None = None,
-                        quarantine: str | None = None) -> None:
+                        quarantine: bool = False) -> None:
     """Process every record available now, then stop (``availableNow`` trigger)."""
     query = start_ingest(records, store, checkpoint, {"availableNow": True}, as_of, after_append, batch_log, quarantine)
     query.awaitTermination()

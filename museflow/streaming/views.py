@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from museflow import config, schemas
-from museflow.functions.event_time import utc_date, utc_hour_start
+from museflow.functions.event_time import utc_hour_start
 from museflow.operators import transform, validate
-from museflow.plans.store import batch_days, only_days
+from museflow.plans.daily_tables import DailyTables, Part, days_of
 from museflow.session import materialize
 
 FACT_KEY = list(transform.FACT_KEY)
@@ -42,10 +42,10 @@ def enriched_events(records: DataFrame, dims, as_of=config.DEFAULT_AS_OF) -> Dat
 class OnceTable:
     """A table that micro-batches append to, holding each key once however late or often it arrives.
 
-    Rows lie in folders by batch and UTC day. A batch is compared with the same
-    days of all other batches: there is no lateness bound, no order in which
-    records must arrive, and no state in memory. A replayed batch finds the
-    same rows new again and rewrites only its own folder.
+    A batch is compared with the same UTC days of all other batches and opens no
+    other folder: there is no lateness bound, no order in which records must
+    arrive, and no state in memory. A replayed batch finds the same rows new
+    again and replaces only what it stored before.
     """
 
     def __init__(self, path: str, schema: T.StructType, key: list[str], time: str):
@@ -53,27 +53,40 @@ class OnceTable:
         self.schema = schema
         self.key = key
         self.time = time
+        self._tables = None
 
     def start(self, spark: SparkSession) -> None:
-        """Create the table unless it exists."""
-        empty = spark.createDataFrame([], T.StructType(self.schema.fields + [T.StructField("day", T.DateType())]))
-        empty.write.mode("ignore").partitionBy("day").parquet(f"{self.path}/batch_id=-1")
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        partitions = [T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
-        return spark.read.schema(T.StructType(self.schema.fields + partitions)).parquet(self.path)
+        """Open the table; one that exists keeps its rows."""
+        self._tables = DailyTables(spark, self.path, {"rows": self.schema}, {"rows": self.time})
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark).select(*self.schema.fieldNames())
+        return self._tables.read_parts("rows", self._tables.commits.latest().of("rows"))
+
+    def _of_batch(self, part: Part, batch_id: int) -> bool:
+        return f"/batch{batch_id}-" in part.path
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's rows whose key no other batch holds; returns them, checkpointed."""
-        dated = rows.select(*self.schema.fieldNames()).dropDuplicates(self.key).withColumn("day", utc_date(F.col(self.time)))
-        others = only_days(self._stored(rows.sparkSession).where(F.col("batch_id") != batch_id), batch_days(rows, self.time))
-        known = others.select(*(F.col(c).alias(f"_{c}") for c in self.key))
-        fresh = materialize(dated.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.key], "left_anti"))
-        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/batch_id={batch_id}")
-        return fresh.drop("day")
+        state = self._tables.commits.latest()
+        own = [p for p in state.parts if self._of_batch(p, batch_id)]
+        others = [p for p in state.of("rows", set(days_of(rows, self.time))) if p not in own]
+        known = self._tables.read_parts("rows", others).select(*(F.col(c).alias(f"_{c}") for c in self.key))
+        distinct = rows.select(*self.schema.fieldNames()).dropDuplicates(self.key)
+        fresh = materialize(distinct.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.key], "left_anti"))
+        self._tables.commit(self._tables.write_parts("rows", fresh, f"batch{batch_id}"), own)
+        return fresh
+
+    def merge(self, target_bytes: int = 128 << 20) -> None:
+        """Merge the small files of finished batches, between batches or while the stream is stopped.
+
+        The newest batch stays apart, because it may yet be replayed.
+        """
+        state = self._tables.commits.latest()
+        batches = [int(p.path.split("/batch")[-1].split("-")[0]) for p in state.parts if "/batch" in p.path.removeprefix(self.path)]
+        finished = [p for p in state.parts if not self._of_batch(p, max(batches, default=-1))]
+        add, drop = self._tables.stage_merge("rows", finished, target_bytes)
+        if drop:
+            self._tables.commit(add, drop, note="merge")
 
 
 def distinct_records(path: str) -> OnceTable:
@@ -161,11 +174,11 @@ class WindowCounts(RunningCounts):
 class UrgentAlerts:
     """Keeps one alert per urgent help request (time_at, exhibition_id) with its first record.
 
-    The alerts table is partitioned by day; a batch rewrites only the days it
-    touches, folding in its requests' smallest msg_id.
+    Each batch writes the alerts of its own records, which a replay of the
+    batch rewrites; reading folds them into one per request.
     """
 
-    SCHEMA = "time_at timestamp, exhibition_id int, exhibition_name string, floor_name string, first_msg_id bigint, day date"
+    SCHEMA = "time_at timestamp, exhibition_id int, exhibition_name string, floor_name string, first_msg_id bigint"
 
     def __init__(self, dims, alerts_path: str, as_of=config.DEFAULT_AS_OF, urgent_value: int = 1):
         self.dims = dims
@@ -174,31 +187,23 @@ class UrgentAlerts:
         self.urgent_value = urgent_value
 
     def start(self, spark: SparkSession) -> None:
-        spark.createDataFrame([], self.SCHEMA).write.mode("overwrite").partitionBy("day").parquet(self.alerts_path)
+        """Create the alerts table unless it exists."""
+        spark.createDataFrame([], self.SCHEMA).write.mode("ignore").parquet(f"{self.alerts_path}/batch_id=-1")
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        resolved = resolved_events(batch_df, self.dims, self.as_of).where(F.col("fact_kind") == "request")
+        requests = resolved_events(batch_df, self.dims, self.as_of).where(F.col("fact_kind") == "request")
         urgent_ids = self.dims.request_types.where(F.col("request_value") == self.urgent_value).select(
             F.col("request_id").alias("button_id")
         )
-        urgent = resolved.join(urgent_ids, "button_id", "left_semi")
-        names = self.dims.exhibitions.select(
-            F.col("exhibition_id").alias("_e"), F.col("floor_name").alias("_floor")
-        )
-        candidates = materialize(urgent.groupBy("time_at", "exhibition_id").agg(
-            F.min("msg_id").alias("first_msg_id"), F.first("exhibition_name").alias("exhibition_name")
-        ).join(names, F.col("exhibition_id") == F.col("_e"), "left").select(
-            "time_at", "exhibition_id", "exhibition_name", F.col("_floor").alias("floor_name"), "first_msg_id",
-            utc_date(F.col("time_at")).alias("day"),
-        ))
-        days = batch_days(candidates)
-        current = only_days(spark.read.schema(self.SCHEMA).parquet(self.alerts_path), days)
-        merged = materialize(current.unionByName(candidates).groupBy("time_at", "exhibition_id").agg(
-            F.min("first_msg_id").alias("first_msg_id"),
-            F.first("exhibition_name", ignorenulls=True).alias("exhibition_name"),
-            F.first("floor_name", ignorenulls=True).alias("floor_name"),
-        ).withColumn("day", utc_date(F.col("time_at"))))
-        merged.select(*[f.split()[0] for f in self.SCHEMA.split(", ")]).hint("rebalance", "day").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("day").parquet(self.alerts_path)
+        names = self.dims.exhibitions.select("exhibition_id", "floor_name")
+        alerts = requests.join(urgent_ids, "button_id", "left_semi").groupBy("time_at", "exhibition_id", "exhibition_name").agg(
+            F.min("msg_id").alias("first_msg_id")).join(names, "exhibition_id", "left")
+        alerts.select(*(f.split()[0] for f in self.SCHEMA.split(", "))).write.mode("overwrite").parquet(
+            f"{self.alerts_path}/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One alert per urgent request over all batches."""
+        alerts = spark.read.schema(self.SCHEMA).parquet(self.alerts_path)
+        first = F.min(F.struct("first_msg_id", "exhibition_name", "floor_name")).alias("first")
+        return alerts.groupBy("time_at", "exhibition_id").agg(first).select(
+            "time_at", "exhibition_id", "first.exhibition_name", "first.floor_name", "first.first_msg_id")

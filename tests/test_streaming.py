@@ -119,10 +119,9 @@ def test_every_record_and_event_arrives_once(spark, small_dir, landing):
 
 def test_ingest_keeps_reject_reasons(spark, small_dir, landing):
     store = store_jobs.import_landed(spark, small_dir, fresh_folder(spark, "test-store"))
-    path = fresh_folder(spark, "test-quarantine")
-    ingest.run_until_caught_up(stream(spark, landing), store, fresh_folder(spark, "test-cp"), quarantine=path)
+    ingest.run_until_caught_up(stream(spark, landing), store, fresh_folder(spark, "test-cp"), quarantine=True)
     expected = batch_ingest.quarantine_rejected_messages(spark, small_dir).select("msg_id", "reject_reason")
-    got = batch_ingest.read_quarantine(spark, path).select("msg_id", "reject_reason").distinct()
+    got = store.read("quarantine").select("msg_id", "reject_reason")
     assert got.count() == expected.count() > 0 and got.exceptAll(expected).isEmpty()
 
 
