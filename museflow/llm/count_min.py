@@ -1,111 +1,79 @@
-"""A count-min sketch of 64-bit keys, built per partition and merged block by block.
-
-The sketch never underestimates: a key that it counts once occurs once. Counts
-stop at two, which is all that a search for repeats needs.
+"""A count-min sketch of 64-bit keys, counted per batch of documents and merged slice by slice.
+
+The sketch never underestimates: a key that it counts once occurs once. It has
+2**32 cells per slice and as many slices as the input needs, so the share of
+single keys that look repeated stays next to nothing however much text there
+is. Only cells that were hit are stored, and no task or executor holds more
+than one slice: batches learn from the slices which of their own cells were
+hit again.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from museflow.llm.word_hashes import utf8_arrays
-
-# Cells per sketch row, as powers of two. Beyond the upper one the sketch fills up and more keys look
-# repeated; results that are checked exactly afterwards stay the same.
-LEAST_CELL_BITS, MOST_CELL_BITS = 20, 28
-SKETCH_ROWS = 2
-BLOCK_BITS = 16  # cells travel as 16-bit positions within blocks
-BLOCKS_PER_GROUP = 64
-FLUSH_KEYS = 1 << 22
-
-
-def sketch_cells(keys: np.ndarray, row: int, cell_bits: int) -> np.ndarray:
-    """Cell of each window in one sketch row; the two rows use different bits of the hash."""
-    return (keys >> np.uint64(32 * row)) & np.uint64((1 << cell_bits) - 1)
-
-
-def _counted_blocks(keys: np.ndarray, cell_bits: int) -> Iterator[pa.RecordBatch]:
-    """The sketch of some keys: per row and block, positions counted once and positions counted more often."""
-    for row in range(SKETCH_ROWS):
-        cells, counts = np.unique(sketch_cells(keys, row, cell_bits), return_counts=True)
-        blocks = (cells >> np.uint64(BLOCK_BITS)).astype(np.int64)
-        places = cells.astype(np.uint16)
-        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-        ends = np.append(starts[1:], len(cells))
-        once = [places[a:b][counts[a:b] == 1].tobytes() for a, b in zip(starts, ends)]
-        more = [places[a:b][counts[a:b] > 1].tobytes() for a, b in zip(starts, ends)]
-        yield pa.record_batch({
-            "sketch_row": pa.array(np.full(len(starts), row, np.int32)), "block": pa.array(blocks[starts]),
-            "once": pa.array(once, pa.binary()), "more": pa.array(more, pa.binary()),
-        })
 
+from museflow.llm.word_hashes import mix
+
+CELL_BITS = 32
+
+
+def _cells(keys: np.ndarray, n_slices: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slice and cell of each key."""
+    spread = mix(keys)  # keys may be the least of many hashes, and so far from even
+    return (spread & np.uint64((1 << 32) - 1)) % np.uint64(n_slices), (spread >> np.uint64(32)) & np.uint64((1 << CELL_BITS) - 1)
 
-def _merge_blocks(table: pa.Table) -> pa.Table:
-    """Add up the partial counts of each block; one bit per cell says whether it reached two."""
-    merged: dict[tuple[int, int], np.ndarray] = {}
-    for r in table.to_pylist():
-        counts = merged.setdefault((r["sketch_row"], r["block"]), np.zeros(1 << BLOCK_BITS, np.uint8))
-        once, more = np.frombuffer(r["once"], np.uint16), np.frombuffer(r["more"], np.uint16)
-        counts[once] = np.minimum(counts[once] + 1, 2)
-        counts[more] = 2
-    return pa.table({
-        "sketch_row": pa.array([k[0] for k in merged], pa.int32()), "block": pa.array([k[1] for k in merged], pa.int64()),
-        "repeated": pa.array([np.packbits(c > 1).tobytes() for c in merged.values()], pa.binary()),
-    })
-
-
-def _repeated_cells(docs: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], cell_bits: int) -> np.ndarray:
-    """Bitmaps of the cells that all keys of ``docs`` together hit at least twice."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            for data in utf8_arrays(batch.column("text")):
-                waiting.append(keys_of(data))
-                size += len(waiting[-1])
-                if size >= FLUSH_KEYS:
-                    yield from _counted_blocks(np.concatenate(waiting), cell_bits)
-                    waiting, size = [], 0
-        if size:
-            yield from _counted_blocks(np.concatenate(waiting), cell_bits)
-
-    counted = docs.select("text").mapInArrow(count, "sketch_row int, block long, once binary, more binary")
-    merged = (
-        counted.groupBy("sketch_row", F.floor(F.col("block") / BLOCKS_PER_GROUP).alias("blocks"))
-        .applyInArrow(lambda table: _merge_blocks(table), "sketch_row int, block long, repeated binary")
-    )
-    bits = np.zeros((SKETCH_ROWS, (1 << cell_bits) // 8), np.uint8)
-    width = (1 << BLOCK_BITS) // 8
-    for r in merged.toLocalIterator():
-        bits[r["sketch_row"], r["block"] * width:(r["block"] + 1) * width] = np.frombuffer(r["repeated"], np.uint8)
-    return bits
-
-
-class CountMinSketch:
-    """Which keys may occur more than once over a whole table.
-
-    It has SKETCH_ROWS * 2**cell_bits bits, 64 MB at most, whatever the size
-    of the table, and is sent to each executor once.
+
+def repeated_cells(batched: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], n_slices: int) -> DataFrame:
+    """For each ``batch`` of documents, the cells of its keys that all batches together hit at least twice.
+
+    ``keys_of`` gives the keys of a batch. Returns batch, slice and cells (unsigned 32-bit, packed).
     """
 
-    def __init__(self, bits: Broadcast, cell_bits: int):
-        self.bits = bits
-        self.cell_bits = cell_bits
-
-    @classmethod
-    def of(cls, docs: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], expected: int) -> "CountMinSketch":
-        """Count the keys that ``keys_of`` takes from the bytes of each text of ``docs``."""
-        cell_bits = min(MOST_CELL_BITS, max(LEAST_CELL_BITS, expected.bit_length()))
-        return cls(docs.sparkSession.sparkContext.broadcast(_repeated_cells(docs, keys_of, cell_bits)), cell_bits)
-
-    def maybe_repeated(self, keys: np.ndarray) -> np.ndarray:
-        """Keys whose estimated count, the least over the sketch's rows, is two or more."""
-        repeated = np.ones(len(keys), bool)
-        for row, bits in enumerate(self.bits.value):
-            cells = sketch_cells(keys, row, self.cell_bits).astype(np.int64)
-            repeated &= (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
-        return repeated
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        """The batch's part of each slice: cells hit once, then those hit more often."""
+        slices, cells = _cells(keys_of(table), n_slices)
+        places, counts = np.unique((slices << np.uint64(32)) | cells, return_counts=True)
+        slices = (places >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(slices, prepend=-1))
+        groups = [slice(a, b) for a, b in zip(starts, np.append(starts[1:], len(places)))]
+        packed = places.astype(np.uint32)
+        return pa.table({
+            "slice": pa.array(slices[starts], pa.int64()), "batch": pa.array(np.full(len(starts), key[0].as_py(), np.int64)),
+            "once": pa.array([packed[g][counts[g] == 1].tobytes() for g in groups], pa.binary()),
+            "more": pa.array([packed[g][counts[g] > 1].tobytes() for g in groups], pa.binary()),
+        })
+
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        """Add the batches' parts of one slice up, and tell each batch which of its cells reached two."""
+        once, more = ([np.frombuffer(b, np.uint32) for b in table.column(c).to_pylist()] for c in ("once", "more"))
+        cells, counts = np.unique(np.concatenate(once + more + more), return_counts=True)
+        repeated = cells[counts > 1]
+        told = []
+        for a, b in zip(once, more):
+            at = np.minimum(np.searchsorted(repeated, a), max(len(repeated) - 1, 0))
+            told.append((np.concatenate([a[repeated[at] == a], b]) if len(repeated) else b).tobytes())
+        return pa.table({"batch": table.column("batch"), "slice": pa.array(np.full(len(told), key[0].as_py(), np.int64)),
+                         "cells": pa.array(told, pa.binary())})
+
+    parts = batched.groupBy("batch").applyInArrow(count, "slice long, batch long, once binary, more binary")
+    return parts.groupBy("slice").applyInArrow(merge, "batch long, slice long, cells binary")
+
+
+class MaybeRepeated:
+    """What ``repeated_cells`` told one batch (its rows; those without cells are skipped)."""
+
+    def __init__(self, told: pa.Table, n_slices: int):
+        self.n_slices = n_slices
+        known = [np.frombuffer(cells, np.uint32).astype(np.uint64) | np.uint64(k << 32)
+                 for k, cells in zip(told.column("slice").to_pylist(), told.column("cells").to_pylist()) if cells]
+        self.places = np.sort(np.concatenate([np.empty(0, np.uint64), *known]))
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key's estimated count over the whole table is two or more."""
+        if not len(self.places) or not len(keys):
+            return np.zeros(len(keys), bool)
+        slices, cells = _cells(keys, self.n_slices)
+        places = (slices << np.uint64(32)) | cells
+        return self.places[np.minimum(np.searchsorted(self.places, places), len(self.places) - 1)] == places

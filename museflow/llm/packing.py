@@ -55,15 +55,12 @@ class WordIds:
         self.words = ChunkCache(self._encode, limit=400_000)
 
     def _encode(self, word: str) -> bytes:
-        """Ids of a new word. One of letters alone is a single pre-token and goes straight to the merges."""
-        ids = self._letters_ids(word) if word.isalpha() else self.tokenizer.encode(word, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
-
-    def _letters_ids(self, word: str) -> list[int]:
-        if not word.isascii():
-            lower = "".join(c.lower() for c in unicodedata.normalize("NFC", word))
-            word = "".join(map(self.letters.__getitem__, lower.encode()))
-        return [t.id for t in self.model.tokenize(word.lower() if word.isascii() else word)]
+        """Ids of a new word. One that is of letters alone once normalised is a single pre-token and goes straight to the merges."""
+        lower = word.lower() if word.isascii() else "".join(c.lower() for c in unicodedata.normalize("NFC", word))
+        if not lower.isalpha():  # some letters turn into a letter and a mark
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        letters = lower if lower.isascii() else "".join(map(self.letters.__getitem__, lower.encode()))
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids packed as little-endian unsigned 32-bit integers."""

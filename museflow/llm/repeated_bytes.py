@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from museflow.llm.count_min import CountMinSketch
-from museflow.llm.word_hashes import running_hash, slice_hashes, utf8_arrays
+from museflow.llm.count_min import MaybeRepeated, repeated_cells
+from museflow.llm.word_hashes import running_hash, slice_hashes, sliding, utf8_arrays
 
 STRING_BYTES = 100
 GRAM_BYTES = 24
@@ -32,15 +32,6 @@ INDEX_BYTES = 4 << 20  # text per index task, about
 INDEX_BATCH = 1 << 18  # suffixes per batch of an index
 
 
-def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """pick (minimum or maximum) over each ``width`` neighbouring values, by doubling."""
-    span = 1
-    while span * 2 <= width:
-        values = pick(values[:-span], values[span:])
-        span *= 2
-    return pick(values[:len(values) - (width - span)], values[width - span:]) if span < width else values
-
-
 def gram_hashes(sums: np.ndarray, size: int) -> np.ndarray:
     starts = np.arange(len(sums) - size)
     return slice_hashes(sums, starts, starts + size)
@@ -66,7 +57,7 @@ class Pieces:
     prints: np.ndarray  # fingerprint of the piece's whole text
 
 
-def pieces_of(data: np.ndarray, sketch: CountMinSketch, size: int) -> Pieces:
+def pieces_of(data: np.ndarray, maybe_repeated: MaybeRepeated, size: int) -> Pieces:
     """The pieces of a text that may hold a repeated string."""
     if len(data) < size:
         none = np.empty(0, np.int64)
@@ -75,7 +66,7 @@ def pieces_of(data: np.ndarray, sketch: CountMinSketch, size: int) -> Pieces:
     least = sliding(gram_hashes(sums, GRAM_BYTES), size - GRAM_BYTES + 1, np.minimum)
     starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     counts = np.diff(np.append(starts, len(least)))
-    keep = sketch.maybe_repeated(least[starts])
+    keep = maybe_repeated(least[starts])
     starts, counts = starts[keep], counts[keep]
     return Pieces(starts, counts, least[starts], slice_hashes(sums, starts, starts + counts + size - 1))
 
@@ -121,11 +112,11 @@ RUN = np.dtype([("doc", "<i8"), ("text", "<u8"), ("start", "<i8"), ("strings", "
 class Batch:
     """The documents of one batch and their pieces, the first of equal pieces marked."""
 
-    def __init__(self, table: pa.Table, sketch: CountMinSketch, size: int):
+    def __init__(self, table: pa.Table, maybe_repeated: MaybeRepeated, size: int):
         rows = table.column("doc").combine_chunks()
         self.ids = rows.field("doc_id").to_pylist()
         self.texts = utf8_arrays(rows.field("text"))
-        pieces = [pieces_of(t if i is not None else t[:0], sketch, size) for i, t in zip(self.ids, self.texts)]
+        pieces = [pieces_of(t if i is not None else t[:0], maybe_repeated, size) for i, t in zip(self.ids, self.texts)]
         self.prints = [int(slice_hashes(running_hash(t), np.array([0]), np.array([len(t)]))[0]) for t in self.texts]
         self.row = np.repeat(np.arange(len(pieces)), [len(p.starts) for p in pieces])
         join = lambda name, kind: np.concatenate([np.empty(0, kind), *(getattr(p, name) for p in pieces)])
@@ -191,7 +182,6 @@ def remove_repeated_bytes(docs: DataFrame, size: int = STRING_BYTES) -> DataFram
     """
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sketch = CountMinSketch.of(docs, lambda data: chosen_grams(data, size), total // 16)
     n_batches = total // BATCH_BYTES + 1
     n_indexes = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // INDEX_BYTES)
     batched = docs.select(
@@ -199,9 +189,16 @@ def remove_repeated_bytes(docs: DataFrame, size: int = STRING_BYTES) -> DataFram
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
     )
 
-    def send(key: tuple, table: pa.Table) -> pa.Table:
+    def grams(table: pa.Table) -> np.ndarray:
+        texts = utf8_arrays(table.column("doc").combine_chunks().field("text"))
+        return np.concatenate([np.empty(0, np.uint64), *(chosen_grams(data, size) for data in texts)])
+
+    def send(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         """Each distinct piece of the batch, with its text, to the index that holds its gram."""
-        batch = Batch(table, sketch, size)
+        if not table.num_rows:
+            return pa.table({"index": pa.array([], pa.int64()), "batch": pa.array([], pa.int64()),
+                             "pieces": pa.array([], pa.binary()), "texts": pa.array([], pa.binary())})
+        batch = Batch(table, MaybeRepeated(told, n_indexes), size)
         chosen = np.flatnonzero(batch.is_first)
         index = (batch.grams[chosen] % np.uint64(n_indexes)).astype(np.int64)
         order = np.argsort(index, kind="stable")
@@ -241,8 +238,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = STRING_BYTES) -> DataFram
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         n_bytes, n_removed, n_spans, kept = [], [], [], []
         if table.num_rows:
-            batch = Batch(table, sketch, size)
-            told = [np.frombuffer(b, RUN) for b in answers.column("runs").to_pylist()]
+            batch = Batch(table, MaybeRepeated(answers, n_indexes), size)
+            told = [np.frombuffer(b, RUN) for b in answers.column("runs").to_pylist() if b]
             runs = np.concatenate([batch.runs[batch.repeats], *told])
             runs = runs[np.lexsort((runs["doc"], runs["text"]))]
             first = np.searchsorted(runs["text"], np.array(batch.prints, np.uint64))
@@ -262,9 +259,11 @@ def remove_repeated_bytes(docs: DataFrame, size: int = STRING_BYTES) -> DataFram
             "n_spans": pa.array(n_spans, pa.int64()), "kept_bytes": pa.array(kept, pa.binary()),
         })
 
-    sent = batched.groupBy("batch").applyInArrow(send, "index long, batch long, pieces binary, texts binary")
+    told = repeated_cells(batched, grams, n_indexes)
+    sent = batched.groupBy("batch").cogroup(told.groupBy("batch")).applyInArrow(send, "index long, batch long, pieces binary, texts binary")
     answered = sent.groupBy("index").applyInArrow(search, "batch long, runs binary")
     schema = StructType([batched.schema["doc"]])
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, LongType())
-    return batched.groupBy("batch").cogroup(answered.groupBy("batch")).applyInArrow(remove, schema.add("kept_bytes", BinaryType()))
+    answers = answered.unionByName(told, allowMissingColumns=True)
+    return batched.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(remove, schema.add("kept_bytes", BinaryType()))

@@ -1,7 +1,9 @@
 """Removal of passages that already stand in an earlier document.
 
-A count-min sketch of all word windows, built per partition and merged,
-overestimates how often each window occurs. Windows it counts once are done
+A count-min sketch, built per batch of documents and merged, overestimates how
+many documents hold each word window. It counts one short run of words for each
+window, the one with the least hash: neighbouring windows mostly share it, and
+a window that repeats repeats its run too. Windows it counts once are done
 with: they can't repeat, and most windows are such. Only windows estimated
 repeated travel, and a second pass groups them exactly.
 
@@ -17,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from museflow.llm.count_min import CountMinSketch
-from museflow.llm.word_hashes import utf8_arrays, window_hashes, word_hashes
+from museflow.llm.count_min import MaybeRepeated, repeated_cells
+from museflow.llm.word_hashes import sliding, utf8_arrays, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
+RUN_WORDS = 5  # counted in place of the windows that hold it
 BATCH_BYTES = 4 << 20
 SECOND_MULTIPLIER = 0xD1342543DE82EF95
 
@@ -36,7 +39,14 @@ def _first_of_each(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, s["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
 
 
-def _documents(table: pa.Table, window_words: int, sketch: CountMinSketch):
+def least_runs(words: np.ndarray, window_words: int) -> np.ndarray:
+    """For each window of words (given as hashes), the least hash of a run within it."""
+    size = min(RUN_WORDS, window_words)
+    runs = window_hashes(words, size)
+    return sliding(runs, window_words - size + 1, np.minimum) if len(words) >= window_words else runs[:0]
+
+
+def _documents(table: pa.Table, window_words: int, maybe_repeated: MaybeRepeated):
     """Per document: its id, its bytes, and the places and entries of its windows that may repeat."""
     rows = table.column("doc").combine_chunks()
     ids = rows.field("doc_id")
@@ -46,7 +56,7 @@ def _documents(table: pa.Table, window_words: int, sketch: CountMinSketch):
             continue
         words = word_hashes(data)
         windows = window_hashes(words, window_words)
-        places = np.flatnonzero(sketch.maybe_repeated(windows))
+        places = np.flatnonzero(maybe_repeated(least_runs(words, window_words)))
         entries = np.empty(len(places), ENTRY)
         entries["window"], entries["doc"] = windows[places], doc_id
         if len(places):
@@ -67,7 +77,6 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sketch = CountMinSketch.of(docs, lambda data: window_hashes(word_hashes(data), window_words), size // 4)
     n_batches = size // BATCH_BYTES + 1
     n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_batches // 4)
     batched = docs.select(
@@ -75,9 +84,15 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
     )
 
-    def send(key: tuple, table: pa.Table) -> pa.Table:
+    def runs(table: pa.Table) -> np.ndarray:
+        """Each document's least runs, once."""
+        texts = utf8_arrays(table.column("doc").combine_chunks().field("text"))
+        return np.concatenate([np.empty(0, np.uint64), *(np.unique(least_runs(word_hashes(data), window_words)) for data in texts)])
+
+    def send(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         """Each window of the batch once, with its smallest document, to its bucket."""
-        entries = np.concatenate([e for *_, e in _documents(table, window_words, sketch)])
+        found = _documents(table, window_words, MaybeRepeated(told, n_buckets)) if table.num_rows else []
+        entries = np.concatenate([np.empty(0, ENTRY), *(e for *_, e in found)])
         order, first = _first_of_each(entries)
         entries = entries[order]
         keep = np.ones(len(entries), bool)
@@ -114,8 +129,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
         return pa.table({"batch": pa.array(batches, pa.int64()), "entries": pa.array(answers, pa.binary())})
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
-        found = list(_documents(table, window_words, sketch)) if table.num_rows else []
-        told = [np.frombuffer(b, ENTRY) for b in answers.column("entries").to_pylist()]
+        found = list(_documents(table, window_words, MaybeRepeated(answers, n_buckets))) if table.num_rows else []
+        told = [np.frombuffer(b, ENTRY) for b in answers.column("entries").to_pylist() if b]
         # The batch's own windows and the answers: the smallest document of each window over the corpus.
         entries = np.concatenate([np.empty(0, ENTRY), *(e for *_, e in found), *told])
         order, first = _first_of_each(entries)
@@ -139,10 +154,12 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
             "n_removed": pa.array(n_removed, pa.int64()), "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
         })
 
-    sent = batched.groupBy("batch").applyInArrow(send, "bucket long, batch long, entries binary")
+    told = repeated_cells(batched, runs, n_buckets)
+    sent = batched.groupBy("batch").cogroup(told.groupBy("batch")).applyInArrow(send, "bucket long, batch long, entries binary")
     answered = sent.groupBy("bucket").applyInArrow(answer, "batch long, entries binary")
     schema = (
         StructType([batched.schema["doc"]]).add("n_words", LongType()).add("n_removed", LongType())
         .add("kept_text", StringType())
     )
-    return batched.groupBy("batch").cogroup(answered.groupBy("batch")).applyInArrow(remove, schema)
+    answers = answered.unionByName(told, allowMissingColumns=True)
+    return batched.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(remove, schema)

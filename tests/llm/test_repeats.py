@@ -3,11 +3,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from museflow.llm import near_duplicates, repeated_bytes, repeated_passages
+from museflow.llm.count_min import MaybeRepeated, repeated_cells
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "pe") for b in ("ras", "tem", "vid", "zon", "x")]
 
@@ -119,3 +121,14 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
     one = near_duplicates.one_of_each_group(odd_docs)
     assert one.columns == odd_docs.columns
     assert one.where("text = 'same words here'").count() == 1
+
+
+@pytest.mark.parametrize("n_docs", [100, 1600])
+def test_single_keys_are_told_apart_at_every_size(spark, n_docs):
+    """500 keys per document; each tenth document shares its keys with the next one."""
+    keys = lambda i: np.random.default_rng(i - (i % 10 == 1)).integers(0, 2 ** 64, 500, dtype=np.uint64)
+    keys_of = lambda table: np.concatenate([keys(i) for i in table.column("id").to_pylist()])
+    batched = spark.range(n_docs).select((F.col("id") % 7).alias("batch"), "id")
+    told = repeated_cells(batched, keys_of, 3).where("batch = 0").toArrow()
+    found = {i: MaybeRepeated(told, 3)(keys(i)).mean() for i in range(0, n_docs, 7)}
+    assert all(share == 1 if i % 10 < 2 else share < 0.001 for i, share in found.items())

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from museflow.llm import bpe_codec, packing, token_counts
 
@@ -100,3 +101,14 @@ def test_words_merged_together_equal_those_merged_alone(tokenizer_dir):
     for size in bpe_codec.SHORT_SIZES:
         fitting = [d for d in data if len(d) <= size]
         assert codec.merge_together(fitting, size) == [codec.merge(d) for d in fitting]
+
+
+def test_word_ids_of_every_letter_equal_the_library(tokenizer_dir):
+    """Lower-casing or composing some letters gives a letter and a mark."""
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    encoder, library = packing.WordIds(path), Tokenizer.from_file(path)
+    letters = [c for c in map(chr, range(128, 0x30000)) if c.isalpha() and not 0x3400 < ord(c) < 0xD7FF and ord(c) < 0x20000]
+    words = [w for c in letters for w in (c, f"a{c}b")] + ["İstanbul", "क़लम", "á"]
+    whole = library.encode_batch(words, add_special_tokens=False)
+    wrong = [w for w, e in zip(words, whole) if encoder.encode(w) != np.array(e.ids, "<u4").tobytes()]
+    assert len(letters) > 10_000 and wrong == []
