@@ -131,4 +131,5 @@ def test_single_keys_are_told_apart_at_every_size(spark, n_docs):
     batched = spark.range(n_docs).select((F.col("id") % 7).alias("batch"), "id")
     told = repeated_cells(batched, keys_of, 3).where("batch = 0").toArrow()
     found = {i: MaybeRepeated(told, 3)(keys(i)).mean() for i in range(0, n_docs, 7)}
-    assert all(share == 1 if i % 10 < 2 else share < 0.001 for i, share in found.items())
+    assert all(share == 1 for i, share in found.items() if i % 10 < 2)
+    assert np.mean([share for i, share in found.items() if i % 10 >= 2]) < 0.0005
