@@ -31,7 +31,7 @@ INLINE_TAGS = {
 }
 # Elements whose text is never part of an article.
 OTHER_TAGS = {
-    "head", "title", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "button", "select",
+    "head", "title", "nav", "footer", "aside", "script", "style", "noscript", "template", "button", "select",
     "textarea", "iframe", "svg", "canvas", "dialog", "menu", "object", "search",
 }
 # Words in class, id and role that mark menus, notices, adverts, comments and the like.
@@ -41,6 +41,11 @@ OTHER_WORDS = {
     "comments", "reply", "replies", "cookie", "cookies", "consent", "notice", "notices", "popup", "modal", "newsletter",
     "subscribe", "share", "sharing", "social", "related", "widget", "copyright", "pagination", "toolbar", "search",
 }
+# Of these, the ones that hold good however much text they mark, as long as other sentences remain.
+SURE_WORDS = {
+    "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "comment", "comments", "reply", "replies",
+    "cookie", "cookies", "consent", "notice", "notices", "popup", "modal", "newsletter",
+}
 # These mark the page's header, but one inside an article or with a heading may hold the title.
 HEADER_WORDS = {"header", "banner", "masthead"}
 ARTICLE_TAGS = {"article", "main"}
@@ -123,6 +128,8 @@ class Blocks(HTMLParser):
         attributes = dict(attrs)
         out = tag in OTHER_TAGS or "hidden" in attributes or attributes.get("aria-hidden") == "true"
         signs = self.signs_of(tag, attributes) if attrs or tag in HEADER_WORDS else _NONE
+        if tag == "form":  # some pages are one form, article included
+            signs |= {"form"}
         if tag not in INLINE_TAGS:
             ends = IMPLIED_ENDS.get(tag, set())
             for at in range(len(self.open) - 1, -1, -1):
@@ -139,7 +146,7 @@ class Blocks(HTMLParser):
         parent = self.open[-1] if self.open else ROOT
         around, inside = parent.around, parent.inside
         if tag in ARTICLE_TAGS:
-            around, inside = around | inside, _NONE
+            around, inside = (around | inside) - {"form"}, _NONE
         elif signs:
             inside |= signs
         if tag in HEADINGS:
@@ -194,7 +201,10 @@ def other_content(blocks: list[Block], headed: set[str]) -> list[bool]:
     """Whether each block is marked as other content.
 
     Signs on most of the page's punctuated text, or around most of the text of
-    its article elements, don't tell other content from the article.
+    its article elements, don't tell other content from the article. Comments,
+    notices and adverts may be longer than the article, though: their signs
+    count while any sentence stands outside them. A form is only taken for the
+    page itself if it holds a heading.
     """
     if not any(b.around or b.inside for b in blocks):
         return [False] * len(blocks)
@@ -203,6 +213,10 @@ def other_content(blocks: list[Block], headed: set[str]) -> list[bool]:
     articles = [(b.around, w) for b, w in zip(blocks, weights) if not b.inside - void and article_of(b.path)]
     if articles:
         void |= most_of(*map(list, zip(*articles)))
+    if "form" not in headed:
+        void -= {"form"}
+    if any(_MARK.search(b.text) and not (b.around | b.inside) - (void - SURE_WORDS) for b in blocks):
+        void -= SURE_WORDS
     return [bool((b.around | b.inside) - void) for b in blocks]
 
 

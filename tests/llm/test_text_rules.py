@@ -45,6 +45,24 @@ def test_comments_in_article_elements_are_left_out():
     assert html_text.main_text(f"<main><article><p>{SENTENCE}</p></article>{comments}</main>") == SENTENCE
 
 
+@pytest.mark.parametrize("page", [
+    "<article><p>{0}</p></article><section id=comments>{1}</section>",
+    "<article><p>{0}</p><section id=comments>{1}</section></article>",
+    "<main><article><p>{0}</p></article><div class=cookie-notice>{1}</div></main>",
+    "<div class=post><p>{0}</p></div><div class=comments>{1}</div>",
+    "<form id=page><article><p>{0}</p></article><div class=comments>{1}</div></form>",
+])
+def test_comments_and_notices_longer_than_the_article_are_left_out(page):
+    comments = "".join(f"<p>Comment {k}: I read this twice, and I still agree. Thanks, all.</p>" for k in range(6))
+    assert html_text.main_text(page.format(SENTENCE, comments)) == SENTENCE
+
+
+def test_forms_are_left_out_unless_they_are_the_page():
+    form = "<form><p>Leave your name, please.</p></form>"
+    assert html_text.main_text(f"<div class=post><p>{SENTENCE}</p><p>{SENTENCE}</p>{form}</div>") == f"{SENTENCE}\n{SENTENCE}"
+    assert html_text.main_text(f"<form id=page><div><h1>Title</h1><p>{SENTENCE}</p></div></form>") == f"Title\n{SENTENCE}"
+
+
 @pytest.mark.parametrize("html, lines", [
     ("<div class=post><h1>Title</h1><div class=entry><p>{0}</p><p>{0}</p></div></div>", ["Title", SENTENCE, SENTENCE]),
     ("<div class=post><header><h2>Title</h2></header><div class=entry><p>{0}</p></div></div>", ["Title", SENTENCE]),
