@@ -13,7 +13,6 @@ however many anchors are equal.
 """
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
