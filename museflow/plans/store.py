@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from museflow import config, schemas
 from museflow.functions.event_time import utc_date
-from museflow.operators import constraints, keys, transform
+from museflow.operators import constraints, keys
 from museflow.plans.daily_tables import Commit, DailyTables, Part, days_of
 from museflow.session import fresh_folder, materialize
 from museflow.sources.tables import bounded_broadcast, read_table

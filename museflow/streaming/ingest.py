@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from museflow import config
-from museflow.operators import accounting
 from museflow.plans.ingest import StoreDimensions, ingest_records
 from museflow.plans.store import FACT_TABLES, MuseumStore
 from museflow.session import materialize
