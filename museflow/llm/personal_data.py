@@ -1,17 +1,17 @@
 """Personal data in texts: exact patterns first, then a skip-chain random field.
 
 Emails, IP addresses, card and phone numbers that match their pattern are
-found as such. A conditional random field then labels the words around and
-beyond them: neighbouring words share a chain potential, and words that
-repeat, or differ only in punctuation, share a skip potential however far
-apart they stand. Loopy message passing spreads the evidence, so a number that
-is plainly a phone number in one place is also one where its plus sign is
-missing. Only words with a digit or an at sign are labelled; all others are
-fixed as ordinary text.
+found as such. They are the evidence of a conditional random field that labels
+the words around and beyond them: neighbouring words share a chain potential,
+and each word shares a skip potential with the entity that all its repeats
+stand for, however far apart and however many they are. Loopy message passing
+spreads the evidence, so a number that is plainly a phone number in one place
+is also one where its plus sign is missing. Only words with a digit or an at
+sign are labelled; all others are fixed as ordinary text.
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,9 +27,15 @@ LABELS = 1 + len(KINDS)
 # Most documents that the random field is fitted on, chosen by a hash of their id.
 MAX_FITTED = 20_000
 LEAST_PROBABILITY = 0.95
-MOST_PASSES = 20
+# Messages stop when they settle; this only ends the rare case in which they swing for ever.
+MOST_PASSES = 200
+# Words with fewer letters and digits (a year, a house number) repeat by chance.
+LEAST_KEY = 7
+# Numbers that end in as many equal digits are the same one with or without its country code.
+NUMBER_ENDING = 9
+# Log potential of what a pattern found: more than any number of words without a match can outweigh.
+CERTAIN = 1e9
 
-_EMAIL_START = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _EMAIL_END = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # A match can only start where a run of digits does; saying so keeps long runs linear.
@@ -87,7 +93,7 @@ class Words:
     starts: list[int]
     ends: list[int]
     masks: list[int]  # features as bits
-    keys: list[str]  # letters and digits alone: words with the same key are the same or similar
+    keys: list[str]  # words with the same key are the same or similar; empty if too short to tell
 
 
 def word_features(word: str, digits: str) -> int:
@@ -105,6 +111,14 @@ def word_features(word: str, digits: str) -> int:
 FEATURES = 16
 
 
+def repeat_key(word: str) -> str:
+    """What a word shares with its repeats: its letters and digits, or the last digits of a long number."""
+    key = "".join(filter(str.isalnum, word)).lower()
+    if len(key) < LEAST_KEY:
+        return ""
+    return key[-NUMBER_ENDING:] if key.isdigit() else key
+
+
 def marked_words(text: str) -> Words:
     words = Words([], [], [], [])
     for m in _MARKED.finditer(text):
@@ -115,7 +129,7 @@ def marked_words(text: str) -> Words:
         words.starts.append(start)
         words.ends.append(m.end())
         words.masks.append(word_features(word, _NOT_DIGIT.sub("", word)))
-        words.keys.append("".join(filter(str.isalnum, word)).lower())
+        words.keys.append(repeat_key(word))
     return words
 
 
@@ -127,13 +141,10 @@ def neighbours(words: Words) -> np.ndarray:
 
 
 def repeats(words: Words) -> np.ndarray:
-    """Skip edges: each word with the next one of the same key, so evidence passes along all of them."""
-    last: dict[str, int] = {}
-    edges = []
-    for i, key in enumerate(words.keys):
-        if key in last:
-            edges.append((last[key], i))
-        last[key] = i
+    """Skip edges (word, entity): words with the same key share one entity, so evidence takes two steps to any of them."""
+    times = Counter(words.keys)
+    entities: dict[str, int] = {}
+    edges = [(i, entities.setdefault(key, len(entities))) for i, key in enumerate(words.keys) if key and times[key] > 1]
     return np.array(edges, np.int64).reshape(-1, 2)
 
 
@@ -154,11 +165,19 @@ class SkipChainField:
     chain: np.ndarray
     skip: np.ndarray
 
-    def probabilities(self, words: Words) -> np.ndarray:
-        """Label probabilities of each word after loopy sum-product message passing."""
+    def probabilities(self, words: Words, known: np.ndarray) -> np.ndarray:
+        """Label probabilities of each word after loopy sum-product message passing.
+
+        ``known`` holds the label that a pattern gave each word, or OTHER where none matched.
+        """
         bits = (np.array(words.masks, np.int64)[:, None] >> np.arange(FEATURES)) & 1
-        own = bits @ self.weights
         near, far = neighbours(words), repeats(words)
+        own = np.concatenate([bits @ self.weights, np.zeros((far[:, 1].max(initial=-1) + 1, LABELS))])
+        matched = np.flatnonzero(known)
+        own[matched, known[matched]] += CERTAIN
+        shared = far[known[far[:, 0]] != OTHER]  # one match settles what the entity is
+        np.add.at(own, (len(known) + shared[:, 1], known[shared[:, 0]]), CERTAIN)
+        far = far + [0, len(known)]
         edges = np.concatenate([near, far])
         pair = np.concatenate([np.repeat(self.chain[None], len(near), 0), np.repeat(self.skip[None], len(far), 0)])
         source, target = np.concatenate([edges, edges[:, ::-1]]).T if len(edges) else np.empty((2, 0), np.int64)
@@ -176,6 +195,7 @@ class SkipChainField:
             np.add.at(belief, target, messages)
             if change < 1e-3:
                 break
+        belief = belief[:len(known)]
         belief = np.exp(belief - belief.max(axis=1, keepdims=True))
         return belief / belief.sum(axis=1, keepdims=True)
 
@@ -196,21 +216,27 @@ def fit_field(counts: Counter, steps: int = 500) -> SkipChainField:
             scores = np.exp((z := bits @ weights) - z.max(axis=1, keepdims=True))
             scores /= scores.sum(axis=1, keepdims=True)
             weights += 4.0 * (bits.T @ (share[:, None] * (truth - scores)) - 1e-4 * weights)
-    pairs = {"chain": np.full((LABELS, LABELS), 0.5), "skip": np.full((LABELS, LABELS), 0.5) + 5 * np.eye(LABELS)}
+    pairs = {"chain": np.full((LABELS, LABELS), 0.5), "skip": np.full((LABELS, LABELS), 0.1) + 5 * np.eye(LABELS)}
     for (what, a, b), n in counts.items():
         if what != "word":
             pairs[what][a, b] += n
-    potential = lambda met: np.clip(np.log(met * met.sum() / np.outer(met.sum(1), met.sum(0))), -3, 3)
-    return SkipChainField(weights, potential(pairs["chain"]), potential((pairs["skip"] + pairs["skip"].T) / 2))
+    potential = lambda met, most: np.clip(np.log(met * met.sum() / np.outer(met.sum(1), met.sum(0))), -most, most)
+    return SkipChainField(weights, potential(pairs["chain"], 3), potential(pairs["skip"], 8))
 
 
 def training_counts(text: str) -> Counter:
-    """What ``fit_field`` needs from one text, labelled by its pattern matches."""
+    """What ``fit_field`` needs from one text, labelled by its pattern matches.
+
+    A word without a match whose repeat has one is left out: the pattern's miss doesn't make it ordinary text.
+    """
     words = marked_words(text)
     labels = labels_from(pattern_spans(text), words)
-    counts = Counter(("word", mask, label) for mask, label in zip(words.masks, labels.tolist()))
-    for what, edges in (("chain", neighbours(words)), ("skip", repeats(words))):
-        counts.update((what, a, b) for a, b in labels[edges].tolist())
+    entity = {key: label for key, label in zip(words.keys, labels.tolist()) if key and label != OTHER}
+    clear = np.array([label != OTHER or key not in entity for key, label in zip(words.keys, labels.tolist())], bool)
+    counts = Counter(("word", mask, label) for mask, label, c in zip(words.masks, labels.tolist(), clear) if c)
+    near = neighbours(words)
+    counts.update(("chain", a, b) for a, b in labels[near[clear[near].all(axis=1)]].tolist())
+    counts.update(("skip", int(labels[i]), entity.get(words.keys[i], OTHER)) for i in repeats(words)[:, 0].tolist() if clear[i])
     return counts
 
 
@@ -245,14 +271,15 @@ def added_spans(text: str, found: list[Span], field: SkipChainField) -> list[Spa
     known = labels_from(found, words)
     if known.all():
         return []
-    chances = field.probabilities(words)
+    chances = field.probabilities(words, known)
     labels = chances.argmax(axis=1)
     sure = (known == OTHER) & (labels != OTHER) & (chances.max(axis=1) >= LEAST_PROBABILITY)
     spans: list[Span] = []
     for i in np.flatnonzero(sure).tolist():
         label = int(labels[i])
         word = text[words.starts[i]:words.ends[i]]
-        inner = word.lstrip(_EDGE_MARKS.replace("(", "") if KINDS[label - 1] == "phone" else _EDGE_MARKS)
+        area_code = KINDS[label - 1] == "phone" and ")" in word[:7]  # as in (020) 123, not (020123456)
+        inner = word.lstrip(_EDGE_MARKS.replace("(", "") if area_code else _EDGE_MARKS)
         start = words.ends[i] - len(inner)
         end = start + len(inner.rstrip(_EDGE_MARKS))
         if spans and spans[-1][0] == label and label in (3, 4) and start - spans[-1][2] <= 2 and sure[i - 1]:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -139,3 +140,19 @@ def test_distant_repeats_are_found_and_masked(spark):
     assert patterns == [(personal_data.KINDS[k - 1], a, b) for k, a, b in matches(text)]
     assert "555-1003" not in by_id[500]["m"] and by_id[500]["m"].endswith("and nothing else in room 7")
     assert by_id[501]["m"] is None and by_id[501]["s"] == [] and by_id[None]["m"] == ""
+
+
+def test_repeats_of_a_match_are_found_through_skip_potentials_only():
+    # Made-up numbers.
+    counts = Counter()
+    for i in range(300):
+        counts.update(personal_data.training_counts(f"Call +1555{1230000 + i} in {1900 + i % 90}, item {7000000 + i} of {i}"))
+    field = personal_data.fit_field(counts)
+    near = "+15551230000. Later 15551230000 and (15551230000), 15551230000. Not 7000001 or 2024."
+    far = "+15551230000 " + ("word " * 1000 + "15551230000 ") * 50
+    added = lambda text: [text[a:b] for _, a, b, by_pattern in personal_data.spans_of(text, field) if not by_pattern]
+    assert added(near) == ["15551230000"] * 3
+    assert added(far) == ["15551230000"] * 50
+    assert added("Tel 555-123-0000, from abroad +1 5551230000") == ["555-123-0000"]
+    field.skip[:] = 0
+    assert added(near) == added(far) == []
