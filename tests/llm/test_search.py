@@ -22,3 +22,36 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):
         expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert topk_search.top_k(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_short_vectors_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "CANDIDATES_PER_BLOCK", 40)
+    searched = []
+    search_wave = topk_search.search_wave
+
+    def counted(queries, rows, layout, k):
+        asked = queries.join(layout, "dim").where("least is null or norm * longest * (1 + 1e-9) >= least")
+        searched.append((asked.count(), queries.count() * layout.count()))
+        return search_wave(queries, rows, layout, k)
+
+    monkeypatch.setattr(topk_search, "search_wave", counted)
+    rng = random.Random(3)
+    vectors = {i: [int(rng.gauss(0, 100) * 4 ** (i % 5)) for _ in range(4)] for i in range(400)}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, v array<long>")
+    found = topk_search.top_k(df, F.col("vec_id") % 20 == 0, k=3).collect()
+    expected = []
+    for q in range(0, 400, 20):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:3]
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert searched[0][0] == searched[0][1]  # the first wave has no thresholds yet
+    assert sum(asked for asked, _ in searched[1:]) < 0.5 * sum(most for _, most in searched[1:])
+
+
+def test_waves_hold_every_block_once():
+    # (dim, bucket, rows, queries, longest)
+    sizes = [(4, 9, 10, 0, 5.0), (4, 7, 900_000, 3, 4.0), (4, 2, 1, 0, 1.0), (8, 7, 5, 0, 4.0)]
+    waves = topk_search.plan_waves(sizes)
+    blocks = sorted((dim, bucket, b) for wave in waves for dim, bucket, _, first, end, *_ in wave for b in range(first, end))
+    assert blocks == [(4, 2, 0)] + [(4, 7, b) for b in range(220)] + [(4, 9, 0)]  # dimension 8 has no queries
+    assert [sum(end - first for _, _, _, first, end, *_ in wave) for wave in waves] == [1, 7, 56, 158]
