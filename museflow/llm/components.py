@@ -1,23 +1,39 @@
-"""Connected components of a link table, by alternating star contraction."""
+"""Connected components of a link table, by alternating star contraction.
+
+The rows of a node with very many neighbours are spread over ``SALTS`` groups.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from museflow.session import materialize
 
+SALTS = 64
+
+
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Add m, the smallest b that the same a is linked to.
+
+    The minimum of each salt is taken first; the overall one then returns to the salts that a node really has,
+    so no task gets all rows of a node and a node with few rows isn't copied.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)))
+    per_salt = salted.groupBy("a", "salt").agg(F.min("b").alias("m"))
+    least = per_salt.groupBy("a").agg(F.min("m").alias("m"), F.collect_list("salt").alias("salts"))
+    return salted.join(least.select("a", "m", F.explode("salts").alias("salt")), ["a", "salt"]).drop("salt")
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour, itself included."""
     both = edges.union(edges.select("b", "a")).toDF("a", "b")
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    smaller = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return smaller.union(least.select("a", F.col("m").alias("b"))).distinct()
+    least = _with_least(edges)
+    smaller = least.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return smaller.union(least.where("b = m").select("a", F.col("m").alias("b"))).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
