@@ -195,8 +195,8 @@ def validate_messages(records: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFra
     return distinct_records(checked.select("msg_id", "reject_reason"), "msg_id", "reject_reason")
 
 
-def typed_events(checked: DataFrame) -> DataFrame:
-    """The event columns of ``annotate_records``: msg_id, at (instant), site, val, type and reject_reason."""
+def typed_events(checked: DataFrame, *others: str) -> DataFrame:
+    """The event columns of ``annotate_records``: msg_id, at (instant), site, val, type, reject_reason and ``others``."""
     return checked.select(
         "msg_id",
         F.col("instant").alias("at"),
@@ -204,6 +204,7 @@ def typed_events(checked: DataFrame) -> DataFrame:
         F.col("val_int").cast("int").alias("val"),
         F.when(F.col("val_int") == config.REQUEST_VAL, F.col("type_int")).alias("type"),
         "reject_reason",
+        *others,
     )
 
 

@@ -255,3 +255,23 @@ def repair_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, data_dir)
     ingest_records(store, records)
     return repair_times(store, records, "Europe/London")
+
+
+def backfill_exhibitions(store: MuseumStore, records: DataFrame, exhibitions: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Add exhibitions that were listed after their kiosks went live, and load the presses dropped until then.
+
+    ``exhibitions`` has the columns of the stored table; rows whose exhibition_id is listed already are left
+    out, and of several rows with one new id one is added. Returns the facts appended. They are loaded before the exhibition is listed: a run
+    that stops in between is completed by the next one, and a second run appends nothing.
+    """
+    dims = StoreDimensions(store)
+    listed = dims.exhibitions.select("exhibition_id")
+    added = bounded_broadcast(materialize(exhibitions.where("exhibition_id is not null").dropDuplicates(["exhibition_id"])
+                                          .join(listed, "exhibition_id", "left_anti")))
+    if added.isEmpty():
+        return store.spark.createDataFrame([], APPENDED_SCHEMA)
+    events = validate.valid_events(records, as_of=as_of, distinct=False)
+    facts = materialize(transform.transform_events(events, added, dims.rating_levels, dims.request_types))
+    appended = store_jobs.load_facts(store, facts, note="backfill exhibitions")
+    store.add_to_dimension("exhibitions", added)
+    return appended

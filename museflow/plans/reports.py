@@ -7,13 +7,14 @@ run only over already-aggregated rows (days x exhibitions, days x kiosks).
 """
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from museflow import config
 from museflow.functions.event_time import utc_date, utc_hour
-from museflow.operators import constraints, gaps, transform, validate
+from museflow.operators import bursts, constraints, gaps, transform, validate
 from museflow.plans import feed
 from museflow.sources.tables import Dimensions, bounded_broadcast, read_records, read_table
 
@@ -92,6 +93,25 @@ def daily_rating_trend(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
     )
 
 
+def rating_drift_alerts(spark: SparkSession, data_dir: str, margin: Decimal = Decimal("0.25"), days: int = 7) -> DataFrame:
+    """Exhibitions and days whose trailing mean rating lies more than ``margin`` below that of the ``days`` before.
+
+    Means are compared as whole-number fractions, so a fall of exactly the margin raises no alert.
+    """
+    window = Window.partitionBy("exhibition_id").orderBy(F.unix_date("day"))
+    recent, previous = window.rangeBetween(-(days - 1), 0), window.rangeBetween(1 - 2 * days, -days)
+    whole = lambda column: column.cast("decimal(19,0)")
+    sums = _daily_ratings(spark, data_dir).select(
+        "exhibition_id", "day", *(whole(F.sum(c).over(w)).alias(name) for name, c, w in (
+            ("total", "_total", recent), ("n", "presses", recent), ("old_total", "_total", previous), ("old_n", "presses", previous))))
+    top, bottom = margin.as_integer_ratio()
+    fallen = sums.where((F.col("old_total") * F.col("n") - F.col("total") * F.col("old_n")) * bottom > F.col("n") * F.col("old_n") * top)
+    names = Dimensions(spark, data_dir).exhibitions.select("exhibition_id", "exhibition_name")
+    mean = lambda total, n: F.col(total).cast("double") / F.col(n).cast("double")
+    return fallen.join(names, "exhibition_id", "left").select(
+        "exhibition_id", "exhibition_name", "day", mean("total", "n").alias("mean_7d"), mean("old_total", "old_n").alias("previous_mean_7d"))
+
+
 def exhibition_rank_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day, exhibitions densely ranked by mean rating, best first."""
     daily = _daily_ratings(spark, data_dir).withColumn("mean_rating", F.col("_total") / F.col("presses"))
@@ -363,3 +383,13 @@ def exhibition_request_response(spark: SparkSession, data_dir: str, urgent_value
     facts = stored_facts(spark, data_dir).unionByName(feed.feed_fact_rows(spark, data_dir, dims))
     return gaps.next_presses(facts.join(urgent, ["fact_kind", "button_id"], "left").withColumn(
         "asked", F.coalesce("urgent", F.lit(False))))
+
+
+def visitor_votes(spark: SparkSession, data_dir: str, gap_seconds: float = 10) -> DataFrame:
+    """One vote per burst of rating presses at a kiosk, so that a visitor who presses many times counts once."""
+    dims = Dimensions(spark, data_dir)
+    checked = validate.annotate_records(read_records(spark, data_dir).select("msg_id", "msg_key", "value"))
+    events = validate.typed_events(checked, "msg_key").where(F.col("reject_reason").isNull())
+    rated = transform.join_rating(transform.join_exhibition(events, dims.exhibitions), dims.rating_levels)
+    presses = rated.select("msg_key", "exhibition_id", F.col("at").alias("time_at"), F.col("val").alias("rating_value"))
+    return bursts.votes(presses, ["msg_key", "exhibition_id"], gap_seconds)

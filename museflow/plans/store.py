@@ -70,6 +70,10 @@ class MuseumStore(DailyTables):
         cols = self.schemas[name].fieldNames()
         df.select(*cols).write.mode("overwrite").parquet(self.path(name))
 
+    def add_to_dimension(self, name: str, df: DataFrame) -> None:
+        """Append rows to a dimension table."""
+        df.select(*self.schemas[name].fieldNames()).write.mode("append").parquet(self.path(name))
+
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 

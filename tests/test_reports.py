@@ -3,6 +3,8 @@
 import json
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
@@ -122,3 +124,18 @@ def test_reconcile_sides(spark, odd_dir):
     assert {r.side for r in rows} <= {"stream_only", "stored_only"}
     keys = [(r.fact_kind, r.time_at, r.exhibition_id, r.button_id) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+@pytest.mark.parametrize("margin", ["0.25", "0"])
+def test_rating_drift_alerts(spark, odd_dir, margin):
+    per_day = defaultdict(list)
+    for r in reports._ratings_with_value(spark, odd_dir, reports.Dimensions(spark, odd_dir)).collect():
+        per_day[(r.exhibition_id, naive(r.time_at).date())].append(r.rating_value)
+    expected = {}
+    for e, d in per_day:
+        recent, previous = ([v for back in days for v in per_day.get((e, d - timedelta(days=back)), [])] for days in (range(7), range(7, 14)))
+        if previous and Fraction(sum(previous), len(previous)) - Fraction(sum(recent), len(recent)) > Fraction(margin):
+            expected[e, d] = (sum(recent) / len(recent), sum(previous) / len(previous))
+    found = reports.rating_drift_alerts(spark, odd_dir, Decimal(margin)).collect()
+    assert len(found) == len(expected) > 0
+    assert {(r.exhibition_id, r.day): (r.mean_7d, r.previous_mean_7d) for r in found} == expected

@@ -159,3 +159,19 @@ def test_stage_batch_round_trip(spark, odd_dir):
     staged = store_jobs.stage_batch(store, facts)
     assert sorted(map(tuple, staged.collect()), key=str) == sorted(map(tuple, facts.collect()), key=str)
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("museflow_stage_")]
+
+
+def test_backfill_gives_the_keys_of_an_exhibition_listed_in_time(spark, odd_dir):
+    records = read_records(spark, odd_dir)
+    early, late = (store_jobs.import_landed(spark, odd_dir, fresh_folder(spark, "test-store")) for _ in range(2))
+    site = next(s for s in range(6) if s not in {r.exhibition_id for r in early.read("exhibitions").collect()})
+    row = spark.createDataFrame([(site, "Made up", *[None] * 5)] * 2, early.schemas["exhibitions"])
+    early.add_to_dimension("exhibitions", row.limit(1))
+    ingest.ingest_records(early, records)
+    ingest.ingest_records(late, records)
+    top = {k: late.read(t).agg(F.max(i)).first()[0] for k, (t, i, _) in store_jobs.FACT_TABLES.items()}
+    appended = ingest.backfill_exhibitions(late, records, row).collect()
+    assert appended and all(r.exhibition_id == site and r.surrogate_id > top[r.fact_kind] for r in appended)
+    assert stored_keys(late) == stored_keys(early)
+    assert late.read("exhibitions").where(F.col("exhibition_id") == site).count() == 1
+    assert ingest.backfill_exhibitions(late, records, row).count() == 0
