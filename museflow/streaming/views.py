@@ -7,6 +7,7 @@
 * ``UrgentAlerts``: one alert per urgent request.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +17,7 @@ from museflow.functions.event_time import utc_hour_start
 from museflow.operators import transform, validate
 from museflow.plans.daily_tables import DailyTables, Part, days_of
 from museflow.session import materialize
+from museflow.sources.tables import spread
 
 FACT_KEY = list(transform.FACT_KEY)
 FACT_TABLE_SCHEMA = T.StructType([
@@ -66,13 +68,19 @@ class OnceTable:
         return f"/batch{batch_id}-" in part.path
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's rows whose key no other batch holds; returns them, checkpointed."""
+        """Store the batch's rows whose key no other batch holds; returns them, checkpointed.
+
+        ``rows`` is computed once; its distinct rows are kept while they are compared.
+        """
         state = self._tables.commits.latest()
         own = [p for p in state.parts if self._of_batch(p, batch_id)]
-        others = [p for p in state.of("rows", set(days_of(rows, self.time))) if p not in own]
-        known = self._tables.read_parts("rows", others).select(*(F.col(c).alias(f"_{c}") for c in self.key))
-        distinct = rows.select(*self.schema.fieldNames()).dropDuplicates(self.key)
-        fresh = materialize(distinct.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.key], "left_anti"))
+        distinct = rows.select(*self.schema.fieldNames()).dropDuplicates(self.key).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            others = [p for p in state.of("rows", set(days_of(distinct, self.time))) if p not in own]
+            known = self._tables.read_parts("rows", others).select(*(F.col(c).alias(f"_{c}") for c in self.key))
+            fresh = materialize(distinct.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.key], "left_anti"))
+        finally:
+            distinct.unpersist()
         self._tables.commit(self._tables.write_parts("rows", fresh, f"batch{batch_id}"), own)
         return fresh
 
