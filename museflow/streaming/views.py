@@ -126,10 +126,10 @@ class UnseenFacts:
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         facts = transform.transform_events(
-            validate.valid_events(batch_df, as_of=self.as_of, distinct=False),
+            validate.valid_events(spread(batch_df), as_of=self.as_of, distinct=False),
             self.dims.exhibitions, self.dims.rating_levels, self.dims.request_types,
         )
-        fresh = self.seen.add(materialize(facts), batch_id)
+        fresh = self.seen.add(facts, batch_id)
         if self.then is not None:
             self.then(fresh, batch_id)
 
@@ -199,7 +199,7 @@ class UrgentAlerts:
         spark.createDataFrame([], self.SCHEMA).write.mode("ignore").parquet(f"{self.alerts_path}/batch_id=-1")
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        requests = resolved_events(batch_df, self.dims, self.as_of).where(F.col("fact_kind") == "request")
+        requests = resolved_events(spread(batch_df), self.dims, self.as_of).where(F.col("fact_kind") == "request")
         urgent_ids = self.dims.request_types.where(F.col("request_value") == self.urgent_value).select(
             F.col("request_id").alias("button_id")
         )
