@@ -17,7 +17,7 @@ from museflow import config
 from museflow.plans.ingest import StoreDimensions, ingest_records
 from museflow.plans.store import FACT_TABLES, MuseumStore
 from museflow.session import materialize
-from museflow.sources.tables import bounded_broadcast
+from museflow.sources.tables import bounded_broadcast, spread
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ class KioskIngest:
                 self.after_append(batch_id, kind)
         stats = {}
         ingest_records(
-            self.store, batch_df, as_of=self.as_of, dims=self.dims, after_append=after,
+            self.store, spread(batch_df), as_of=self.as_of, dims=self.dims, after_append=after,
             label=f"batch {batch_id}", report=stats.update, quarantine=self.quarantine,
         )
         if self.batch_log is not None and stats:
