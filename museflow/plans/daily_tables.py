@@ -158,6 +158,7 @@ class DailyTables:
         change. Returns the parts to add and to drop.
         """
         plan, drop, tasks, filled = [], [], 0, 0
+        share = min(target_bytes, sum(p.bytes for p in parts) // self.spark.sparkContext.defaultParallelism)
         for day in sorted({p.day for p in parts}, key=str):
             old = [p for p in parts if p.day == day]
             size = sum(p.bytes for p in old)
@@ -165,7 +166,7 @@ class DailyTables:
             if sum(p.files for p in old) <= pieces:
                 continue
             drop += old
-            if filled and filled + size > target_bytes:  # small days share a task, each with a file of its own
+            if filled and filled + size > share:  # small days share a task, each with a file of its own
                 tasks, filled = tasks + 1, 0
             plan.append((day, tasks, pieces))
             tasks, filled = (tasks + pieces, 0) if pieces > 1 else (tasks, filled + size)
