@@ -234,15 +234,16 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Payloads are first grouped by a 64-bit hash (a small shuffle); only the
     groups that look repeated are then regrouped on the exact bytes, so the
-    payload bytes of the other records never move.
+    payload bytes of the other records never move. Two different msg_ids are
+    enough for a candidate, so a group needs only its smallest and largest.
     """
     records = read_records(spark, data_dir).where(F.col("value").isNotNull()).select(
         "msg_id", "msg_key", "broker_ts", "value", F.xxhash64("value").alias("_h")
     )
     candidates = (
         records.groupBy("msg_key", "_h")
-        .agg(F.count_distinct("msg_id").alias("_n"))
-        .where(F.col("_n") >= 2)
+        .agg(F.min("msg_id").alias("_first"), F.max("msg_id").alias("_last"))
+        .where(F.col("_first") < F.col("_last"))
         .select(F.col("msg_key").alias("_key"), F.col("_h").alias("_ch"))
     )
     repeated = records.join(
