@@ -292,16 +292,18 @@ def payload_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_kiosks_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC broker day: approximate distinct kiosk keys and the exact number of records."""
+    """Per UTC broker day: approximate distinct kiosk keys and the exact number of records.
+
+    The two counts are taken apart: in one aggregation, Spark would keep a
+    sketch of kiosks (13 KB) for every record instead of one for every day.
+    """
     records = read_records(spark, data_dir).select(
         "msg_id", "msg_key", utc_date(F.col("broker_ts")).alias("day")
     )
+    kiosks = records.groupBy(F.col("day").alias("_day")).agg(F.approx_count_distinct("msg_key", rsd).alias("kiosks"))
     # Copies of a record share its day, so per-day distinct msg_ids is exact.
-    per_day = records.groupBy("day").agg(
-        F.approx_count_distinct("msg_key", rsd).alias("kiosks"),
-        F.count_distinct("msg_id").alias("records"),
-    )
-    return per_day.select("day", "kiosks", "records")
+    counted = records.select("day", "msg_id").distinct().groupBy("day").agg(F.count("msg_id").alias("records"))
+    return counted.join(kiosks, F.col("day").eqNullSafe(F.col("_day"))).select("day", "kiosks", "records")
 
 
 def sampled_reject_audit(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 17,
