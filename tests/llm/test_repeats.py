@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from museflow.llm import near_duplicates, repeated_bytes, repeated_passages
+from museflow.llm.components import connected_components
 from museflow.llm.count_min import MaybeRepeated, repeated_cells
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "pe") for b in ("ras", "tem", "vid", "zon", "x")]
@@ -133,3 +134,19 @@ def test_single_keys_are_told_apart_at_every_size(spark, n_docs):
     found = {i: MaybeRepeated(told, 3)(keys(i)).mean() for i in range(0, n_docs, 7)}
     assert all(share == 1 for i, share in found.items() if i % 10 < 2)
     assert np.mean([share for i, share in found.items() if i % 10 >= 2]) < 0.0005
+
+
+def test_few_links_take_few_tasks(spark):
+    """Each task of each pass leaves files, so a short link table must not be dealt over all partitions."""
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        chains = spark.range(40).where("id % 10 != 9").selectExpr("id AS a", "id + 1 AS b")
+        found = connected_components(chains)
+        assert {r.id: r.component for r in found.collect()} == {i: i // 10 * 10 for i in range(40)}
+        assert found.rdd.getNumPartitions() < 24
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
