@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from museflow import config, schemas
 from museflow.functions.event_time import utc_date
+from museflow.functions.payload import may_hold_number
 from museflow.operators import accounting, keys, transform, validate
 from museflow.plans import feed
 from museflow.plans import store as store_jobs
@@ -269,6 +270,7 @@ def backfill_exhibitions(store: MuseumStore, records: DataFrame, exhibitions: Da
     ``exhibitions`` has the columns of the stored table; rows whose exhibition_id is listed already are left
     out, and of several rows with one new id one is added. Returns the facts appended. They are loaded before the exhibition is listed: a run
     that stops in between is completed by the next one, and a second run appends nothing.
+    Only payloads that may name an added exhibition are parsed.
     """
     dims = StoreDimensions(store)
     listed = dims.exhibitions.select("exhibition_id")
@@ -276,7 +278,10 @@ def backfill_exhibitions(store: MuseumStore, records: DataFrame, exhibitions: Da
                                           .join(listed, "exhibition_id", "left_anti")))
     if added.isEmpty():
         return store.spark.createDataFrame([], APPENDED_SCHEMA)
-    events = validate.valid_events(records, as_of=as_of, distinct=False)
+    # At most one row per number that a kiosk can report.
+    sites = [r[0] for r in added.where(F.col("exhibition_id").between(config.SITE_MIN, config.SITE_MAX)).select("exhibition_id").collect()]
+    named = records.where(may_hold_number(F.col("value"), "site", sites) if sites else F.lit(False))
+    events = validate.valid_events(named, as_of=as_of, distinct=False)
     facts = materialize(transform.transform_events(events, added, dims.rating_levels, dims.request_types))
     appended = store_jobs.load_facts(store, facts, note="backfill exhibitions")
     store.add_to_dimension("exhibitions", added)

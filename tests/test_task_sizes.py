@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from museflow import schemas
+from museflow.functions.payload import may_hold_number
 from museflow.operators import validate
 from museflow.plans import ingest, reports, store as store_jobs
 from museflow.session import fresh_folder
@@ -69,3 +70,24 @@ def test_repair_parses_each_payload_once(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(validate, "annotate_records", lambda *a, **k: calls.append(1) or annotate(*a, **k))
     ingest.repair_times(store, store.spark.read.parquet(f"{odd_dir}/kiosk_messages.parquet"), "Europe/London")
     assert len(calls) == 1
+
+
+def test_payloads_that_name_another_site_need_no_parse(spark):
+    """Made-up payloads: whatever validation reads as site 4 or 0 must pass the look at the text."""
+    named = [b'{"at":"2024-01-01T10:00:00","val":3,"site":%s}' % s for s in (
+        b"4", b'"4"', b' \n"004"', b'"\\u0034"', b"0", b"-0", b'"000"', b"1", b'"14"', b"40", b'"3"', b"5", b'1,"site" : 4', b'4,"site":2')]
+    named.append(b'{"at":"2024-01-01T10:00:00","val":3,"s\\u0069te":4}')
+    raw = records(spark, [*named, None, b"[4]", b"\xff4"])
+    site = {r.msg_id: r.site_value for r in validate.annotate_records(raw, as_of=BROKER_TS).collect()}
+    wanted = {k for k, v in site.items() if v in (0, 4)}
+    passed = {r.msg_id for r in raw.where(may_hold_number(F.col("value"), "site", [0, 4])).collect()}
+    assert len(wanted) == 9 and wanted <= passed and len(passed) <= len(wanted) + 1
+
+
+def test_backfill_parses_only_payloads_of_the_added_exhibition(spark, odd_dir, monkeypatch):
+    store = store_jobs.import_landed(spark, odd_dir, fresh_folder(spark, "test-store"))
+    raw = records(spark, [payload(site=4, at=f"2024-01-01T1{i}:00:00") for i in range(3)] + [payload(site=1)] * 30)
+    late = spark.createDataFrame([(4, "Made up", *[None] * 5)], store.schemas["exhibitions"])
+    parsed, annotate = [], validate.annotate_records
+    monkeypatch.setattr(validate, "annotate_records", lambda r, **k: parsed.append(r.count()) or annotate(r, **k))
+    assert ingest.backfill_exhibitions(store, raw, late).count() == 3 and parsed == [3]
