@@ -55,8 +55,8 @@ def ingest_records(store: MuseumStore, records: DataFrame, as_of=config.DEFAULT_
     dims = dims or StoreDimensions(store)
     checked, rejects = None, []
     if quarantine:
-        # Payloads are kept for rejected records only.
-        checked = validate.annotate_records(records, as_of=as_of).withColumn(
+        # Payloads are kept for rejected records only, and of the checks what events and the quarantine take.
+        checked = validate.annotate_records(records, as_of=as_of).select(*schemas.QUARANTINE.fieldNames(), *validate.EVENT_COLUMNS).withColumn(
             "value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
         rejects = store_jobs.stage_rejects(store, checked.where(F.col("reject_reason").isNotNull()))
     typed = accounting.typed_checks(checked) if quarantine else accounting.typed_records(records, as_of)
@@ -209,7 +209,8 @@ def replay_quarantine(store: MuseumStore, as_of=config.DEFAULT_AS_OF, dims=None,
     dims = dims or StoreDimensions(store)
     state = store.commits.latest()
     held = store.read("quarantine", state).withColumnRenamed("reject_reason", "old_reason")
-    checked = materialize(validate.annotate_records(held, as_of=as_of, **rules))
+    checked = materialize(validate.annotate_records(held, as_of=as_of, **rules).select(
+        *schemas.QUARANTINE.fieldNames(), *validate.EVENT_COLUMNS, "old_reason"))
     changed = store_jobs.days_of(checked.where(~F.col("reject_reason").eqNullSafe(F.col("old_reason"))), "broker_ts")
     if not changed:
         return store.spark.createDataFrame([], APPENDED_SCHEMA)
