@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from museflow import schemas
+from museflow.functions.event_time import with_event_time
 from museflow.functions.payload import may_hold_number
 from museflow.operators import validate
 from museflow.plans import ingest, reports, store as store_jobs
@@ -55,6 +56,14 @@ def test_batch_rows_are_computed_once(spark):
     assert table.add(rows, 0).count() == 20 and seen.value == 20
 
 
+def test_time_text_is_matched_once_and_converted_once(spark):
+    made = spark.createDataFrame([("2024-07-01T10:00+23:30",), ("2024-07-01T10:00+24:00",), (None,)], "s string").repartition(1)
+    timed = with_event_time(made, "s", "t")
+    assert [r.t.instant and r.t.instant.isoformat() for r in timed.collect()] == ["2024-06-30T10:30:00", None, None]
+    plan = timed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and plan.count("try_cast(") == 1 and "regexp_replace" not in plan
+
+
 def test_local_time_reading_needs_no_second_parse(spark):
     times = ["2024-07-01T10:00:00", "2024-07-01T10:00:00Z", "2024-07-01T10:00:00+02:00", "2024-07-01", "2024-13-01", "2024-07-01T12:04:00"]
     raw = records(spark, [payload(at=t) for t in times] + [None, b"[1]"])
